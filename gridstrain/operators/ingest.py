@@ -24,30 +24,32 @@ def _valid_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def first_arrival(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
-    """Keep, per key, the row that arrived first (smallest ``order``).
+def first_arrival(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """Keep, per key, the row that arrived first (smallest ``order``, by
+    default ``seq``).
 
     Null key values form one group. Exact re-deliveries share ``order`` and
     are identical, so which copy survives does not matter.
     """
     cols = df.columns
+    order = order or ["seq"]
     return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), F.col(order)).alias("_first"))
+            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_first"))
             .select(*[F.col("_first." + c).alias(c) for c in cols]))
 
 
-def clean_temperature(feed: DataFrame) -> DataFrame:
+def clean_temperature(feed: DataFrame, order: list[str] | None = None) -> DataFrame:
     """First arrival per (site, timestamp, location), then drop rows without a
     usable Fahrenheit value. A bad first row hides a later correction; spikes
     are kept."""
-    first = first_arrival(feed, ["site", "timestamp", "location"])
+    first = first_arrival(feed, ["site", "timestamp", "location"], order)
     return first.filter(_valid_number(F.col("temp_f")))
 
 
-def clean_demand(feed: DataFrame) -> DataFrame:
+def clean_demand(feed: DataFrame, order: list[str] | None = None) -> DataFrame:
     """First arrival per (site, timestamp, region), then drop missing, NaN,
     zero or negative demand. Later revisions never replace the first value."""
-    first = first_arrival(feed, ["site", "timestamp", "region"])
+    first = first_arrival(feed, ["site", "timestamp", "region"], order)
     d = F.col("demand_mw")
     return first.filter(_valid_number(d) & (d > 0))
 
@@ -57,13 +59,13 @@ def _first_non_null(value: str, order: Column) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), order))
 
 
-def hourly_temperature(clean: DataFrame) -> DataFrame:
+def hourly_temperature(clean: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Mean temperature per site and clock hour of cleaned readings.
 
     ``temp_c`` averages non-null (and non-NaN) values on its own; ``location``
     is the first non-null by (timestamp, seq).
     """
-    order = F.struct("timestamp", "seq")
+    order = F.struct("timestamp", *(order or ["seq"]))
     return (clean
             .groupBy("site", floor_to_hour(F.col("timestamp")).alias("hour_start"))
             .agg(_first_non_null("location", order).alias("location"),
@@ -72,13 +74,13 @@ def hourly_temperature(clean: DataFrame) -> DataFrame:
             .select("site", F.col("hour_start").alias("timestamp"), "location", "temp_f", "temp_c"))
 
 
-def hourly_demand(clean: DataFrame) -> DataFrame:
+def hourly_demand(clean: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Mean demand per site and clock hour of cleaned values.
 
     ``region`` is that of the first row by (timestamp, seq); ``region_source``
     the first non-null one.
     """
-    order = F.struct("timestamp", "seq")
+    order = F.struct("timestamp", *(order or ["seq"]))
     return (clean
             .groupBy("site", floor_to_hour(F.col("timestamp")).alias("hour_start"))
             .agg(F.min_by("region", order).alias("region"),
@@ -116,11 +118,13 @@ def combine(temperature_hourly: DataFrame, demand_hourly: DataFrame) -> DataFram
     return combined_layout(align_hourly(temperature_hourly, demand_hourly))
 
 
-def build_combined(temperature_feed: DataFrame, demand_feed: DataFrame) -> DataFrame:
+def build_combined(temperature_feed: DataFrame, demand_feed: DataFrame,
+                   order: list[str] | None = None) -> DataFrame:
     """The combined hourly table from raw feeds: clean, hourly means, align,
-    calendar columns. Values are not rounded and text is kept exactly."""
-    return combine(hourly_temperature(clean_temperature(temperature_feed)),
-                   hourly_demand(clean_demand(demand_feed)))
+    calendar columns. Values are not rounded and text is kept exactly.
+    ``order`` names the arrival-order columns (default ``seq``)."""
+    return combine(hourly_temperature(clean_temperature(temperature_feed, order), order),
+                   hourly_demand(clean_demand(demand_feed, order), order))
 
 
 def source_mismatch(temperature_feed: DataFrame, demand_feed: DataFrame) -> DataFrame:
