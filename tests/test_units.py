@@ -242,3 +242,31 @@ def test_current_conditions_single_row(spark):
     # default knots: 30 + 30 * (13000 - 10000) / (15000 - 10000)
     assert row["risk_score"] == 48.0 and row["risk_level"] == "normal" and row["threshold"] == 70.0
     assert not row["over_threshold"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cooldown_matches_python_fold(spark, data_root, folder):
+    from gridstrain.sources.tables import read_table
+    d = f"{data_root}/{folder}"
+    req = read_table(spark, d, "alert_requests").dropDuplicates(["seq"]).toPandas()
+    settings = {r["site"]: r for r in alerts.site_alert_settings(read_table(spark, d, "sites")).collect()}
+    expected = {}
+    for site, rows in req.sort_values(["requested_at", "seq"]).groupby("site"):
+        s = settings.get(site)
+        cooldown, admits = (60, True) if s is None else (s["cooldown_minutes"], s["admits"])
+        last = None
+        for r in rows.itertuples():
+            t = r.requested_at.to_pydatetime()
+            if not admits:
+                expected[r.seq] = (False, None)
+            elif cooldown == 0 or last is None or (t - last).total_seconds() >= cooldown * 60:
+                expected[r.seq] = (True, None)
+                last = t
+            else:
+                expected[r.seq] = (False, cooldown - (t - last).total_seconds() / 60)
+    got = alerts.alert_cooldown(read_table(spark, d, "alert_requests"), read_table(spark, d, "sites")).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        adm, rem = expected[r["seq"]]
+        assert r["admitted"] == adm
+        assert (rem is None and r["minutes_remaining"] is None) or math.isclose(rem, r["minutes_remaining"])
