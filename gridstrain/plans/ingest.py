@@ -113,3 +113,11 @@ def read_back(spark: SparkSession, like: DataFrame, path: str, fmt: str = "parqu
     if fmt == "csv":
         return reader.option("header", True).csv(path)
     return reader.parquet(path)
+
+
+def ingest_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, what an ingest run of the two feeds records: sources seen,
+    raw row counts, combined rows and time range, and the mismatch flag."""
+    t = read_table(spark, tables_dir, "temperature_feed")
+    d = read_table(spark, tables_dir, "demand_feed")
+    return ops.provenance(t, d, ops.build_combined(t, d), ops.source_mismatch(t, d))

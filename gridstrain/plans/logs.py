@@ -31,6 +31,11 @@ def parse_decision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_decision_log(_log(spark, tables_dir))
 
 
+def unparsed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, how many log lines lack the decision layout."""
+    return ops.unparsed_line_counts(_log(spark, tables_dir))
+
+
 def monitoring_start(spark: SparkSession, tables_dir: str) -> str:
     """First date of the monitored data window: the earliest reading of the
     live temperature feed, as ``yyyy-MM-dd``."""
