@@ -8,21 +8,23 @@ site's requests in time order, run by ``applyInPandas``.
 
 The fold is split into independent bursts before it runs: a request whose gap
 to the previous request of its site is at least the cooldown is always
-admitted and resets the state, so every such request starts a new group. A
-site alerting for years is thus folded as many short bursts in parallel, not
-as one group in one task.
+admitted and resets the state, so every such request starts a new group. The
+burst boundaries themselves are found per (site, day), so a site alerting for
+years is handled as many short groups in parallel, not as one group in one
+task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridstrain.functions.risk import alert_severity
 from gridstrain.functions.text import alert_chat_json, alert_log_line, alert_message
+from gridstrain.operators.series import day_bucket, previous_in_order, running_max_in_order
 
 DEFAULT_COOLDOWN_MINUTES = 60
 DEFAULT_CHANNELS = ["log"]
@@ -100,16 +102,21 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def burst_ids(requests: DataFrame, time_col: str = "requested_at") -> DataFrame:
     """Tag each request with the start of its burst: the latest request at or
     before it (in time, then seq order) whose gap to its predecessor is at
-    least the site's cooldown. Bursts are independent for the cooldown fold."""
-    w = Window.partitionBy("site").orderBy(time_col, "seq")
-    prev = F.lag(time_col).over(w)
+    least the site's cooldown. Bursts are independent for the cooldown fold.
+
+    Predecessors and the running burst start are found per (site, day) with a
+    carry across days, so no site's whole history sits in one task.
+    """
+    order = [time_col, "seq"]
+    day = day_bucket(time_col)
+    with_prev = previous_in_order(requests, ["site"], order, time_col, day, "_prev")
+    prev = F.col("_prev")
     gap_ok = (prev.isNull()
               | (F.col("cooldown_minutes") == 0)
               | (F.timestamp_diff("MICROSECOND", prev, F.col(time_col))
                  >= F.col("cooldown_minutes").cast("bigint") * 60_000_000))
-    starts = requests.withColumn("_start", F.when(gap_ok, F.struct(F.col(time_col), F.col("seq"))))
-    running = Window.partitionBy("site").orderBy(time_col, "seq").rowsBetween(Window.unboundedPreceding, 0)
-    return starts.withColumn("burst", F.max("_start").over(running)).drop("_start")
+    starts = with_prev.withColumn("_start", F.when(gap_ok, F.struct(F.col(time_col), F.col("seq"))))
+    return running_max_in_order(starts, ["site"], order, "_start", day, "burst").drop("_start", "_prev")
 
 
 def epoch_micros(ts: str) -> F.Column:

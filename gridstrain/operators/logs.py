@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridstrain.operators.series import previous_in_order, range_bucket
+
 FEED_DECISIONS = 50
 FEED_ALERTS = 20
-# Rows per bucket, on average over all sites, when finding each line's
-# predecessor (see ``previous_value``).
+# Rows per seq range, on average over all sites, when finding each line's
+# predecessor.
 BUCKET_ROWS = 200_000
 
 _NUM = r"[+-]?[0-9]+(?:\.[0-9]+)?"
@@ -36,38 +38,17 @@ def seq_bucket_width(df: DataFrame, order: str = "seq", rows_per_bucket: int = B
     return max(1, (int(hi) - int(lo)) // buckets + 1)
 
 
-def previous_value(df: DataFrame, value: str, order: str = "seq", keys: list[str] | None = None,
-                   bucket_width: int | None = None) -> DataFrame:
-    """Add ``prev_<value>``: the value of the row just before in ``order``,
-    per series, null for a series' first row.
-
-    Rows are windowed per (series, order range) instead of per series, so a
-    series holding a third of all rows still spreads over many tasks. The first
-    row of each range takes the last value of the series' previous non-empty
-    range, found on a small per-range aggregate.
-    """
-    keys = keys or ["site"]
-    width = bucket_width or seq_bucket_width(df, order)
-    b = F.floor(F.col(order) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_bucket", b)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    local = tagged.select("*", F.lag(value).over(w).alias("_local_prev"),
-                          (F.row_number().over(w) == 1).alias("_first"))
-    last = tagged.groupBy(*keys, "_bucket").agg(F.max_by(value, order).alias("_last"))
-    carried = last.select(*keys, "_bucket", F.lag("_last").over(
-        Window.partitionBy(*keys).orderBy("_bucket")).alias("_carried"))
-    return (local.join(carried, [*keys, "_bucket"], "left")
-            .withColumn(f"prev_{value}", F.when(F.col("_first"), F.col("_carried"))
-                        .otherwise(F.col("_local_prev")))
-            .drop("_bucket", "_local_prev", "_first", "_carried"))
-
-
 def drop_repeated_decisions(log: DataFrame, keys: list[str] | None = None,
                             bucket_width: int | None = None) -> DataFrame:
     """Drop a line equal to the line just before it in the same series
-    (compared exactly); A, A, B, A keeps A, B, A."""
+    (compared exactly); A, A, B, A keeps A, B, A.
+
+    The previous line is found per (series, seq range) with a carry across
+    ranges, so one series with most of the log still spreads over many tasks.
+    """
     keys = keys or ["site"]
-    with_prev = previous_value(log, "line", "seq", keys, bucket_width)
+    width = bucket_width or seq_bucket_width(log, "seq")
+    with_prev = previous_in_order(log, keys, ["seq"], "line", range_bucket("seq", width), "prev_line")
     return with_prev.filter(~F.col("line").eqNullSafe(F.col("prev_line"))).select(*log.columns)
 
 
