@@ -9,10 +9,13 @@ exact ``percentile`` over those bounded hourly groups.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-from gridstrain.functions.stats import ols_intercept, ols_slope, p_value_udf, pearson
+from gridstrain.functions.stats import ols_intercept, ols_slope, p_value_udf, pearson, t_test_p_value
 from gridstrain.functions.text import finding_sentence
 
 # Lags, in rows (hours of a gap-free hourly series), tried by the lag analysis.
@@ -32,32 +35,93 @@ def _by_site_time(keys: list[str] | None = None):
     return Window.partitionBy(*(keys or ["site"])).orderBy("timestamp")
 
 
-def _lag_stats(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and lag: pairs, rounded r and p-value, for lags with enough pairs."""
-    agg = (pairs.groupBy(*keys, "lag_hours")
-           .agg(F.regr_count("demand_mw", "t").alias("n_pairs"),
-                pearson(F.col("demand_mw"), F.col("t")).alias("r"))
-           .filter(F.col("n_pairs") >= MIN_LAG_PAIRS))
-    return agg.select(*keys, F.col("lag_hours").cast("int").alias("lag_hours"), "n_pairs",
-                      F.round("r", 4).alias("pearson_r"),
-                      p_value_udf(F.col("r"), F.col("n_pairs").cast("double")).alias("p_value"))
+def series_profile(hourly: DataFrame, keys: list[str] | None = None, lags: list[int] = LAGS,
+                   percentiles: bool = False) -> DataFrame:
+    """Everything the analysis needs per series from one scan, one sort and
+    one aggregate: size, time range, same-hour r, the OLS line, mean demand,
+    temperature range, for every lag the pair count and r (``lags`` array of
+    ``struct(lag_hours, n_pairs, r, pearson_r)`` with at least 20 pairs), and
+    optionally the p70/p85/p95 percentiles of demand and temperature.
+
+    Lags are row offsets over the series ordered by time; all of them come
+    from one window over one sort.
+    """
+    keys = keys or ["site"]
+    w = _by_site_time(keys)
+    y, x = F.col("demand_mw"), F.col("temp_f")
+    lagged = hourly.select(*keys, "timestamp", "temp_f", "demand_mw",
+                           *[(F.lag("temp_f", k).over(w) if k else x).alias(f"_t{k}") for k in lags])
+    aggs = [
+        F.count(F.lit(1)).alias("n_samples"),
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
+        pearson(y, x).alias("r"), ols_slope(y, x).alias("slope"), ols_intercept(y, x).alias("intercept"),
+        F.avg("demand_mw").alias("mean_demand"),
+        F.min("temp_f").alias("temp_min"), F.max("temp_f").alias("temp_max"),
+    ]
+    for k in lags:
+        aggs += [F.regr_count(y, F.col(f"_t{k}")).alias(f"_n{k}"), pearson(y, F.col(f"_t{k}")).alias(f"_r{k}")]
+    if percentiles:
+        aggs += [F.percentile("demand_mw", [0.70, 0.85, 0.95]).alias("demand_pct"),
+                 F.percentile("temp_f", [0.70, 0.85, 0.95]).alias("temp_pct")]
+    prof = lagged.groupBy(*keys).agg(*aggs)
+    all_lags = F.array(*[F.struct(F.lit(k).alias("lag_hours"), F.col(f"_n{k}").alias("n_pairs"),
+                                  F.col(f"_r{k}").alias("r"), F.round(F.col(f"_r{k}"), 4).alias("pearson_r"))
+                         for k in lags])
+    qualified = F.filter(all_lags, lambda s: s["n_pairs"] >= MIN_LAG_PAIRS)
+    drop = [f"_n{k}" for k in lags] + [f"_r{k}" for k in lags]
+    return prof.withColumn("lags", qualified).drop(*drop)
+
+
+def best_lag_of(lags: Column) -> Column:
+    """From a ``lags`` array: the entry with the largest absolute rounded r,
+    ties to the smaller lag, null r ignored; null when none qualifies."""
+    ranked = F.transform(F.filter(lags, lambda s: s["pearson_r"].isNotNull()),
+                         lambda s: F.struct(F.abs(s["pearson_r"]).alias("a"), (-s["lag_hours"]).alias("neg"),
+                                            s["lag_hours"].alias("lag_hours"), s["pearson_r"].alias("pearson_r")))
+    return F.array_max(ranked)
+
+
+@pandas_udf(T.ArrayType(T.DoubleType()))
+def _p_values(r: pd.Series, n: pd.Series) -> pd.Series:
+    out = []
+    for rs, ns in zip(r, n):
+        if rs is None:
+            out.append(None)
+            continue
+        out.append([t_test_p_value(None if ri is None or pd.isna(ri) else float(ri),
+                                   None if ni is None or pd.isna(ni) else float(ni))
+                    for ri, ni in zip(rs, ns)])
+    return pd.Series(out)
+
+
+def _with_p_values(profile: DataFrame) -> DataFrame:
+    """Attach the two-sided p-value to every entry of ``lags``."""
+    p = _p_values(F.transform("lags", lambda s: s["r"]),
+                  F.transform("lags", lambda s: s["n_pairs"].cast("double")))
+    with_p = profile.withColumn("_p", p)
+    return with_p.withColumn("lags", F.transform(
+        "lags", lambda s, i: F.struct(s["lag_hours"].alias("lag_hours"), s["n_pairs"].alias("n_pairs"),
+                                      s["r"].alias("r"), s["pearson_r"].alias("pearson_r"),
+                                      F.col("_p")[i].alias("p_value")))).drop("_p")
+
+
+def _lag_rows(profile: DataFrame, keys: list[str]) -> DataFrame:
+    with_p = _with_p_values(profile)
+    return (with_p.select(*keys, F.explode("lags").alias("l"))
+            .select(*keys, F.col("l.lag_hours").cast("int").alias("lag_hours"), "l.n_pairs",
+                    "l.pearson_r", "l.p_value"))
 
 
 def lag_correlations(hourly: DataFrame, keys: list[str] | None = None,
                      lags: list[int] = LAGS) -> DataFrame:
-    """Correlation of demand with temperature ``k`` rows earlier, per series.
+    """Correlation of demand with temperature ``k`` rows earlier, per series
+    and lag with at least 20 pairs, with its p-value.
 
     Rows are ordered by timestamp and a lag is a row offset, so a gap stretches
     it. All lags come from one window pass over one sort, then one aggregate.
     """
     keys = keys or ["site"]
-    w = _by_site_time(keys)
-    lagged = hourly.select(*keys, "demand_mw",
-                           *[F.lag("temp_f", k).over(w).alias(f"t{k}") for k in lags])
-    lagged = lagged.select(*keys, "demand_mw", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("lag_hours"), F.col(f"t{k}").alias("t")) for k in lags
-    ])).alias("p")).select(*keys, "demand_mw", "p.lag_hours", "p.t")
-    return _lag_stats(lagged, keys)
+    return _lag_rows(series_profile(hourly, keys, lags), keys)
 
 
 def lag_correlations_by_hour(hourly: DataFrame, keys: list[str] | None = None,
@@ -77,18 +141,13 @@ def lag_correlations_by_hour(hourly: DataFrame, keys: list[str] | None = None,
         for k in lags])).alias("o"), F.col("temp_f").alias("t")
     ).select(*keys, "o.lag_hours", "o.timestamp", "t")
     pairs = once.select(*keys, "timestamp", "demand_mw").join(offered, [*keys, "timestamp"])
-    return _lag_stats(pairs, keys)
-
-
-def best_lag(lags: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The lag with the largest absolute rounded r; ties go to the smaller lag."""
-    keys = keys or ["site"]
-    r = F.col("pearson_r")
-    pick = F.max_by(F.struct("lag_hours", "pearson_r"),
-                    F.when(r.isNotNull(), F.struct(F.abs(r), -F.col("lag_hours"))))
-    return (lags.groupBy(*keys).agg(pick.alias("b"))
-            .select(*keys, F.col("b.lag_hours").alias("best_lag_hours"),
-                    F.col("b.pearson_r").alias("best_lag_r")))
+    agg = (pairs.groupBy(*keys, "lag_hours")
+           .agg(F.regr_count("demand_mw", "t").alias("n_pairs"),
+                pearson(F.col("demand_mw"), F.col("t")).alias("r"))
+           .filter(F.col("n_pairs") >= MIN_LAG_PAIRS))
+    return agg.select(*keys, F.col("lag_hours").cast("int").alias("lag_hours"), "n_pairs",
+                      F.round("r", 4).alias("pearson_r"),
+                      p_value_udf(F.col("r"), F.col("n_pairs").cast("double")).alias("p_value"))
 
 
 def series_fit(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -113,46 +172,42 @@ def _pct_per_10f(slope: Column, mean: Column) -> Column:
 def site_sensitivity(combined: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per series: sample size, same-hour r, percent change per 10 °F, best lag."""
     keys = keys or ["site"]
-    fit = series_fit(combined, keys)
-    lags = best_lag(lag_correlations(combined, keys), keys)
-    return (fit.join(lags, keys, "left")
-            .select(*keys, "n_samples", F.col("r").alias("pearson_r"),
-                    _pct_per_10f(F.col("slope"), F.col("mean_demand")).alias("slope_pct_per_10f"),
-                    F.col("best_lag_hours").cast("int").alias("best_lag_hours"), "best_lag_r"))
+    prof = series_profile(combined, keys)
+    best = best_lag_of(F.col("lags"))
+    return prof.select(*keys, "n_samples", F.col("r").alias("pearson_r"),
+                       _pct_per_10f(F.col("slope"), F.col("mean_demand")).alias("slope_pct_per_10f"),
+                       best["lag_hours"].cast("int").alias("best_lag_hours"),
+                       best["pearson_r"].alias("best_lag_r"))
 
 
 def correlation_report(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The analysis report, one record per series with at least 24 rows."""
     keys = keys or ["site"]
-    fit = series_fit(hourly, keys).filter(F.col("n_samples") >= MIN_ANALYSIS_ROWS)
-    pct = hourly.groupBy(*keys).agg(
-        F.percentile("demand_mw", [0.70, 0.85, 0.95]).alias("dp"),
-        F.percentile("temp_f", [0.70, 0.85, 0.95]).alias("tp"))
-    lags = lag_correlations(hourly, keys)
-    lag_list = lags.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.struct("lag_hours", "pearson_r", "p_value"))).alias("lag_correlations"))
-    best = best_lag(lags, keys)
+    prof = _with_p_values(series_profile(hourly, keys, percentiles=True)
+                          .filter(F.col("n_samples") >= MIN_ANALYSIS_ROWS))
+    best = best_lag_of(F.col("lags"))
     pct_per_10f = _pct_per_10f(F.col("slope"), F.col("mean_demand"))
-    return (fit.join(pct, keys).join(lag_list, keys, "left").join(best, keys, "left")
-            .select(*keys, "n_samples", "start_ts", "end_ts",
-                    F.round("r", 4).alias("pearson_r"),
-                    p_value_udf(F.col("r"), F.col("n_samples").cast("double")).alias("pearson_p"),
-                    F.round("slope", 2).alias("slope_mw_per_f"),
-                    F.round(pct_per_10f, 2).alias("slope_pct_per_10f"),
-                    F.round("mean_demand", 0).alias("mean_demand_mw"),
-                    F.col("best_lag_hours").cast("int").alias("best_lag_hours"), "best_lag_r",
-                    F.coalesce(F.col("r") < WEAK_CORRELATION, F.lit(False)).alias("sign_warning"),
-                    F.coalesce("lag_correlations", F.array().cast(
-                        "array<struct<lag_hours:int,pearson_r:double,p_value:double>>"))
-                    .alias("lag_correlations"),
-                    F.round(F.col("dp")[0], 0).alias("demand_p70"),
-                    F.round(F.col("dp")[1], 0).alias("demand_p85"),
-                    F.round(F.col("dp")[2], 0).alias("demand_p95"),
-                    F.round(F.col("tp")[0], 1).alias("temp_p70"),
-                    F.round(F.col("tp")[1], 1).alias("temp_p85"),
-                    F.round(F.col("tp")[2], 1).alias("temp_p95"),
-                    finding_sentence(pct_per_10f, F.col("r"), F.col("best_lag_hours"),
-                                     F.col("n_samples")).alias("finding")))
+    lag_list = F.transform("lags", lambda s: F.struct(s["lag_hours"].cast("int").alias("lag_hours"),
+                                                      s["pearson_r"].alias("pearson_r"),
+                                                      s["p_value"].alias("p_value")))
+    return (prof.select(*keys, "n_samples", "start_ts", "end_ts",
+                        F.round("r", 4).alias("pearson_r"),
+                        p_value_udf(F.col("r"), F.col("n_samples").cast("double")).alias("pearson_p"),
+                        F.round("slope", 2).alias("slope_mw_per_f"),
+                        F.round(pct_per_10f, 2).alias("slope_pct_per_10f"),
+                        F.round("mean_demand", 0).alias("mean_demand_mw"),
+                        best["lag_hours"].cast("int").alias("best_lag_hours"),
+                        best["pearson_r"].alias("best_lag_r"),
+                        F.coalesce(F.col("r") < WEAK_CORRELATION, F.lit(False)).alias("sign_warning"),
+                        lag_list.alias("lag_correlations"),
+                        F.round(F.col("demand_pct")[0], 0).alias("demand_p70"),
+                        F.round(F.col("demand_pct")[1], 0).alias("demand_p85"),
+                        F.round(F.col("demand_pct")[2], 0).alias("demand_p95"),
+                        F.round(F.col("temp_pct")[0], 1).alias("temp_p70"),
+                        F.round(F.col("temp_pct")[1], 1).alias("temp_p85"),
+                        F.round(F.col("temp_pct")[2], 1).alias("temp_p95"),
+                        finding_sentence(pct_per_10f, F.col("r"), best["lag_hours"],
+                                         F.col("n_samples")).alias("finding")))
 
 
 def analysis_rejects(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:

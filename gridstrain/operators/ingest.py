@@ -29,13 +29,16 @@ def first_arrival(df: DataFrame, keys: list[str], order: list[str] | None = None
     default ``seq``).
 
     Null key values form one group. Exact re-deliveries share ``order`` and
-    are identical, so which copy survives does not matter.
+    are identical, so which copy survives does not matter. Each column is its
+    own ``min_by`` aggregate, so Catalyst drops the columns a plan does not
+    use and the scan reads only the rest.
     """
-    cols = df.columns
     order = order or ["seq"]
+    ordering = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    values = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_first"))
-            .select(*[F.col("_first." + c).alias(c) for c in cols]))
+            .agg(*[F.min_by(c, ordering).alias(c) for c in values])
+            .select(*df.columns))
 
 
 def clean_temperature(feed: DataFrame, order: list[str] | None = None) -> DataFrame:
