@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,12 +125,20 @@ def epoch_micros(ts: str) -> F.Column:
 
 
 def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "requested_at") -> DataFrame:
-    """Admission verdict for every request (one per site and ``seq``)."""
+    """Admission verdict for every request (one per site and ``seq``).
+
+    A burst of one request is admitted outright (when its site admits
+    alerts); only longer bursts go through the Python fold.
+    """
     once = requests.dropDuplicates(["site", "seq"])
     tagged = burst_ids(_with_settings(once, sites), time_col)
-    fold_in = tagged.select("site", "burst", "seq", "cooldown_minutes", "admits",
-                            epoch_micros(time_col).alias("t_us"))
-    verdicts = fold_in.groupBy("site", "burst").applyInPandas(_fold_group, FOLD_SCHEMA)
+    sized = tagged.withColumn("_burst_size", F.count(F.lit(1)).over(Window.partitionBy("site", "burst")))
+    single = sized.filter(F.col("_burst_size") == 1).select(
+        "site", "seq", F.col("admits").alias("admitted"), F.lit(None).cast("double").alias("minutes_remaining"))
+    fold_in = sized.filter(F.col("_burst_size") > 1).select(
+        "site", "burst", "seq", "cooldown_minutes", "admits", epoch_micros(time_col).alias("t_us"))
+    folded = fold_in.groupBy("site", "burst").applyInPandas(_fold_group, FOLD_SCHEMA)
+    verdicts = single.unionByName(folded)
     return (once.select("seq", "site", time_col).join(verdicts, ["site", "seq"])
             .select("seq", "site", time_col, "admitted",
                     F.nanvl("minutes_remaining", F.lit(None).cast("double")).alias("minutes_remaining")))

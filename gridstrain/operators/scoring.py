@@ -19,6 +19,7 @@ from gridstrain.functions.text import minute_text
 from gridstrain.functions.time import calendar_columns, floor_to_hour
 from gridstrain.operators.alerts import alert_cooldown, epoch_micros
 from gridstrain.operators.features import inference_features
+from gridstrain.session import shared_dir
 
 KNOTS = ["p50", "p75", "p90", "p95"]
 FORECAST_HOURS = 24
@@ -153,11 +154,19 @@ def decisions(observations: DataFrame, model: PipelineModel, calibration: DataFr
 
 
 def backtest_decisions(hourly: DataFrame, model: PipelineModel, calibration: DataFrame | None,
-                       sites: DataFrame) -> DataFrame:
+                       sites: DataFrame, materialize: bool = True) -> DataFrame:
     """Replay history: a decision per row (repeats included), and which
-    triggered decisions the site's cooldown admits, by event time."""
+    triggered decisions the site's cooldown admits, by event time.
+
+    The decisions feed both the cooldown and the output, so with
+    ``materialize`` they are scored once and checkpointed to the shared
+    folder rather than scored twice.
+    """
     obs = hourly.select("site", "timestamp", "temp_f", "demand_mw", "hour", "day_of_week", "month")
     dec = decisions(obs, model, calibration, sites, "timestamp", "demand_mw")
+    if materialize:
+        shared_dir(dec.sparkSession)
+        dec = dec.checkpoint(eager=True)
     triggered = dec.filter("alert_triggered").select(F.col("_seq").alias("seq"), "site",
                                                      F.col("timestamp").alias("requested_at"))
     verdicts = alert_cooldown(triggered, sites).select("site", F.col("seq").alias("_seq"), "admitted")
