@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.risk import DEFAULT_ALERT_THRESHOLD, knot, risk_level, risk_score
-from gridstrain.functions.text import minute_text
+from gridstrain.functions.text import decision_line, minute_text
 from gridstrain.functions.time import calendar_columns, floor_to_hour
 from gridstrain.operators.alerts import alert_cooldown, epoch_micros
 from gridstrain.operators.features import inference_features
@@ -171,6 +171,43 @@ def backtest_decisions(hourly: DataFrame, model: PipelineModel, calibration: Dat
                                                      F.col("timestamp").alias("requested_at"))
     verdicts = alert_cooldown(triggered, sites).select("site", F.col("seq").alias("_seq"), "admitted")
     return (dec.join(verdicts, ["site", "_seq"], "left")
-            .select("site", "timestamp", "time_text", "temp_f", "actual_demand_mw", "predicted_demand_mw",
-                    "risk_score", "risk_level", "threshold", "alert_triggered",
-                    F.coalesce("admitted", F.lit(False)).alias("alert_sent")))
+            .select("site", "timestamp", F.col("_seq").alias("decision_id"), "time_text", "temp_f",
+                    "actual_demand_mw", "predicted_demand_mw", "risk_score", "risk_level", "threshold",
+                    "alert_triggered", F.coalesce("admitted", F.lit(False)).alias("alert_sent")))
+
+
+BACKTEST_COLUMNS = ["site", "time_text", "temp_f", "actual_demand_mw", "predicted_demand_mw", "risk_score",
+                    "risk_level", "threshold", "alert_triggered", "alert_sent"]
+
+
+def decision_lines(decided: DataFrame, id_col: str = "decision_id") -> DataFrame:
+    """Decision-log lines (``seq``, ``site``, ``line``) of scored decisions."""
+    return decided.select(F.col(id_col).alias("seq"), "site", decision_line(
+        F.col("time_text"), F.col("alert_triggered"), F.col("temp_f"), F.col("predicted_demand_mw"),
+        F.col("risk_score"), F.col("risk_level")).alias("line"))
+
+
+def rescored_feed(hourly: DataFrame, model: PipelineModel, calibration: DataFrame | None,
+                  sites: DataFrame | None, feed: DataFrame, decisions_n: int = 50,
+                  alerts_n: int = 20) -> DataFrame:
+    """Feed rows for series with no usable log line: their latest
+    ``decisions_n`` hours scored again (no cooldown) and rendered as lines,
+    newest first, in the layout of the activity feed."""
+    missing = hourly.select("site").distinct().join(feed.select("site").distinct(), "site", "left_anti")
+    w = Window.partitionBy("site").orderBy(F.col("timestamp").desc())
+    latest = (hourly.join(missing, "site", "left_semi")
+              .select("site", "timestamp", "temp_f", "demand_mw", "hour", "day_of_week", "month",
+                      F.row_number().over(w).alias("_rn"))
+              .filter(F.col("_rn") <= decisions_n).drop("_rn"))
+    dec = decisions(latest, model, calibration, sites, "timestamp", "demand_mw")
+    lines = dec.select("site", "timestamp", "alert_triggered", F.col("_seq").alias("seq"), decision_line(
+        F.col("time_text"), F.col("alert_triggered"), F.col("temp_f"), F.col("predicted_demand_mw"),
+        F.col("risk_score"), F.col("risk_level")).alias("line"))
+    order = Window.partitionBy("site").orderBy(F.col("timestamp").desc(), F.col("seq").desc())
+    dec_rows = lines.select("site", F.lit("decision").alias("kind"), F.row_number().over(order).alias("rank"),
+                            "seq", "line")
+    alert_rows = (lines.filter("alert_triggered")
+                  .select("site", F.lit("alert").alias("kind"), F.row_number().over(order).alias("rank"),
+                          "seq", "line")
+                  .filter(F.col("rank") <= alerts_n))
+    return dec_rows.unionByName(alert_rows).withColumn("rank", F.col("rank").cast("int"))

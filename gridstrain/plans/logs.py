@@ -55,6 +55,19 @@ def activity_feed(spark: SparkSession, tables_dir: str, window_start: str | None
     return ops.activity_feed(_log(spark, tables_dir), start)
 
 
+def activity_feed_filled(spark: SparkSession, tables_dir: str, window_start: str | None = None) -> DataFrame:
+    """The activity feed, with sites that have no usable log line filled by
+    scoring their latest 50 hours with the saved model (no cooldown)."""
+    from gridstrain.operators.scoring import rescored_feed
+    from gridstrain.plans.models import demand_model
+    feed = activity_feed(spark, tables_dir, window_start)
+    bundle = demand_model(spark, tables_dir)
+    fill = rescored_feed(read_table(spark, tables_dir, "hourly_history"), bundle.model,
+                         read_table(spark, tables_dir, "risk_calibration"), read_table(spark, tables_dir, "sites"),
+                         feed)
+    return feed.unionByName(fill)
+
+
 def alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which proposed alerts each site's cooldown admits."""
     return alert_ops.alert_cooldown(read_table(spark, tables_dir, "alert_requests"),

@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import features as feat
+from gridstrain.operators import logs as log_ops
 from gridstrain.operators import model as M
 from gridstrain.operators import scoring
 from gridstrain.operators.training import TrainingResult
@@ -145,4 +147,23 @@ def backtest_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = demand_model(spark, tables_dir)
     out = scoring.backtest_decisions(_history(spark, tables_dir), bundle.model,
                                      _calibration(spark, tables_dir), read_table(spark, tables_dir, "sites"))
-    return out.drop("timestamp")
+    return out.select(*scoring.BACKTEST_COLUMNS)
+
+
+def run_backtest(spark: SparkSession, hourly: DataFrame, bundle: ModelBundle, calibration: DataFrame | None,
+                 sites: DataFrame, out_dir: str) -> DataFrame:
+    """The replay run: decisions, the decision log without adjacent repeats
+    (appended), and the admitted alerts rendered per channel into the
+    outbox (appended). Returns the decisions as written."""
+    decided = scoring.backtest_decisions(hourly, bundle.model, calibration, sites)
+    write_table(decided, os.path.join(out_dir, "decisions"))
+    decided = spark.read.parquet(os.path.join(out_dir, "decisions"))
+    lines = log_ops.drop_repeated_decisions(scoring.decision_lines(decided))
+    write_table(lines, os.path.join(out_dir, "decision_log"), mode="append")
+    loc = sites.select("site", "location", F.upper(F.trim("region")).alias("region"))
+    sent = decided.filter("alert_sent").join(loc, "site", "left").select(
+        F.col("decision_id").alias("seq"), "site", F.col("timestamp").alias("requested_at"), "temp_f",
+        F.col("predicted_demand_mw").alias("demand_mw"), "risk_score", "threshold", "location", "region")
+    verdicts = sent.select("site", "seq", F.lit(True).alias("admitted"))
+    write_table(alert_ops.alert_outbox(sent, verdicts, sites), os.path.join(out_dir, "outbox"), mode="append")
+    return decided

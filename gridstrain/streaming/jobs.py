@@ -87,8 +87,10 @@ def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
                     F.coalesce("cooldown_minutes", F.lit(alert_ops.DEFAULT_COOLDOWN_MINUTES)).alias("cooldown_minutes"),
                     F.coalesce("admits", F.lit(True)).alias("admits"),
                     alert_ops.epoch_micros("requested_at").alias("t_us")))
-    return rows.groupBy("site").applyInPandasWithState(
+    verdicts = rows.groupBy("site").applyInPandasWithState(
         _cooldown, COOLDOWN_OUT, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return verdicts.withColumn("minutes_remaining",
+                               F.nanvl("minutes_remaining", F.lit(None).cast("double")))
 
 
 def dedupe_arrivals(stream: DataFrame, key: str = "seq", arrival: str = "received_at",

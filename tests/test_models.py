@@ -84,3 +84,23 @@ def test_boosted_beats_the_mean(spark, split):
     rmse = preds.agg(F.sqrt(F.avg((F.col("demand_mw") - F.col("predicted_demand_mw")) ** 2))).first()[0]
     base = preds.agg(F.sqrt(F.avg((F.col("demand_mw") - F.lit(mean_train)) ** 2))).first()[0]
     assert rmse <= base
+
+
+def test_backtest_run_writes_log_and_outbox(spark, split, data_root, tmp_path):
+    from gridstrain.operators.analysis import risk_thresholds
+    from gridstrain.plans.models import run_backtest
+    from gridstrain.sources.store import ModelBundle
+    d = f"{data_root}/sf0.01"
+    hourly = read_table(spark, d, "hourly_history")
+    sites = read_table(spark, d, "sites")
+    bundle = ModelBundle(M.fit_candidate(M.LINEAR, split), risk_thresholds(hourly), {})
+    out = str(tmp_path / "backtest")
+    decided = run_backtest(spark, hourly, bundle, read_table(spark, d, "risk_calibration"), sites, out)
+    assert decided.count() == hourly.count()
+    lines = spark.read.parquet(f"{out}/decision_log").toPandas().sort_values("seq")
+    assert not (lines.groupby("site")["line"].shift() == lines["line"]).any()
+    outbox = spark.read.parquet(f"{out}/outbox")
+    sent = decided.filter("alert_sent")
+    channels = {r["site"]: r["n"] for r in outbox.groupBy("site").agg(F.countDistinct("channel").alias("n")).collect()}
+    assert outbox.count() == sum(channels.get(r["site"], 0) for r in sent.select("site").collect())
+    assert decided.filter(F.col("alert_sent") & ~F.col("alert_triggered")).count() == 0
