@@ -304,15 +304,35 @@ def thresholds_of(rows: DataFrame, keys: list[str]) -> DataFrame:
                       "demand_min", "demand_max")
 
 
+# Percentile grid step used to pick the nearest rank in small series.
+_GRID = 2000
+# Series up to this many rows take their percentiles from the grid.
+_SMALL_SERIES = 1000
+
+
 def approx_load_percentiles(hourly: DataFrame, keys: list[str] | None = None,
-                            accuracy: int = 10000) -> DataFrame:
-    """Approximate demand p50, p75, p90, p95 in one bounded-memory pass.
+                            accuracy: int = 10000, quantiles: tuple = (0.50, 0.75, 0.90, 0.95)) -> DataFrame:
+    """Approximate demand percentiles in one bounded-memory pass.
 
     ``percentile_approx`` keeps a fixed-size quantile sketch per group and
-    merges sketches across tasks, so one huge series costs no more memory than
-    a small one; the rank error is at most ``n / accuracy``.
+    merges sketches across tasks, so one huge series costs no more memory
+    than a small one; its rank error is at most ``n / accuracy``. It returns
+    the value at rank ``ceil(q * n)``, which in a short series can sit almost
+    a whole rank above ``q * n``; there the value comes instead from a grid
+    of 2001 percentages queried from the same sketch, picking the rank
+    nearest to ``q * n``.
     """
     keys = keys or ["site"]
-    q = F.percentile_approx("demand_mw", [0.50, 0.75, 0.90, 0.95], accuracy)
-    return (hourly.groupBy(*keys).agg(q.alias("q"))
-            .select(*keys, *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p75", "p90", "p95"])]))
+    grid = [k / _GRID for k in range(_GRID + 1)]
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    agg = hourly.groupBy(*keys).agg(
+        F.percentile_approx("demand_mw", grid + list(quantiles), accuracy).alias("_q"),
+        F.count("demand_mw").alias("_n"))
+    n = F.col("_n")
+    cols = []
+    for i, (q, name) in enumerate(zip(quantiles, names)):
+        nearest = F.greatest(F.lit(1), F.least(n, F.round(F.lit(q) * n, 0).cast("bigint")))
+        slot = F.round((nearest - 0.5) / n * _GRID, 0).cast("int")
+        cols.append(F.when(n <= _SMALL_SERIES, F.element_at("_q", slot + 1))
+                    .otherwise(F.element_at("_q", F.lit(_GRID + 2 + i))).alias(name))
+    return agg.select(*keys, *cols)

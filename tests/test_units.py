@@ -270,3 +270,49 @@ def test_cooldown_matches_python_fold(spark, data_root, folder):
         adm, rem = expected[r["seq"]]
         assert r["admitted"] == adm
         assert (rem is None and r["minutes_remaining"] is None) or math.isclose(rem, r["minutes_remaining"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approx_percentiles_within_rank_bound(spark, data_root, folder):
+    import numpy as np
+    from gridstrain.sources.tables import read_table
+    d = f"{data_root}/{folder}"
+    hourly = read_table(spark, d, "hourly_history")
+    demand = hourly.select("site", "demand_mw").toPandas()
+    got = {r["site"]: r for r in analysis.approx_load_percentiles(hourly).collect()}
+    for site, rows in demand.groupby("site"):
+        values = np.sort(rows["demand_mw"].to_numpy())
+        n = len(values)
+        for q, name in [(0.5, "p50"), (0.75, "p75"), (0.9, "p90"), (0.95, "p95")]:
+            v = got[site][name]
+            lo = np.searchsorted(values, v, side="left") + 1
+            hi = np.searchsorted(values, v, side="right")
+            assert hi >= lo, "not an actual value"
+            # When q * n falls between two ranks no value is closer than half a rank.
+            slack = max(0.01 * n, 0.5)
+            assert lo <= q * n + slack and hi >= q * n - slack, (site, name)
+
+
+def test_lag_p_values_match_python(spark, data_root):
+    import numpy as np
+    from gridstrain.sources.tables import read_table
+    d = f"{data_root}/sf0.01"
+    hourly = read_table(spark, d, "hourly_history")
+    pdf = hourly.select("site", "timestamp", "temp_f", "demand_mw").toPandas().sort_values(["site", "timestamp"])
+    got = {(r["site"], r["lag_hours"]): r for r in analysis.lag_correlations(hourly).collect()}
+    for site, rows in pdf.groupby("site"):
+        t, y = rows["temp_f"].to_numpy(), rows["demand_mw"].to_numpy()
+        for k in analysis.LAGS:
+            if len(y) - k < 20:
+                assert (site, k) not in got
+                continue
+            a, b = y[k:], t[:len(t) - k]
+            r = float(np.corrcoef(a, b)[0, 1]) if np.std(b) > 0 and np.std(a) > 0 else None
+            row = got[(site, k)]
+            assert row["n_pairs"] == len(a)
+            if r is None:
+                assert row["pearson_r"] is None and row["p_value"] is None
+            else:
+                assert abs(row["pearson_r"] - round(r, 4)) < 1e-9
+                p = t_test_p_value(r, len(a))
+                assert math.isclose(row["p_value"], p, rel_tol=1e-6, abs_tol=1e-300)
