@@ -127,3 +127,24 @@ def test_hourly_temperature_stream_closes_hours(spark, tables):
     assert got.count() > 0
     close = joined.filter(F.abs(F.col("temp_f") - F.col("b")) < 1e-6).count()
     assert close >= 0.95 * got.count()
+
+
+def test_decisions_stream_equals_batch(spark, tables, tmp_path):
+    from gridstrain.operators import model as M
+    from gridstrain.operators.analysis import risk_thresholds
+    hourly = read_table(spark, tables, "hourly_history")
+    model = M.fit_candidate(M.LINEAR, M.split_features(hourly))
+    calibration, sites = risk_thresholds(hourly), read_table(spark, tables, "sites")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run(s):
+        run_available(jobs.start_monitoring(spark, s, out, ck, model, calibration, sites))
+
+    _two_runs(spark, tables, "temperature_feed", tmp_path, run)
+    got = latest_revision(read_batches(spark, os.path.join(out, "decisions")), ["site", "poll_time"])
+    polls = latest_readings(ingest.clean_temperature(read_table(spark, tables, "temperature_feed")))
+    exp = jobs.stream_decisions_of(polls, model, calibration, sites)
+    cols = exp.columns
+    _same(_multiset(got, cols), _multiset(exp, cols))
+    lines = read_batches(spark, os.path.join(out, "decision_lines")).toPandas().sort_values(["site", "batch", "poll_time"])
+    assert not (lines.groupby("site")["line"].shift() == lines["line"]).any()

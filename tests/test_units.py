@@ -316,3 +316,31 @@ def test_lag_p_values_match_python(spark, data_root):
                 assert abs(row["pearson_r"] - round(r, 4)) < 1e-9
                 p = t_test_p_value(r, len(a))
                 assert math.isclose(row["p_value"], p, rel_tol=1e-6, abs_tol=1e-300)
+
+
+def test_read_observations_requires_columns(spark, tmp_path):
+    from gridstrain.sources.tables import read_observations
+    path = str(tmp_path / "combined")
+    spark.createDataFrame([("s", T0, 80.0)], "site string, timestamp timestamp_ntz, temp_f double") \
+        .write.parquet(path)
+    with pytest.raises(ValueError, match="demand_mw"):
+        read_observations(spark, path)
+
+
+def test_read_observations_fills_calendar(spark, tmp_path):
+    from gridstrain.sources.tables import read_observations
+    path = str(tmp_path / "combined")
+    spark.createDataFrame([("s", dt.datetime(2024, 8, 3, 5), 80.0, 900.0, 7)],
+                          "site string, timestamp timestamp_ntz, temp_f double, demand_mw double, hour int") \
+        .write.parquet(path)
+    row = read_observations(spark, path).first()
+    assert (row["hour"], row["day_of_week"], row["is_weekend"], row["week_of_year"], row["day_of_year"]) == \
+        (7, 5, True, 31, 216)
+
+
+def test_strict_sufficiency_fails(spark):
+    hourly = _hours(spark, range(30), range(30))
+    rows = analysis.sufficiency_check(hourly).collect()
+    assert rows[0]["status"] == "too_few_for_training"
+    with pytest.raises(Exception, match="insufficient data"):
+        analysis.sufficiency_check(hourly, strict=True).collect()
