@@ -11,7 +11,9 @@ from tests import brute_payloads as brute
 
 def _close_rows(got, exp):
     assert len(got) == len(exp), f"{len(got)} rows != {len(exp)} expected"
-    key = lambda r: tuple("" if v is None else str(v) for v in r[:3])
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r[:3])
+
     for a, b in zip(sorted(got, key=key), sorted(exp, key=key)):
         for x, y in zip(a, b):
             if isinstance(x, float) or isinstance(y, float):

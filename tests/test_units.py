@@ -171,6 +171,7 @@ def test_outbox_channels(spark):
 
 
 def test_repeats_and_distinct(spark):
+    # Made-up log lines for the test.
     log = spark.createDataFrame([(1, "s", "A"), (2, "s", "A"), (3, "s", "B"), (4, "s", "A"), (5, "s", "  "),
                                  (6, "t", "A")], "seq long, site string, line string")
     kept = [r["seq"] for r in logs.drop_repeated_decisions(log, bucket_width=2).orderBy("seq").collect()]
@@ -180,6 +181,7 @@ def test_repeats_and_distinct(spark):
 
 
 def test_parse_and_filter_log(spark):
+    # Made-up log lines for the test, some deliberately malformed.
     log = spark.createDataFrame([
         (1, "s", "[2024-05-01 13:00] ALERT | temp=88.3°F | demand≈23,456MW | risk=74.2 | level=high"),
         (2, "s", "[2024-05-01 14:00] ok | temp=-1.5°F | demand≈999.5MW | risk=4.0 | level=normal"),
@@ -197,6 +199,7 @@ def test_parse_and_filter_log(spark):
 
 
 def test_zonal_fallback_and_zero(spark):
+    # A made-up provider response for the test.
     body = json.dumps({"data": [
         {"OprDt": "2024-08-01", "HourEnding": "01", "TOTAL": 65000},
         {"OprDt": "2024-08-01", "HourEnding": "02", "COAST": 0, "TOTAL": 65000},
@@ -213,6 +216,7 @@ def test_zonal_fallback_and_zero(spark):
 
 
 def test_tiles_mean(spark):
+    # A made-up heat-tile response for the test.
     body = json.dumps({"data": {"status": "Succeeded", "result": {"map_data": {"features": [
         {"properties": {"temp": 30}}, {"properties": {"temperature": 32, "value": 99}}, {"properties": {}}]}}}})
     payloads = spark.createDataFrame([(1, "s", "fortyguard", 200, body, T0)],
