@@ -25,6 +25,15 @@ def floor_to_minutes(ts: Column, minutes: int) -> Column:
                                 F.floor(F.minute(ts) / minutes) * minutes, F.lit(0))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a datetime; aware values are taken in
+    UTC. Built from text, so neither the Python nor the session time zone
+    shifts it."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """Calendar parts of an hour: hour, weekday (Monday 0), month, weekend flag,
     ISO week and day of year."""

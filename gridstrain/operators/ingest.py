@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstrain.functions.time import calendar_columns, floor_to_hour, resolve_period
+from gridstrain.functions.time import calendar_columns, floor_to_hour, ntz_literal, resolve_period
 
 
 def _valid_number(c: Column) -> Column:
@@ -171,8 +171,7 @@ def filter_period(df: DataFrame, start=None, end=None, as_of: dt.datetime | None
     """Rows with ``start <= ts <= end``; see :func:`resolve_period` for the
     bound rules. The filter is a plain comparison, so Parquet scans prune it."""
     lo, hi = resolve_period(start, end, as_of, default_days)
-    return df.filter(F.col(ts).between(F.lit(lo).cast("timestamp_ntz"),
-                                       F.lit(hi).cast("timestamp_ntz")))
+    return df.filter(F.col(ts).between(ntz_literal(lo), ntz_literal(hi)))
 
 
 def provenance(temperature_rows: DataFrame, demand_rows: DataFrame, combined: DataFrame,

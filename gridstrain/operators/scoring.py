@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridstrain.functions.risk import DEFAULT_ALERT_THRESHOLD, knot, risk_level, risk_score
 from gridstrain.functions.text import decision_line, minute_text
-from gridstrain.functions.time import calendar_columns, floor_to_hour
+from gridstrain.functions.time import calendar_columns, floor_to_hour, ntz_literal
 from gridstrain.operators.alerts import alert_cooldown, epoch_micros
 from gridstrain.operators.features import inference_features
 from gridstrain.session import shared_dir
@@ -81,7 +81,7 @@ def forecast_risk(hourly: DataFrame, model: PipelineModel, calibration: DataFram
                   as_of: dt.datetime, hours: int = FORECAST_HOURS) -> DataFrame:
     """Per site, an outlook for the ``hours`` hours from ``as_of`` (floored),
     projecting the site's latest temperature along the daily sine."""
-    base = floor_to_hour(F.lit(as_of).cast("timestamp_ntz"))
+    base = floor_to_hour(ntz_literal(as_of))
     latest = hourly.groupBy("site").agg(F.max_by("temp_f", "timestamp").alias("t0"))
     steps = latest.select("site", "t0", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("forecast_hour"))
     ts = F.timestamp_add("HOUR", F.col("forecast_hour"), base)

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridstrain.functions.time import ntz_literal
+
 HISTORY_ROWS = 24
 REPLAY_STEPS = 100
 RECENT_DAYS = 7
@@ -50,7 +52,7 @@ def recent_window(hourly: DataFrame, as_of: dt.datetime, days: int = RECENT_DAYS
     series without recent rows go through the top-n window.
     """
     keys = keys or ["site"]
-    cutoff = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of - dt.timedelta(days=days))
     cols = [*keys, "timestamp", "temp_f", "demand_mw"]
     recent = hourly.filter(F.col("timestamp") >= cutoff).select(*cols)
     has_recent = recent.select(*keys).distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstrain.functions.time import resolve_period
+from gridstrain.functions.time import ntz_literal, resolve_period
 from gridstrain.operators import ingest as ingest_ops
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import read_table, write_table
@@ -60,7 +60,7 @@ def _in_period(df: DataFrame, start, end) -> DataFrame:
     lo, hi = resolve_period(start, end, None) if start is not None and end is not None else (None, None)
     if lo is None:
         raise ValueError("give both start and end, or neither")
-    return df.filter(F.col("timestamp").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+    return df.filter(F.col("timestamp").between(ntz_literal(lo), ntz_literal(hi)))
 
 
 def decoded_inputs(payloads: DataFrame, sites: DataFrame, start=None, end=None):

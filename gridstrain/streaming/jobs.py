@@ -7,6 +7,7 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridstrain.functions.text import decision_line
+from gridstrain.functions.time import ntz_literal
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import ingest as ingest_ops
 from gridstrain.operators import scoring
@@ -142,17 +144,25 @@ def start_decode_payloads(payload_stream: DataFrame, sites: DataFrame, out_dir:
 
 # ------------------------------------------------------------------ monitoring
 
-def _recompute_polls(spark: SparkSession, raw_root: str, touched: DataFrame, schema) -> DataFrame:
+def _recompute_polls(spark: SparkSession, raw_root: str, touched: DataFrame, schema, lo, hi) -> DataFrame:
     """Latest-reading polls of the touched sites and time ranges, from every
-    raw row landed so far."""
-    raw = spark.read.schema(schema).parquet(raw_root).drop("batch")
-    hour = F.expr("INTERVAL 1 HOUR")
+    raw row landed so far. ``lo`` and ``hi`` bound the batch's reading times,
+    so the raw scan prunes day partitions outside them."""
+    hour = dt.timedelta(hours=1)
+    raw_schema = T.StructType(schema.fields + [T.StructField("batch", T.IntegerType()),
+                                               T.StructField("day", T.DateType())])
+    raw = (spark.read.schema(raw_schema).parquet(raw_root)
+           .filter(F.col("day").between(F.lit((lo - hour).date()), F.lit((hi + hour).date())))
+           .filter(F.col("timestamp").between(ntz_literal(lo - hour), ntz_literal(hi + hour)))
+           .drop("batch", "day"))
+    hour_col = F.expr("INTERVAL 1 HOUR")
     needed = (raw.join(touched, "site")
-              .filter((F.col("timestamp") >= F.col("_lo") - hour) & (F.col("timestamp") <= F.col("_hi") + hour))
+              .filter((F.col("timestamp") >= F.col("_lo") - hour_col)
+                      & (F.col("timestamp") <= F.col("_hi") + hour_col))
               .drop("_lo", "_hi"))
     polls = latest_readings(ingest_ops.clean_temperature(needed))
     return (polls.join(touched, "site")
-            .filter((F.col("poll_time") > F.col("_lo")) & (F.col("poll_time") <= F.col("_hi") + hour))
+            .filter((F.col("poll_time") > F.col("_lo")) & (F.col("poll_time") <= F.col("_hi") + hour_col))
             .drop("_lo", "_hi"))
 
 
@@ -171,13 +181,17 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
     feed_schema = feed_stream.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, raw_root, batch_id)
-        landed = spark.read.schema(feed_schema).parquet(batch_path(raw_root, batch_id))
+        batch.withColumn("day", F.to_date("timestamp")).write.mode("overwrite").partitionBy("day") \
+            .parquet(batch_path(raw_root, batch_id))
+        landed = spark.read.parquet(batch_path(raw_root, batch_id)).drop("day")
+        lo, hi = landed.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if lo is None:
+            return
         touched = landed.groupBy("site").agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
         skipped = landed.groupBy("site").agg(F.count_if(
             F.col("temp_f").isNull() | F.isnan("temp_f")).alias("unusable_readings"))
         write_batch(skipped, os.path.join(out_dir, "poll_log"), batch_id)
-        polls = _recompute_polls(spark, raw_root, touched, feed_schema)
+        polls = _recompute_polls(spark, raw_root, touched, feed_schema, lo, hi)
         write_batch(polls, os.path.join(out_dir, "readings"), batch_id)
         if model is None:
             return
