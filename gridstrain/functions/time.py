@@ -58,14 +58,16 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
 def hour_ending_timestamp(opr_day: Column, hour_ending: Column,
-                          hour24: str = "next_day") -> Column:
+                          hour24: str = "next_day", source_tz: str | None = None) -> Column:
     """Timestamp of an operating day plus an hour-ending label.
 
     Both parts are trimmed. The day is year-month-day with one- or two-digit
     month and day; the hour is the integer before any ``:``. Hours 1-23 give
     the day plus ``h - 1`` hours; hour 24 gives the next day at 00:00 (so it
     coincides with the next day's hour 1), or 23:00 of the same day with
-    ``hour24='same_day'``. Anything else is null.
+    ``hour24='same_day'``. Anything else is null. The operating day is taken
+    as UTC unless ``source_tz`` names its zone, in which case the result is
+    converted to naive UTC.
     """
     day_text = F.trim(opr_day)
     day = F.when(day_text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
@@ -74,8 +76,10 @@ def hour_ending_timestamp(opr_day: Column, hour_ending: Column,
     h = F.when(head.rlike(_INT_TEXT), head.try_cast("int"))
     offset = F.when(h.between(1, 23), h - 1).when(h == 24, F.lit(24 if hour24 == "next_day" else 23))
     start = day.cast("timestamp_ntz")
-    return F.when(offset.isNotNull() & start.isNotNull(),
-                  F.timestamp_add("HOUR", offset, start))
+    local = F.when(offset.isNotNull() & start.isNotNull(), F.timestamp_add("HOUR", offset, start))
+    if source_tz:
+        return F.convert_timezone(F.lit(source_tz), F.lit("UTC"), local)
+    return local
 
 
 def parse_period(period: Column) -> Column:
@@ -93,7 +97,7 @@ def parse_iso_local(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def resolve_period(start, end, as_of: dt.datetime | None, default_days: int = 30):
+def resolve_period(start, end, as_of: dt.datetime | None, default_days: float = 30):
     """Turn optional range bounds into an inclusive ``(lo, hi)`` pair.
 
     A bound is ``None``, date text or a ``datetime``. Text means 00:00 of that

@@ -27,13 +27,30 @@ def _w(keys):
     return Window.partitionBy(*keys).orderBy("timestamp")
 
 
-def feature_rows(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Every hourly row with its ten features (nulls where history is short)."""
+def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str = "rows") -> DataFrame:
+    """Every hourly row with its ten features (nulls where history is short).
+
+    With ``frame='rows'`` (the trained behaviour) offsets count rows, so a
+    gap stretches them; with ``frame='time'`` they are clock hours: means
+    cover the hours present in the trailing window and deltas compare with
+    the reading exactly 6 or 24 hours earlier, null when that hour is absent.
+    """
     keys = keys or ["site"]
-    w = _w(keys)
-    short = w.rowsBetween(1 - ROLLING_SHORT, 0)
-    long = w.rowsBetween(1 - ROLLING_LONG, 0)
     t = F.col("temp_f")
+    if frame == "time":
+        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                   F.col("timestamp"))
+        w = Window.partitionBy(*keys).orderBy(seconds)
+        short = w.rangeBetween(-3600 * (ROLLING_SHORT - 1), 0)
+        long = w.rangeBetween(-3600 * (ROLLING_LONG - 1), 0)
+        delta_short = t - F.first(t).over(w.rangeBetween(-3600 * DELTA_SHORT, -3600 * DELTA_SHORT))
+        delta_long = t - F.first(t).over(w.rangeBetween(-3600 * DELTA_LONG, -3600 * DELTA_LONG))
+    else:
+        w = _w(keys)
+        short = w.rowsBetween(1 - ROLLING_SHORT, 0)
+        long = w.rowsBetween(1 - ROLLING_LONG, 0)
+        delta_short = t - F.lag(t, DELTA_SHORT).over(w)
+        delta_long = t - F.lag(t, DELTA_LONG).over(w)
     return hourly.select(
         *keys, "timestamp",
         F.col("hour").cast("int").alias("hour"),
@@ -43,8 +60,8 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:
         t.alias("temp_f"),
         F.avg(t).over(short).alias("temp_rolling_3h"),
         F.when(F.count(t).over(long) >= ROLLING_LONG_MIN, F.avg(t).over(long)).alias("temp_rolling_24h"),
-        (t - F.lag(t, DELTA_SHORT).over(w)).alias("temp_delta_6h"),
-        (t - F.lag(t, DELTA_LONG).over(w)).alias("temp_delta_24h"),
+        delta_short.alias("temp_delta_6h"),
+        delta_long.alias("temp_delta_24h"),
         season(F.col("month")).alias("season"),
         "demand_mw",
     )
@@ -62,9 +79,9 @@ def drop_incomplete_features(rows: DataFrame, observation: Observation | None =
 
 
 def build_features(hourly: DataFrame, keys: list[str] | None = None,
-                   observation: Observation | None = None) -> DataFrame:
+                   observation: Observation | None = None, frame: str = "rows") -> DataFrame:
     """The feature table with target: a series loses its first 24 rows."""
-    return drop_incomplete_features(feature_rows(hourly, keys), observation)
+    return drop_incomplete_features(feature_rows(hourly, keys, frame), observation)
 
 
 def chronological_split(features: DataFrame, keys: list[str] | None = None,

@@ -167,7 +167,7 @@ def fallback_audit(demand_feed: DataFrame) -> DataFrame:
 
 
 def filter_period(df: DataFrame, start=None, end=None, as_of: dt.datetime | None = None,
-                  ts: str = "timestamp", default_days: int = 30) -> DataFrame:
+                  ts: str = "timestamp", default_days: float = 30) -> DataFrame:
     """Rows with ``start <= ts <= end``; see :func:`resolve_period` for the
     bound rules. The filter is a plain comparison, so Parquet scans prune it."""
     lo, hi = resolve_period(start, end, as_of, default_days)

@@ -348,3 +348,23 @@ def test_strict_sufficiency_fails(spark):
     assert rows[0]["status"] == "too_few_for_training"
     with pytest.raises(Exception, match="insufficient data"):
         analysis.sufficiency_check(hourly, strict=True).collect()
+
+
+def test_hour_ending_source_zone(spark):
+    df = spark.createDataFrame([("2024-01-15", "1")], "d string, h string")
+    got = df.select(hour_ending_timestamp(F.col("d"), F.col("h"), source_tz="America/Chicago")).first()[0]
+    assert got == dt.datetime(2024, 1, 15, 6)
+
+
+def test_time_frame_features_skip_gaps(spark):
+    hours = [h for h in range(40) if h not in (20, 21)]
+    rows = [("s", T0 + dt.timedelta(hours=h), float(h), 1000.0, h % 24, 3, 8, False) for h in hours]
+    hourly = spark.createDataFrame(rows, "site string, timestamp timestamp_ntz, temp_f double, demand_mw double, "
+                                         "hour int, day_of_week int, month int, is_weekend boolean")
+    got = {r["temp_f"]: r for r in features.feature_rows(hourly, frame="time").collect()}
+    assert got[22.0]["temp_rolling_3h"] == 22.0
+    assert got[26.0]["temp_delta_6h"] is None and got[27.0]["temp_delta_6h"] is None
+    assert got[28.0]["temp_delta_6h"] == 6.0
+    assert got[30.0]["temp_delta_24h"] == 24.0
+    rows_frame = {r["temp_f"]: r for r in features.feature_rows(hourly).collect()}
+    assert rows_frame[22.0]["temp_rolling_3h"] == (18.0 + 19.0 + 22.0) / 3
