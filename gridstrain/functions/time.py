@@ -70,12 +70,13 @@ def hour_ending_timestamp(opr_day: Column, hour_ending: Column,
     converted to naive UTC.
     """
     day_text = F.trim(opr_day)
-    day = F.when(day_text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-                 F.try_to_timestamp(day_text, F.lit("yyyy-M-d")))
+    day_rx = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+    day = F.when(day_text.rlike(day_rx), civil_timestamp(
+        *[F.regexp_extract(day_text, day_rx, i) for i in (1, 2, 3)]))
     head = F.trim(F.split_part(F.trim(hour_ending), F.lit(":"), F.lit(1)))
     h = F.when(head.rlike(_INT_TEXT), head.try_cast("int"))
     offset = F.when(h.between(1, 23), h - 1).when(h == 24, F.lit(24 if hour24 == "next_day" else 23))
-    start = day.cast("timestamp_ntz")
+    start = day
     local = F.when(offset.isNotNull() & start.isNotNull(), F.timestamp_add("HOUR", offset, start))
     if source_tz:
         return F.convert_timezone(F.lit(source_tz), F.lit("UTC"), local)
@@ -86,10 +87,18 @@ def parse_period(period: Column) -> Column:
     """An hour-precision period ``yyyy-M-d'T'H`` (hour 0-23) as a timestamp;
     null when the whole text does not have that form or is not a real date."""
     rx = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2})$"
-    text = F.concat_ws(" ", F.concat_ws("-", *[F.regexp_extract(period, rx, i) for i in (1, 2, 3)]),
-                       F.regexp_extract(period, rx, 4))
-    return F.when(period.rlike(rx) & F.regexp_extract(period, rx, 4).try_cast("int").between(0, 23),
-                  F.try_to_timestamp(text, F.lit("yyyy-M-d H")).cast("timestamp_ntz"))
+    parts = [F.regexp_extract(period, rx, i) for i in (1, 2, 3, 4)]
+    return F.when(period.rlike(rx), civil_timestamp(*parts))
+
+
+def civil_timestamp(year: Column, month: Column, day: Column, hour: Column | None = None,
+                    minute: Column | None = None) -> Column:
+    """A naive timestamp from calendar-part text or numbers; null when the
+    parts do not name a real time. No time zone is involved."""
+    def part(c):
+        return F.lit(0) if c is None else c.try_cast("int")
+    return F.try_make_timestamp_ntz(part(year), part(month), part(day), part(hour), part(minute),
+                                    F.lit(0).cast("decimal(16,6)"))
 
 
 def parse_iso_local(text: Column) -> Column:

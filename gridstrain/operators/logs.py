@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridstrain.functions.time import civil_timestamp
 from gridstrain.operators.series import previous_in_order, range_bucket
 
 FEED_DECISIONS = 50
@@ -64,13 +65,19 @@ def distinct_log_lines(log: DataFrame, keys: list[str] | None = None) -> DataFra
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("occurrences")))
 
 
+def _minute_time(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` text as a naive timestamp, null if not a real time."""
+    rx = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+    return F.when(text.rlike(rx), civil_timestamp(*[F.regexp_extract(text, rx, i) for i in range(1, 6)]))
+
+
 def parse_decision_log(log: DataFrame) -> DataFrame:
     """Typed decisions from lines with the decision layout; others are skipped."""
     line = F.col("line")
     part = {i: F.regexp_extract(line, DECISION_PATTERN, i) for i in range(1, 7)}
     parsed = log.filter(line.rlike(DECISION_PATTERN)).select(
         "seq", "site",
-        F.try_to_timestamp(part[1], F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz").alias("decision_time"),
+        _minute_time(part[1]).alias("decision_time"),
         (part[2] == "ALERT").alias("alert"),
         part[3].try_cast("double").alias("temp_f"),
         F.regexp_replace(part[4], ",", "").try_cast("double").alias("predicted_demand_mw"),
@@ -82,8 +89,8 @@ def parse_decision_log(log: DataFrame) -> DataFrame:
 def unparsed_line_counts(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per series, how many lines do not have the decision layout."""
     keys = keys or ["site"]
-    ok = F.col("line").rlike(DECISION_PATTERN) & F.try_to_timestamp(
-        F.regexp_extract(F.col("line"), DECISION_PATTERN, 1), F.lit("yyyy-MM-dd HH:mm")).isNotNull()
+    ok = F.col("line").rlike(DECISION_PATTERN) & _minute_time(
+        F.regexp_extract(F.col("line"), DECISION_PATTERN, 1)).isNotNull()
     return log.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count_if(~ok).alias("unparsed"))
 
 
