@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridstrain.functions.time import ntz_literal, resolve_period
 from gridstrain.operators import ingest as ingest_ops
+from gridstrain.session import shared_dir
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import read_table, write_table
 
@@ -45,7 +46,11 @@ def quarantine_bad_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _selected_demand(payloads: DataFrame, sites: DataFrame) -> DataFrame:
-    return dec.select_source(dec.decode_zonal_load(payloads, sites), dec.decode_system_load(payloads, sites))
+    # The zonal rows are read twice by the selection; checkpointing them to
+    # the shared folder parses the payload JSON once.
+    shared_dir(payloads.sparkSession)
+    zonal = dec.decode_zonal_load(payloads, sites).checkpoint(eager=True)
+    return dec.select_source(zonal, dec.decode_system_load(payloads, sites))
 
 
 def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:

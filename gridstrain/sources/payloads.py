@@ -215,7 +215,11 @@ DEMAND_COLUMNS = ["seq", "site", "timestamp", "region", "region_source", "demand
 
 def select_source(zonal: DataFrame, system: DataFrame) -> DataFrame:
     """Per site, all zonal rows when the zonal decoder yielded any, otherwise
-    all system-load rows; providers are never mixed."""
+    all system-load rows; providers are never mixed.
+
+    ``zonal`` is read twice (its rows, and the set of sites that have any);
+    pass a materialised table when decoding is expensive.
+    """
     has_zonal = zonal.select("site").distinct()
     chosen_system = system.join(has_zonal, "site", "left_anti")
     return (zonal.withColumn("provider", F.lit(ZONAL))
