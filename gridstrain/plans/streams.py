@@ -19,7 +19,7 @@ from gridstrain.plans.models import demand_model
 from gridstrain.session import run_dir
 from gridstrain.sources.tables import read_table, table_path
 from gridstrain.streaming import jobs
-from gridstrain.streaming.core import latest_revision, read_batches, run_available, stream_table, write_batch
+from gridstrain.streaming.core import latest_revision, read_batches, run_available, stream_table
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -43,22 +43,15 @@ def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_alert_cooldown(spark: SparkSession, request_stream: DataFrame, sites: DataFrame,
                        out_dir: str) -> DataFrame:
-    """Run the streaming cooldown; admitted alerts also go to the outbox."""
+    """Run the streaming cooldown until the landed requests are consumed;
+    return every verdict written so far."""
     verdicts = jobs.alert_cooldown_stream(jobs.dedupe_arrivals(request_stream), sites)
-    requests_seen = os.path.join(out_dir, "requests")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, os.path.join(out_dir, "verdicts"), batch_id)
-        batch.unpersist()
-
-    q = (verdicts.writeStream.foreachBatch(process)
+    q = (verdicts.writeStream.format("parquet")
+         .option("path", os.path.join(out_dir, "verdicts"))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
          .trigger(availableNow=True).start())
     run_available(q)
-    result = read_batches(spark, os.path.join(out_dir, "verdicts")).drop("batch")
-    del requests_seen
-    return result
+    return spark.read.schema(jobs.COOLDOWN_OUT).parquet(os.path.join(out_dir, "verdicts"))
 
 
 def stream_alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,12 @@ def land_in_parts(src: str, dest: str, parts: int, first: int, last: int) -> Non
     size = -(-n // parts)
     os.makedirs(dest, exist_ok=True)
     for i in range(first, last):
-        pq.write_table(table.slice(i * size, size), os.path.join(dest, f"part-{i:03d}.parquet"))
+        path = os.path.join(dest, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
+        # The file source takes new files oldest first; give each part its own
+        # modification time so parts written within a millisecond keep order.
+        stamp = 1_700_000_000 + i
+        os.utime(path, (stamp, stamp))
 
 
 def _multiset(df, cols):
