@@ -1,8 +1,8 @@
 """How demand follows temperature: correlation, lags, sensitivity, percentiles.
 
-Inputs are hourly tables (one row per site and hour, repeated rows allowed),
-so a per-site window holds at most the hours of the range: 8,760 rows a year.
-Raw readings are never windowed by site alone; they are reduced to hours first.
+Inputs are hourly tables (one row per site and hour, repeated rows allowed).
+Row-offset windows run per (site, chunk of rows) with the rows before each
+chunk copied in, so a series of any length spreads over many tasks.
 All statistics are partial aggregates (``regr_*``, ``percentile_approx``) or
 exact ``percentile`` over those bounded hourly groups.
 """
@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gridstrain.functions.stats import ols_intercept, ols_slope, p_value_udf, pearson, t_test_p_value
 from gridstrain.functions.text import finding_sentence
+from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, series_index
 
 # Lags, in rows (hours of a gap-free hourly series), tried by the lag analysis.
 LAGS = [0, 1, 2, 3, 6, 12, 24]
@@ -31,12 +32,8 @@ FEATURE_WARMUP_ROWS = 24
 WEAK_CORRELATION = 0.2
 
 
-def _by_site_time(keys: list[str] | None = None):
-    return Window.partitionBy(*(keys or ["site"])).orderBy("timestamp")
-
-
 def series_profile(hourly: DataFrame, keys: list[str] | None = None, lags: list[int] = LAGS,
-                   percentiles: bool = False) -> DataFrame:
+                   percentiles: bool = False, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Everything the analysis needs per series from one scan, one sort and
     one aggregate: size, time range, same-hour r, the OLS line, mean demand,
     temperature range, for every lag the pair count and r (``lags`` array of
@@ -44,13 +41,17 @@ def series_profile(hourly: DataFrame, keys: list[str] | None = None, lags: list[
     optionally the p70/p85/p95 percentiles of demand and temperature.
 
     Lags are row offsets over the series ordered by time; all of them come
-    from one window over one sort.
+    from one window over one sort, run per chunk of rows with the rows
+    before each chunk copied in (see ``chunked_series``).
     """
     keys = keys or ["site"]
-    w = _by_site_time(keys)
     y, x = F.col("demand_mw"), F.col("temp_f")
-    lagged = hourly.select(*keys, "timestamp", "temp_f", "demand_mw",
-                           *[(F.lag("temp_f", k).over(w) if k else x).alias(f"_t{k}") for k in lags])
+    chunks = chunked_series(hourly.select(*keys, "timestamp", "temp_f", "demand_mw"), keys,
+                            max(lags), chunk_rows)
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
+    lagged = (chunks.select(*keys, "timestamp", "temp_f", "demand_mw", "_halo",
+                            *[(F.lag("temp_f", k).over(w) if k else x).alias(f"_t{k}") for k in lags])
+              .filter(~F.col("_halo")))
     aggs = [
         F.count(F.lit(1)).alias("n_samples"),
         F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
@@ -289,9 +290,9 @@ def risk_thresholds(hourly: DataFrame, keys: list[str] | None = None) -> DataFra
     """Per series: demand percentiles (linear interpolation), minimum and
     maximum over the feature rows (every row from the 25th on, by time)."""
     keys = keys or ["site"]
-    rn = F.row_number().over(_by_site_time(keys))
-    feature = hourly.select(*keys, "demand_mw", rn.alias("rn")).filter(F.col("rn") > FEATURE_WARMUP_ROWS)
-    return thresholds_of(feature, keys)
+    indexed = series_index(hourly.select(*keys, "timestamp", "demand_mw"), keys, ["timestamp"],
+                           day_bucket("timestamp"))
+    return thresholds_of(indexed.filter(F.col("_idx") > FEATURE_WARMUP_ROWS), keys)
 
 
 def thresholds_of(rows: DataFrame, keys: list[str]) -> DataFrame:

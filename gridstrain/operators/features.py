@@ -1,8 +1,9 @@
 """Demand-model features: calendar parts, trailing temperature means, changes.
 
-Offsets are rows of a series ordered by time, as the model was trained; all
-features come from one window specification, so one sort per series serves
-every rolling mean, lag and the split's row numbers.
+Offsets are rows of a series ordered by time, as the model was trained. The
+windows run per (series, chunk of rows), each chunk carrying a copy of the 24
+rows before it, so offsets are exact while a long series spreads over many
+tasks; all features share one window specification and one sort.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.risk import season
+from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, series_index
 from gridstrain.schemas import FEATURES
 
 ROLLING_SHORT = 3
@@ -19,6 +21,8 @@ ROLLING_LONG_MIN = 6
 DELTA_SHORT = 6
 DELTA_LONG = 24
 TRAIN_FRACTION = 0.8
+# Rows of history a feature row looks back over (the 24-row delta).
+HALO_ROWS = max(ROLLING_LONG, DELTA_LONG)
 
 FEATURE_COLUMNS = ["site", "timestamp", *FEATURES, "demand_mw"]
 
@@ -27,7 +31,8 @@ def _w(keys):
     return Window.partitionBy(*keys).orderBy("timestamp")
 
 
-def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str = "rows") -> DataFrame:
+def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str = "rows",
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every hourly row with its ten features (nulls where history is short).
 
     With ``frame='rows'`` (the trained behaviour) offsets count rows, so a
@@ -46,12 +51,13 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str =
         delta_short = t - F.first(t).over(w.rangeBetween(-3600 * DELTA_SHORT, -3600 * DELTA_SHORT))
         delta_long = t - F.first(t).over(w.rangeBetween(-3600 * DELTA_LONG, -3600 * DELTA_LONG))
     else:
-        w = _w(keys)
+        hourly = chunked_series(hourly, keys, HALO_ROWS, chunk_rows)
+        w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
         short = w.rowsBetween(1 - ROLLING_SHORT, 0)
         long = w.rowsBetween(1 - ROLLING_LONG, 0)
         delta_short = t - F.lag(t, DELTA_SHORT).over(w)
         delta_long = t - F.lag(t, DELTA_LONG).over(w)
-    return hourly.select(
+    rows = hourly.select(
         *keys, "timestamp",
         F.col("hour").cast("int").alias("hour"),
         F.col("day_of_week").cast("int").alias("day_of_week"),
@@ -64,7 +70,9 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str =
         delta_long.alias("temp_delta_24h"),
         season(F.col("month")).alias("season"),
         "demand_mw",
+        *(["_halo"] if frame != "time" else []),
     )
+    return rows.filter(~F.col("_halo")).drop("_halo") if frame != "time" else rows
 
 
 def drop_incomplete_features(rows: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -79,21 +87,27 @@ def drop_incomplete_features(rows: DataFrame, observation: Observation | None =
 
 
 def build_features(hourly: DataFrame, keys: list[str] | None = None,
-                   observation: Observation | None = None, frame: str = "rows") -> DataFrame:
+                   observation: Observation | None = None, frame: str = "rows",
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The feature table with target: a series loses its first 24 rows."""
-    return drop_incomplete_features(feature_rows(hourly, keys, frame), observation)
+    return drop_incomplete_features(feature_rows(hourly, keys, frame, chunk_rows), observation)
 
 
 def chronological_split(features: DataFrame, keys: list[str] | None = None,
                         train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Number each series' feature rows by time; the first ``floor(n * 0.8)``
-    are ``train``, the rest ``test``. Nothing is shuffled randomly."""
+    are ``train``, the rest ``test``. Nothing is shuffled randomly.
+
+    Row numbers come from per-(series, day) numbering plus the counts of
+    earlier days, and ``n`` from a per-series count, so no series has to sit
+    in one task.
+    """
     keys = keys or ["site"]
-    rn = F.row_number().over(_w(keys))
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    numbered = features.select("*", rn.cast("bigint").alias("row_number"), n.alias("_n"))
-    split = F.when(F.col("row_number") <= F.floor(F.col("_n") * train_fraction), "train").otherwise("test")
-    return numbered.select(*features.columns, "row_number", split.alias("split"), F.col("_n").alias("n_rows"))
+    numbered = series_index(features, keys, ["timestamp"], day_bucket("timestamp"), "row_number")
+    n = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    numbered = numbered.join(n, keys)
+    split = F.when(F.col("row_number") <= F.floor(F.col("n_rows") * train_fraction), "train").otherwise("test")
+    return numbered.select(*features.columns, "row_number", split.alias("split"), "n_rows")
 
 
 def inference_features(observations: DataFrame, temp: str = "temp_f") -> DataFrame:

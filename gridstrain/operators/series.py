@@ -59,3 +59,47 @@ def running_max_in_order(df: DataFrame, keys: list[str], order: list[str], value
     return (local.join(carried, [*keys, "_bucket"], "left")
             .withColumn(out, F.greatest("_local_max", "_carried"))
             .drop("_bucket", "_local_max", "_carried"))
+
+
+def series_index(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                 out: str = "_idx") -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its series by
+    ``order``. Rows are numbered per (series, bucket) and offset by the row
+    counts of the series' earlier buckets (a small per-bucket aggregate).
+    Rows tied in ``order`` get distinct positions in arbitrary order, so ties
+    should be identical rows (as repeated deliveries are)."""
+    tagged = df.withColumn("_bucket", bucket)
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, [*keys, "_bucket"])
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_bucket", "_local", "_offset"))
+
+
+# Rows of one series per window partition when row-offset windows are chunked.
+CHUNK_ROWS = 8760
+
+
+def chunked_series(df: DataFrame, keys: list[str], halo: int, chunk_rows: int = CHUNK_ROWS,
+                   ts: str = "timestamp") -> DataFrame:
+    """Split each series, ordered by ``ts``, into chunks of ``chunk_rows``
+    consecutive rows, each preceded by a copy of the ``halo`` rows before it.
+
+    A window partitioned by ``(*keys, "_chunk")`` and ordered by ``_idx``
+    then sees, for every row it owns, the ``halo`` rows before it, so row
+    offsets up to ``halo`` come out exactly as over the whole series. Rows
+    with ``_halo`` true are copies and must be dropped after the window.
+    """
+    if chunk_rows < halo:
+        raise ValueError("chunk_rows must be at least halo")
+    indexed = series_index(df, keys, [ts], day_bucket(ts))
+    position = F.col("_idx") - 1
+    own = indexed.select("*", F.floor(position / chunk_rows).cast("bigint").alias("_chunk"),
+                         F.lit(False).alias("_halo"))
+    copies = (indexed.filter(position % chunk_rows >= chunk_rows - halo)
+              .select("*", (F.floor(position / chunk_rows) + 1).cast("bigint").alias("_chunk"),
+                      F.lit(True).alias("_halo")))
+    return own.unionByName(copies)

@@ -368,3 +368,18 @@ def test_time_frame_features_skip_gaps(spark):
     assert got[30.0]["temp_delta_24h"] == 24.0
     rows_frame = {r["temp_f"]: r for r in features.feature_rows(hourly).collect()}
     assert rows_frame[22.0]["temp_rolling_3h"] == (18.0 + 19.0 + 22.0) / 3
+
+
+def test_chunked_windows_equal_whole_series(spark, data_root):
+    from gridstrain.sources.tables import read_table
+    hourly = read_table(spark, f"{data_root}/sf0.01", "hourly_history")
+    cols = ["site", "timestamp", "temp_rolling_3h", "temp_rolling_24h", "temp_delta_6h", "temp_delta_24h"]
+    small = sorted(tuple(r) for r in features.build_features(hourly, chunk_rows=30).select(*cols).collect())
+    whole = sorted(tuple(r) for r in features.build_features(hourly).select(*cols).collect())
+    assert small == whole
+    a = {(r["site"]): r["lags"] for r in analysis.series_profile(hourly, chunk_rows=25).collect()}
+    b = {(r["site"]): r["lags"] for r in analysis.series_profile(hourly).collect()}
+    assert a.keys() == b.keys()
+    for site in a:
+        assert [(x["lag_hours"], x["n_pairs"], x["pearson_r"]) for x in a[site]] == \
+            [(x["lag_hours"], x["n_pairs"], x["pearson_r"]) for x in b[site]]
