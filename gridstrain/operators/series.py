@@ -65,18 +65,21 @@ def series_index(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
                  out: str = "_idx") -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by
     ``order``. Rows are numbered per (series, bucket) and offset by the row
-    counts of the series' earlier buckets (a small per-bucket aggregate).
+    counts of the series' earlier buckets (a small per-bucket aggregate of
+    the same window output, so the input is shuffled once).
     Rows tied in ``order`` get distinct positions in arbitrary order, so ties
     should be identical rows (as repeated deliveries are)."""
     tagged = df.withColumn("_bucket", bucket)
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
-    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
+    wb = Window.partitionBy(*keys, "_bucket")
+    local = tagged.select("*", F.row_number().over(wb.orderBy(*order)).alias("_local"),
+                          F.count(F.lit(1)).over(wb).alias("_count"))
+    counts = local.groupBy(*keys, "_bucket").agg(F.max("_count").alias("_count"))
     earlier = (Window.partitionBy(*keys).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"))
     return (local.join(offsets, [*keys, "_bucket"])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+            .drop("_bucket", "_local", "_offset", "_count"))
 
 
 # Rows of one series per window partition when row-offset windows are chunked.
@@ -97,9 +100,11 @@ def chunked_series(df: DataFrame, keys: list[str], halo: int, chunk_rows: int =
         raise ValueError("chunk_rows must be at least halo")
     indexed = series_index(df, keys, [ts], day_bucket(ts))
     position = F.col("_idx") - 1
-    own = indexed.select("*", F.floor(position / chunk_rows).cast("bigint").alias("_chunk"),
-                         F.lit(False).alias("_halo"))
-    copies = (indexed.filter(position % chunk_rows >= chunk_rows - halo)
-              .select("*", (F.floor(position / chunk_rows) + 1).cast("bigint").alias("_chunk"),
-                      F.lit(True).alias("_halo")))
-    return own.unionByName(copies)
+    chunk = F.floor(position / chunk_rows).cast("bigint")
+    own = F.struct(chunk.alias("c"), F.lit(False).alias("h"))
+    copy = F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))
+    # Each row is emitted once, plus a copy for the next chunk when it is
+    # among the last ``halo`` rows of its own chunk.
+    tags = F.when(position % chunk_rows >= chunk_rows - halo, F.array(own, copy)).otherwise(F.array(own))
+    return (indexed.select("*", F.explode(tags).alias("_tag"))
+            .select(*indexed.columns, F.col("_tag.c").alias("_chunk"), F.col("_tag.h").alias("_halo")))
