@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridstrain.functions.risk import risk_color
+from gridstrain.functions.text import status_marker
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import features as feat
 from gridstrain.operators import logs as log_ops
@@ -155,7 +157,9 @@ def run_backtest(spark: SparkSession, hourly: DataFrame, bundle: ModelBundle, ca
     """The replay run: decisions, the decision log without adjacent repeats
     (appended), and the admitted alerts rendered per channel into the
     outbox (appended). Returns the decisions as written."""
-    decided = scoring.backtest_decisions(hourly, bundle.model, calibration, sites)
+    decided = scoring.backtest_decisions(hourly, bundle.model, calibration, sites).select(
+        "*", status_marker(F.col("alert_triggered"), F.col("risk_score")).alias("marker"),
+        risk_color(F.col("risk_score")).alias("color"))
     write_table(decided, os.path.join(out_dir, "decisions"))
     decided = spark.read.parquet(os.path.join(out_dir, "decisions"))
     lines = log_ops.drop_repeated_decisions(scoring.decision_lines(decided))

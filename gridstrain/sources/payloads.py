@@ -65,7 +65,7 @@ def _usable(payloads: DataFrame, provider: str) -> DataFrame:
 
 
 def _site_zone(sites: DataFrame) -> DataFrame:
-    return sites.select("site", F.upper(F.trim("region")).alias("_zone"), F.col("location").alias("_location"))
+    return sites.select("site", F.upper(F.trim("region")).alias("_zone"))
 
 
 def decode_zonal_load(payloads: DataFrame, sites: DataFrame) -> DataFrame:
@@ -245,7 +245,8 @@ def source_provenance(zonal: DataFrame, system: DataFrame, sites: DataFrame) ->
 
 def decoded_temperature(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     """Temperature rows from each site's named temperature provider."""
-    named = sites.select("site", F.lower(F.trim("temp_provider")).alias("_named"))
+    named = (sites.select("site", F.lower(F.trim("temp_provider")).alias("_named"))
+             .filter(F.col("_named").isin(*sorted(TEMPERATURE_PROVIDERS))))
     weather = decode_hourly_weather(payloads, sites).withColumn("_provider", F.lit(HOURLY_WEATHER))
     tiles = decode_heatmap_tiles(payloads, sites).withColumn("_provider", F.lit(HEAT_TILES))
     both = weather.unionByName(tiles)

@@ -27,7 +27,7 @@ from gridstrain.operators import scoring
 from gridstrain.operators.polls import latest_readings
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import path_exists
-from gridstrain.streaming.core import batch_path, latest_revision, read_batches, write_batch
+from gridstrain.streaming.core import batch_path, latest_revision, write_batch
 
 # ---------------------------------------------------------------- log repeats
 
