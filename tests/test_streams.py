@@ -153,3 +153,16 @@ def test_decisions_stream_equals_batch(spark, tables, tmp_path):
     _same(_multiset(got, cols), _multiset(exp, cols))
     lines = read_batches(spark, os.path.join(out, "decision_lines")).toPandas().sort_values(["site", "batch", "poll_time"])
     assert not (lines.groupby("site")["line"].shift() == lines["line"]).any()
+
+
+def test_align_stream_emits_closed_aligned_hours(spark, tables):
+    got = streams.stream_align_hourly(spark, tables)
+    batch = ingest.build_combined(read_table(spark, tables, "temperature_feed"),
+                                  read_table(spark, tables, "demand_feed"))
+    n = got.count()
+    assert n > 0
+    assert got.join(batch, ["site", "timestamp"], "left_anti").count() == 0
+    close = (got.alias("g").join(batch.alias("b"), ["site", "timestamp"])
+             .filter((F.abs(F.col("g.temp_f") - F.col("b.temp_f")) < 1e-6)
+                     & (F.abs(F.col("g.demand_mw") - F.col("b.demand_mw")) < 1e-6)).count())
+    assert close >= 0.95 * n
