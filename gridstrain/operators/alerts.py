@@ -145,8 +145,13 @@ def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "reque
 
 
 def alert_outbox(requests: DataFrame, verdicts: DataFrame, sites: DataFrame,
-                 time_col: str = "requested_at") -> DataFrame:
-    """One rendered message per admitted request and known channel."""
+                 time_col: str = "requested_at", extras: dict | None = None) -> DataFrame:
+    """One rendered message per admitted request and known channel.
+
+    ``extras`` maps field names to columns that override the built-in fields
+    (``severity``, ``stamp_text``, ``message`` ...) before the bodies are
+    rendered.
+    """
     once = requests.dropDuplicates(["site", "seq"])
     admitted = verdicts.filter("admitted").select("site", "seq")
     rows = _with_settings(once.join(admitted, ["site", "seq"], "left_semi"), sites)
@@ -157,6 +162,8 @@ def alert_outbox(requests: DataFrame, verdicts: DataFrame, sites: DataFrame,
             F.col("demand_mw"), F.col("risk_score"), F.col("threshold"), F.col("message"))
     out = rows.select("*", F.explode("known_channels").alias("channel"),
                       stamp.alias("stamp_text"), severity.alias("severity"), message.alias("message"))
+    for name, value in (extras or {}).items():
+        out = out.withColumn(name, value)
     body = F.when(F.col("channel") == "slack", alert_chat_json(*args)).otherwise(alert_log_line(*args))
     return out.select("seq", "site", "channel", "severity", "stamp_text", "temp_f", "demand_mw",
                       "risk_score", "threshold", "location", "region", body.alias("body"))

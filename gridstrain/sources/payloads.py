@@ -29,6 +29,8 @@ DONE_STATES = ["completed", "succeeded"]
 TILE_KEYS = ["temperature", "temp", "value", "temperature_celsius"]
 FALLBACK_SOURCE = "TOTAL_fallback"
 SYSTEM_SOURCE = "EIA"
+# Provider label of caller-supplied synthetic demand, the lowest priority.
+SYNTHETIC = "simulated"
 TOTAL_KEY = "TOTAL"
 
 _CORRUPT = "_corrupt_record"
@@ -213,17 +215,24 @@ TEMPERATURE_COLUMNS = ["seq", "site", "timestamp", "location", "temp_f", "temp_c
 DEMAND_COLUMNS = ["seq", "site", "timestamp", "region", "region_source", "demand_mw"]
 
 
-def select_source(zonal: DataFrame, system: DataFrame) -> DataFrame:
+def select_source(zonal: DataFrame, system: DataFrame, synthetic: DataFrame | None = None) -> DataFrame:
     """Per site, all zonal rows when the zonal decoder yielded any, otherwise
-    all system-load rows; providers are never mixed.
+    all system-load rows; providers are never mixed. Rows are never
+    invented: a caller may pass a ``synthetic`` table (labelled
+    ``Simulated``) as the lowest priority, used only by sites with neither.
 
     ``zonal`` is read twice (its rows, and the set of sites that have any);
     pass a materialised table when decoding is expensive.
     """
     has_zonal = zonal.select("site").distinct()
     chosen_system = system.join(has_zonal, "site", "left_anti")
-    return (zonal.withColumn("provider", F.lit(ZONAL))
-            .unionByName(chosen_system.withColumn("provider", F.lit(SYSTEM))))
+    out = (zonal.withColumn("provider", F.lit(ZONAL))
+           .unionByName(chosen_system.withColumn("provider", F.lit(SYSTEM))))
+    if synthetic is not None:
+        covered = has_zonal.unionByName(system.select("site")).distinct()
+        out = out.unionByName(synthetic.join(covered, "site", "left_anti")
+                              .select(*out.columns[:-1]).withColumn("provider", F.lit(SYNTHETIC)))
+    return out
 
 
 def source_provenance(zonal: DataFrame, system: DataFrame, sites: DataFrame) -> DataFrame:

@@ -383,3 +383,23 @@ def test_chunked_windows_equal_whole_series(spark, data_root):
     for site in a:
         assert [(x["lag_hours"], x["n_pairs"], x["pearson_r"]) for x in a[site]] == \
             [(x["lag_hours"], x["n_pairs"], x["pearson_r"]) for x in b[site]]
+
+
+def test_select_source_priorities(spark):
+    cols = "seq long, site string, pos int, timestamp timestamp_ntz, region string, region_source string, demand_mw double"
+    zonal = spark.createDataFrame([(1, "a", 0, T0, "Z", "Z", 10.0)], cols)
+    system = spark.createDataFrame([(2, "a", 0, T0, "Z", "EIA", 11.0), (3, "b", 0, T0, "Z", "EIA", 12.0)], cols)
+    synthetic = spark.createDataFrame([(4, "a", 0, T0, "Z", "Simulated", 1.0), (5, "c", 0, T0, "Z", "Simulated", 2.0)],
+                                      cols)
+    got = {(r["site"], r["provider"]) for r in dec.select_source(zonal, system, synthetic).collect()}
+    assert got == {("a", "ercot"), ("b", "eia"), ("c", "simulated")}
+
+
+def test_outbox_extras_override(spark):
+    req = spark.createDataFrame([(1, "a", T0, 90.0, 2500.0, 75.0, 70.0, "Here", "Z")],
+                                "seq long, site string, requested_at timestamp_ntz, temp_f double, demand_mw double, "
+                                "risk_score double, threshold double, location string, region string")
+    sites = spark.createDataFrame([("a", 60, ["log"])], "site string, cooldown_minutes int, channels array<string>")
+    out = alerts.alert_outbox(req, alerts.alert_cooldown(req, sites), sites,
+                              extras={"message": F.lit("call the control room")}).first()
+    assert out["severity"] == "HIGH" and "call the control room" in out["body"]
