@@ -70,3 +70,15 @@ def test_analysis_run(spark, data_root, tmp_path):
     assert report.count() == analysis.correlation_report(spark, d).count()
     rejects = spark.read.parquet(os.path.join(out, "analysis_rejects")).collect()
     assert [r["site"] for r in rejects] == ["RVB-00-0002"]
+
+
+def test_csv_round_trip(spark, data_root, tmp_path):
+    from gridstrain.sources.tables import read_observations, write_table
+    d = f"{data_root}/sf0.01"
+    hourly = read_table(spark, d, "hourly_history")
+    path = str(tmp_path / "combined_csv")
+    write_table(hourly, path, fmt="csv")
+    back = read_observations(spark, path, fmt="csv")
+    a = sorted(tuple(r) for r in back.collect())
+    b = sorted(tuple(r) for r in read_observations(spark, os.path.join(d, "hourly_history.parquet")).collect())
+    assert a == b
