@@ -305,10 +305,12 @@ def thresholds_of(rows: DataFrame, keys: list[str]) -> DataFrame:
                       "demand_min", "demand_max")
 
 
-# Percentile grid step used to pick the nearest rank in small series.
-_GRID = 2000
-# Series up to this many rows take their percentiles from the grid.
-_SMALL_SERIES = 1000
+# Series under 100 rows take their percentiles from a grid of percentages
+# 1/200 apart: finer than half a rank there, so the grid point nearest to
+# rank round(q * n) lands on that rank. From 100 rows on, the sketch's own
+# rank (at most one above q * n) is within 1 % of n.
+_GRID = 200
+_SMALL_SERIES = 99
 
 
 def approx_load_percentiles(hourly: DataFrame, keys: list[str] | None = None,
@@ -320,7 +322,7 @@ def approx_load_percentiles(hourly: DataFrame, keys: list[str] | None = None,
     than a small one; its rank error is at most ``n / accuracy``. It returns
     the value at rank ``ceil(q * n)``, which in a short series can sit almost
     a whole rank above ``q * n``; there the value comes instead from a grid
-    of 2001 percentages queried from the same sketch, picking the rank
+    of 201 percentages queried from the same sketch, picking the rank
     nearest to ``q * n``.
     """
     keys = keys or ["site"]
