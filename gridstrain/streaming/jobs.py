@@ -181,8 +181,9 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
     feed_schema = feed_stream.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("day", F.to_date("timestamp")).write.mode("overwrite").partitionBy("day") \
-            .parquet(batch_path(raw_root, batch_id))
+        # One file per day of readings in the batch, in day folders.
+        (batch.withColumn("day", F.to_date("timestamp")).repartition("day")
+         .write.mode("overwrite").partitionBy("day").parquet(batch_path(raw_root, batch_id)))
         landed = spark.read.parquet(batch_path(raw_root, batch_id)).drop("day")
         lo, hi = landed.agg(F.min("timestamp"), F.max("timestamp")).first()
         if lo is None:
