@@ -1,11 +1,15 @@
 """Polling view of the temperature feed: the latest clean reading per site
 every five minutes, looking back one hour.
 
-A reading at time t belongs to every poll p on the five-minute grid with
-``p - 1 hour <= t < p``. A sliding ``window(timestamp, '1 hour', '5 minutes')``
-assigns exactly those polls (its end is the poll time), and ``max_by`` keeps
-the latest reading per poll. The work is keyed by (site, poll), so a busy
-site spreads over many tasks.
+A poll at p takes the reading with the greatest time in ``[p - 1 hour, p)``
+(ties to the smallest seq). Ordered by (time, then seq descending), a reading
+r is that reading exactly for the polls in ``(r.time, next.time]`` that are
+also within an hour of r, where ``next`` is the following reading of the
+site. So each reading emits only the polls it wins: the output is generated
+directly, one row per poll, with no aggregation over copies of every reading
+(a sliding window would copy each reading to all twelve polls it could
+belong to). The following reading is found per (site, day) with a carry
+across days, so no site's feed sits in one task.
 """
 
 from __future__ import annotations
@@ -13,22 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstrain.functions.time import calendar_columns
+from gridstrain.functions.time import calendar_columns, floor_to_minutes
+from gridstrain.operators.series import day_bucket, epoch_micros, previous_in_order
 
-POLL_EVERY = "5 minutes"
-LOOKBACK = "1 hour"
+POLL_MINUTES = 5
+LOOKBACK_MINUTES = 60
 
 
-def latest_readings(clean: DataFrame, every: str = POLL_EVERY, lookback: str = LOOKBACK) -> DataFrame:
+def latest_readings(clean: DataFrame, every_minutes: int = POLL_MINUTES,
+                    lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Per site and poll time with at least one reading in the look-back: the
     reading with the greatest timestamp (ties to the smallest seq), and the
     calendar parts of the poll time."""
-    win = F.window("timestamp", lookback, every)
-    best = F.max_by(F.struct("timestamp", "temp_f", "seq"),
-                    F.struct(F.col("timestamp"), -F.col("seq")))
-    polls = (clean.groupBy("site", win.alias("w")).agg(best.alias("r"))
-             .select("site", F.col("w.end").alias("poll_time"), F.col("r.timestamp").alias("reading_time"),
-                     F.col("r.temp_f").alias("temp_f")))
+    rows = clean.select("site", "seq", "timestamp", "temp_f")
+    # "Previous" in descending (time, -seq) order is the next reading.
+    earliest_last = F.struct((-epoch_micros("timestamp")).alias("t"), F.col("seq").alias("s"))
+    with_next = previous_in_order(rows, ["site"], [F.col("timestamp").desc(), F.col("seq").asc()],
+                                  "timestamp", -day_bucket("timestamp"), "_next", earliest_last)
+    step = F.expr(f"INTERVAL {every_minutes} MINUTES")
+    reach = F.timestamp_add("MINUTE", F.lit(lookback_minutes), F.col("timestamp"))
+    last = F.when(F.col("_next").isNull(), reach).otherwise(F.least(F.col("_next"), reach))
+    first_poll = F.timestamp_add("MINUTE", F.lit(every_minutes), floor_to_minutes(F.col("timestamp"), every_minutes))
+    last_poll = floor_to_minutes(last, every_minutes)
+    polls = F.when(first_poll <= last_poll, F.sequence(first_poll, last_poll, step))
+    won = (with_next.select("site", F.col("timestamp").alias("reading_time"), "temp_f",
+                            F.explode(polls).alias("poll_time")))
     cal = calendar_columns(F.col("poll_time"))
-    return polls.select("*", cal["hour"].alias("hour"), cal["day_of_week"].alias("day_of_week"),
-                        cal["month"].alias("month"))
+    return won.select("site", "poll_time", "reading_time", "temp_f", cal["hour"].alias("hour"),
+                      cal["day_of_week"].alias("day_of_week"), cal["month"].alias("month"))

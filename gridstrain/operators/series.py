@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 DAY_MICROS = 86_400_000_000
 
 
+def epoch_micros(ts: str) -> Column:
+    """Microseconds since 1970-01-01 of a naive UTC timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+
+
 def day_bucket(ts: str) -> Column:
     """The day number of a naive UTC timestamp, as a bucket."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-    return F.floor(micros / F.lit(DAY_MICROS)).cast("bigint")
+    return F.floor(epoch_micros(ts) / F.lit(DAY_MICROS)).cast("bigint")
 
 
 def range_bucket(col: str, width: int) -> Column:
@@ -27,16 +31,19 @@ def range_bucket(col: str, width: int) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
-def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: str,
-                      bucket: Column, out: str) -> DataFrame:
+def previous_in_order(df: DataFrame, keys: list[str], order: list, value: str,
+                      bucket: Column, out: str, last_key: Column | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the row just before in ``order`` within the
     series, null for the series' first row. ``bucket`` must not decrease
-    along ``order``."""
+    along ``order``. ``order`` lists column names (ascending) or sort
+    expressions; with sort expressions, ``last_key`` must be a column whose
+    largest value marks the last row of a bucket in that order."""
     tagged = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = tagged.select("*", F.lag(value).over(w).alias("_local_prev"),
                           (F.row_number().over(w) == 1).alias("_first"))
-    last = tagged.groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    key = last_key if last_key is not None else F.struct(*order)
+    last = tagged.groupBy(*keys, "_bucket").agg(F.max_by(value, key).alias("_last"))
     carried = last.select(*keys, "_bucket", F.lag("_last").over(
         Window.partitionBy(*keys).orderBy("_bucket")).alias("_carried"))
     return (local.join(carried, [*keys, "_bucket"], "left")
