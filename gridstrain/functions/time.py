@@ -86,7 +86,7 @@ def hour_ending_timestamp(opr_day: Column, hour_ending: Column,
 def parse_period(period: Column) -> Column:
     """An hour-precision period ``yyyy-M-d'T'H`` (hour 0-23) as a timestamp;
     null when the whole text does not have that form or is not a real date."""
-    rx = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2})$"
+    rx = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2})\z"
     parts = [F.regexp_extract(period, rx, i) for i in (1, 2, 3, 4)]
     return F.when(period.rlike(rx), civil_timestamp(*parts))
 

@@ -25,7 +25,7 @@ DECISION_PATTERN = (
     r"temp=(" + _NUM + r")°F \| "
     r"demand≈([0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+(?:\.[0-9]+)?)MW \| "
     r"risk=(" + _NUM + r") \| "
-    r"level=(\p{L}+)$"
+    r"level=(\p{L}+)\z"
 )
 
 
@@ -67,7 +67,7 @@ def distinct_log_lines(log: DataFrame, keys: list[str] | None = None) -> DataFra
 
 def _minute_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` text as a naive timestamp, null if not a real time."""
-    rx = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+    rx = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
     return F.when(text.rlike(rx), civil_timestamp(*[F.regexp_extract(text, rx, i) for i in range(1, 6)]))
 
 

@@ -10,7 +10,7 @@ import re
 PLAIN = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
 DAY = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
 INT = re.compile(r"^[+-]?[0-9]+$")
-PERIOD = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2})$")
+PERIOD = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2})\Z")
 
 
 def number(v):

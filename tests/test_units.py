@@ -403,3 +403,14 @@ def test_outbox_extras_override(spark):
     out = alerts.alert_outbox(req, alerts.alert_cooldown(req, sites), sites,
                               extras={"message": F.lit("call the control room")}).first()
     assert out["severity"] == "HIGH" and "call the control room" in out["body"]
+
+
+def test_line_end_must_be_the_end(spark):
+    # Made-up log lines for the test: one ends in a carriage return.
+    log = spark.createDataFrame([
+        (1, "s", "[2024-05-01 13:00] ok | temp=88.3°F | demand≈23,456MW | risk=54.2 | level=elevated"),
+        (2, "s", "[2024-05-01 13:00] ok | temp=88.3°F | demand≈23,456MW | risk=54.2 | level=elevated\r"),
+    ], "seq long, site string, line string")
+    assert [r["seq"] for r in logs.parse_decision_log(log).collect()] == [1]
+    periods = spark.createDataFrame([("2024-05-01T00\n",)], "p string")
+    assert periods.select(parse_period(F.col("p"))).first()[0] is None
