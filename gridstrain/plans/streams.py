@@ -17,7 +17,7 @@ from gridstrain import schemas
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.plans.models import demand_model
 from gridstrain.session import run_dir
-from gridstrain.sources.tables import read_table, table_path
+from gridstrain.sources.tables import path_exists, read_table, table_path
 from gridstrain.streaming import jobs
 from gridstrain.streaming.core import latest_revision, read_batches, run_available, stream_table
 
@@ -42,10 +42,11 @@ def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_alert_cooldown(spark: SparkSession, request_stream: DataFrame, sites: DataFrame,
-                       out_dir: str) -> DataFrame:
+                       out_dir: str, keys: list[str] | None = None) -> DataFrame:
     """Run the streaming cooldown until the landed requests are consumed;
-    return every verdict written so far."""
-    verdicts = jobs.alert_cooldown_stream(jobs.dedupe_arrivals(request_stream), sites)
+    return every verdict written so far. ``keys`` identify one request
+    (default ``seq``)."""
+    verdicts = jobs.alert_cooldown_stream(jobs.dedupe_arrivals(request_stream, keys), sites)
     q = (verdicts.writeStream.format("parquet")
          .option("path", os.path.join(out_dir, "verdicts"))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
@@ -87,14 +88,30 @@ def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live decisions per site and poll from the saved model."""
     bundle = demand_model(spark, tables_dir)
     out = run_dir(spark, "monitor")
+    sites = read_table(spark, tables_dir, "sites")
     q = jobs.start_monitoring(spark, _stream(spark, tables_dir, "temperature_feed"), out,
                               os.path.join(out, "_checkpoint"), bundle.model,
-                              read_table(spark, tables_dir, "risk_calibration"),
-                              read_table(spark, tables_dir, "sites"))
+                              read_table(spark, tables_dir, "risk_calibration"), sites)
     run_available(q)
+    route_alerts(spark, out, sites)
     return latest_revision(read_batches(spark, os.path.join(out, "decisions")), ["site", "poll_time"])
 
 
+def route_alerts(spark: SparkSession, monitor_dir: str, sites: DataFrame) -> None:
+    """Send the alert requests a monitoring run handed on through the
+    streaming cooldown, and append the admitted ones to the outbox."""
+    requests_dir = os.path.join(monitor_dir, "alert_requests")
+    if not path_exists(spark, requests_dir):
+        return
+    stream = spark.readStream.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir)
+    cooldown_dir = os.path.join(monitor_dir, "cooldown")
+    verdicts = run_alert_cooldown(spark, stream.drop("batch"), sites, cooldown_dir, ["site", "seq"])
+    requests = (spark.read.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir).drop("batch")
+                .join(sites.select("site", "location", F.upper(F.trim("region")).alias("region")), "site", "left"))
+    outbox = alert_ops.alert_outbox(requests, verdicts, sites)
+    outbox.write.mode("append").parquet(os.path.join(monitor_dir, "outbox"))
+
+
 def _append_run(stream: DataFrame, out_dir: str) -> DataFrame:
     q = (stream.writeStream.format("parquet").outputMode("append")
          .option("path", os.path.join(out_dir, "out"))

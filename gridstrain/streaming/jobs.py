@@ -95,16 +95,24 @@ def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
                                F.nanvl("minutes_remaining", F.lit(None).cast("double")))
 
 
-def dedupe_arrivals(stream: DataFrame, key: str = "seq", arrival: str = "received_at",
+def dedupe_arrivals(stream: DataFrame, keys: list[str] | None = None, arrival: str = "received_at",
                     horizon: str = "1 day") -> DataFrame:
-    """Drop exact re-deliveries (same ``key``) arriving within ``horizon``."""
+    """Drop exact re-deliveries (same ``keys``, by default ``seq``) arriving
+    within ``horizon`` of each other."""
     with_time = stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
     return (with_time.withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
+            .dropDuplicatesWithinWatermark(keys or ["seq"]).drop("_arrival"))
 
 
 # ------------------------------------------------------------ payload decoding
 
+ALERT_REQUEST_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("site", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()), T.StructField("temp_f", T.DoubleType()),
+    T.StructField("demand_mw", T.DoubleType()), T.StructField("risk_score", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("batch", T.IntegerType())])
+
 DECODED_COLUMNS = ["seq", "site", "provider", "timestamp", "location", "temp_f", "temp_c", "source",
                    "region", "region_source", "demand_mw"]
 
@@ -201,10 +209,13 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
         write_batch(decisions, os.path.join(out_dir, "decisions"), batch_id)
         written = spark.read.parquet(batch_path(os.path.join(out_dir, "decisions"), batch_id))
         _append_lines(spark, written, os.path.join(out_dir, "decision_lines"), batch_id)
+        # Triggered decisions become alert requests, one per site and poll
+        # (a revised poll repeats its request id, so the cooldown sees it once).
         alerts = written.filter("alert_triggered").select(
-            (alert_ops.epoch_micros("poll_time") * 1000).alias("seq"), "site",
+            alert_ops.epoch_micros("poll_time").alias("seq"), "site",
             F.col("poll_time").alias("requested_at"), "temp_f",
-            F.col("predicted_demand_mw").alias("demand_mw"), "risk_score", "threshold")
+            F.col("predicted_demand_mw").alias("demand_mw"), "risk_score", "threshold",
+            F.col("poll_time").alias("received_at"))
         write_batch(alerts, os.path.join(out_dir, "alert_requests"), batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

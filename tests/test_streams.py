@@ -166,3 +166,25 @@ def test_align_stream_emits_closed_aligned_hours(spark, tables):
              .filter((F.abs(F.col("g.temp_f") - F.col("b.temp_f")) < 1e-6)
                      & (F.abs(F.col("g.demand_mw") - F.col("b.demand_mw")) < 1e-6)).count())
     assert close >= 0.95 * n
+
+
+def test_monitoring_routes_alerts_through_cooldown(spark, tables, tmp_path):
+    from gridstrain.operators import model as M
+    from gridstrain.operators.analysis import risk_thresholds
+    hourly = read_table(spark, tables, "hourly_history")
+    model = M.fit_candidate(M.LINEAR, M.split_features(hourly))
+    sites = read_table(spark, tables, "sites")
+    # Low knots so that decisions trigger alerts.
+    calibration = risk_thresholds(hourly).select("site", *[(F.col(c) / 10).alias(c) for c in
+                                                         ("p50", "p75", "p90", "p95")])
+    out = str(tmp_path / "monitor")
+    run_available(jobs.start_monitoring(spark, stream_table(spark, os.path.join(tables, "temperature_feed.parquet"),
+                                                            schemas.TEMPERATURE_FEED), out,
+                                        str(tmp_path / "ck"), model, calibration, sites))
+    streams.route_alerts(spark, out, sites)
+    verdicts = spark.read.parquet(os.path.join(out, "cooldown", "verdicts"))
+    requests = read_batches(spark, os.path.join(out, "alert_requests")).select("site", "seq").distinct()
+    assert verdicts.count() == requests.count() > 0
+    admitted = verdicts.filter("admitted")
+    outbox = spark.read.parquet(os.path.join(out, "outbox"))
+    assert outbox.select("site", "seq").distinct().count() == admitted.count()
