@@ -42,11 +42,10 @@ def stream_drop_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_alert_cooldown(spark: SparkSession, request_stream: DataFrame, sites: DataFrame,
-                       out_dir: str, keys: list[str] | None = None) -> DataFrame:
+                       out_dir: str) -> DataFrame:
     """Run the streaming cooldown until the landed requests are consumed;
-    return every verdict written so far. ``keys`` identify one request
-    (default ``seq``)."""
-    verdicts = jobs.alert_cooldown_stream(jobs.dedupe_arrivals(request_stream, keys), sites)
+    return every verdict written so far."""
+    verdicts = jobs.alert_cooldown_stream(request_stream, sites)
     q = (verdicts.writeStream.format("parquet")
          .option("path", os.path.join(out_dir, "verdicts"))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
@@ -105,7 +104,7 @@ def route_alerts(spark: SparkSession, monitor_dir: str, sites: DataFrame) -> Non
         return
     stream = spark.readStream.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir)
     cooldown_dir = os.path.join(monitor_dir, "cooldown")
-    verdicts = run_alert_cooldown(spark, stream.drop("batch"), sites, cooldown_dir, ["site", "seq"])
+    verdicts = run_alert_cooldown(spark, stream.drop("batch"), sites, cooldown_dir)
     requests = (spark.read.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir).drop("batch")
                 .join(sites.select("site", "location", F.upper(F.trim("region")).alias("region")), "site", "left"))
     outbox = alert_ops.alert_outbox(requests, verdicts, sites)

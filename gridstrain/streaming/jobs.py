@@ -62,17 +62,22 @@ COOLDOWN_OUT = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("site", T.StringType()),
     T.StructField("requested_at", T.TimestampNTZType()), T.StructField("admitted", T.BooleanType()),
     T.StructField("minutes_remaining", T.DoubleType())])
-COOLDOWN_STATE = T.StructType([T.StructField("last_admitted_us", T.LongType())])
+COOLDOWN_STATE = T.StructType([T.StructField("last_admitted_us", T.LongType()),
+                               T.StructField("last_seq", T.LongType())])
 
 
 def _cooldown(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
     rows = rows.drop_duplicates("seq")
-    last = state.get[0] if state.exists else None
+    last, last_seq = state.get if state.exists else (None, None)
+    if last_seq is not None:
+        # Requests arrive in seq order; a seq already seen is a re-delivery.
+        rows = rows[rows["seq"] > last_seq]
+    if rows.empty:
+        return
     admitted, remaining, last = alert_ops.fold_cooldown(
         rows["t_us"].to_numpy(), int(rows["cooldown_minutes"].iloc[0]), bool(rows["admits"].iloc[0]), last)
-    if last is not None:
-        state.update((int(last),))
+    state.update((None if last is None else int(last), int(rows["seq"].iloc[-1])))
     yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "site": rows["site"].to_numpy(),
                         "requested_at": rows["requested_at"].to_numpy(), "admitted": admitted,
                         "minutes_remaining": remaining})
@@ -80,9 +85,10 @@ def _cooldown(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
 
 def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
     """Streaming admission verdicts, folded per site in arrival (seq) order
-    with the last admitted time as state. Copies of a request within one
-    micro-batch are folded once; drop copies across batches first with
-    :func:`dedupe_arrivals`."""
+    with the last admitted time and the last seq seen as state (two numbers
+    per site). Requests arrive in seq order, so a seq not above the last one
+    seen is a re-delivered copy and is dropped, within a micro-batch or
+    across batches and restarts."""
     settings = alert_ops.site_alert_settings(sites)
     rows = (requests.join(settings, "site", "left")
             .select("seq", "site", "requested_at",
@@ -95,15 +101,6 @@ def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
                                F.nanvl("minutes_remaining", F.lit(None).cast("double")))
 
 
-def dedupe_arrivals(stream: DataFrame, keys: list[str] | None = None, arrival: str = "received_at",
-                    horizon: str = "1 day") -> DataFrame:
-    """Drop exact re-deliveries (same ``keys``, by default ``seq``) arriving
-    within ``horizon`` of each other."""
-    with_time = stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-    return (with_time.withWatermark("_arrival", horizon)
-            .dropDuplicatesWithinWatermark(keys or ["seq"]).drop("_arrival"))
-
-
 # ------------------------------------------------------------ payload decoding
 
 ALERT_REQUEST_SCHEMA = T.StructType([
