@@ -82,3 +82,13 @@ def test_csv_round_trip(spark, data_root, tmp_path):
     a = sorted(tuple(r) for r in back.collect())
     b = sorted(tuple(r) for r in read_observations(spark, os.path.join(d, "hourly_history.parquet")).collect())
     assert a == b
+
+
+def test_feature_drop_count(spark, data_root):
+    from gridstrain.plans.models import count_dropped_features
+    d = f"{data_root}/sf0.01"
+    metrics = count_dropped_features(spark, d)
+    hourly = read_table(spark, d, "hourly_history")
+    per_site = [r["n"] for r in hourly.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert metrics["rows"] == hourly.count()
+    assert metrics["dropped_missing_features"] == sum(min(n, 24) for n in per_site)
