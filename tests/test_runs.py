@@ -92,3 +92,8 @@ def test_feature_drop_count(spark, data_root):
     per_site = [r["n"] for r in hourly.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()]
     assert metrics["rows"] == hourly.count()
     assert metrics["dropped_missing_features"] == sum(min(n, 24) for n in per_site)
+
+
+def test_missing_report_reads_as_none(spark, tmp_path):
+    from gridstrain.sources.tables import read_report
+    assert read_report(spark, str(tmp_path / "no_report"), "site string") is None
