@@ -176,7 +176,8 @@ def _settle(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     groups = saved(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "low", "high")).alias("one")))
     spans = (runs.join(groups.where("n > 1").select("core", "whole"), ["core", "whole"])
              .select("key", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("stop")))
-    shared = groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core")
+    # Written first: Spark then joins two plain exchanges and can split a crowded bucket.
+    shared = saved(groups.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1").select("core"))
     return spans, groups.join(shared, "core").select("one.*")
 
 
@@ -216,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = whole_texts(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.encode("text", "utf-8").alias("text"))
     runs = saved(texts.select("key", "text").mapInArrow(_find_runs(length), _RUN))
     # Most anchors occur once; only the others go on.
-    repeated = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    repeated = saved(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
     runs = saved(runs.join(repeated, "core").select("core", "whole", "key", "at", "low", "high"))
     spans, open_runs = _settle(runs, length)
     found = [saved(spans)]
