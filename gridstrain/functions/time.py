@@ -101,9 +101,13 @@ def civil_timestamp(year: Column, month: Column, day: Column, hour: Column | Non
                                     F.lit(0).cast("decimal(16,6)"))
 
 
+_ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?\z"
+
+
 def parse_iso_local(text: Column) -> Column:
-    """ISO local date-time text (``2024-05-01T00:00``) as a timestamp, or null."""
-    return text.try_cast("timestamp_ntz")
+    """ISO local date-time text (``2024-05-01T00:00``, seconds optional) as a
+    timestamp; null for anything else, such as a month or a date alone."""
+    return F.when(text.rlike(_ISO_LOCAL), text.try_cast("timestamp_ntz"))
 
 
 def resolve_period(start, end, as_of: dt.datetime | None, default_days: float = 30):

@@ -305,12 +305,9 @@ def thresholds_of(rows: DataFrame, keys: list[str]) -> DataFrame:
                       "demand_min", "demand_max")
 
 
-# Series under 100 rows take their percentiles from a grid of percentages
-# 1/200 apart: finer than half a rank there, so the grid point nearest to
-# rank round(q * n) lands on that rank. From 100 rows on, the sketch's own
-# rank (at most one above q * n) is within 1 % of n.
-_GRID = 200
-_SMALL_SERIES = 99
+# Percentages 1/400 apart: in a series under 400 rows the one nearest to a rank
+# lands on that rank; in longer ones it is within 1 % of the rows.
+_GRID = 400
 
 
 def approx_load_percentiles(hourly: DataFrame, keys: list[str] | None = None,
@@ -319,23 +316,18 @@ def approx_load_percentiles(hourly: DataFrame, keys: list[str] | None = None,
 
     ``percentile_approx`` keeps a fixed-size quantile sketch per group and
     merges sketches across tasks, so one huge series costs no more memory
-    than a small one; its rank error is at most ``n / accuracy``. It returns
-    the value at rank ``ceil(q * n)``, which in a short series can sit almost
-    a whole rank above ``q * n``; there the value comes instead from a grid
-    of 201 percentages queried from the same sketch, picking the rank
-    nearest to ``q * n``.
+    than a small one; its rank error is at most ``n / accuracy``. The sketch
+    is asked for a grid of percentages, and each result is the grid value
+    nearest to rank ``round(q * n)``, by the same rule for series of any length.
     """
     keys = keys or ["site"]
     grid = [k / _GRID for k in range(_GRID + 1)]
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    agg = hourly.groupBy(*keys).agg(
-        F.percentile_approx("demand_mw", grid + list(quantiles), accuracy).alias("_q"),
-        F.count("demand_mw").alias("_n"))
+    agg = hourly.groupBy(*keys).agg(F.percentile_approx("demand_mw", grid, accuracy).alias("_q"),
+                                    F.count("demand_mw").alias("_n"))
     n = F.col("_n")
     cols = []
-    for i, (q, name) in enumerate(zip(quantiles, names)):
+    for q in quantiles:
         nearest = F.greatest(F.lit(1), F.least(n, F.round(F.lit(q) * n, 0).cast("bigint")))
         slot = F.round((nearest - 0.5) / n * _GRID, 0).cast("int")
-        cols.append(F.when(n <= _SMALL_SERIES, F.element_at("_q", slot + 1))
-                    .otherwise(F.element_at("_q", F.lit(_GRID + 2 + i))).alias(name))
+        cols.append(F.element_at("_q", slot + 1).alias(f"p{int(round(q * 100))}"))
     return agg.select(*keys, *cols)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridstrain.functions.time import ntz_literal, resolve_period
 from gridstrain.operators import ingest as ingest_ops
+from gridstrain.operators import rejects
 from gridstrain.session import shared_dir
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import read_table, write_table
@@ -45,6 +46,20 @@ def quarantine_bad_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dec.quarantine_bad_input(read_table(spark, tables_dir, "payloads"))
 
 
+def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rejects.judged_responses({name: read_table(spark, tables_dir, name) for name in ("payloads", "payload_backlog")})
+
+
+def ingest_rejects_by_reason(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Per site and provider, how many landed responses were rejected for each reason."""
+    return rejects.rejects_by_reason(_judged(spark, tables_dir), start, end)
+
+
+def refetch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time ranges to request again, per site and provider."""
+    return rejects.refetch_ranges(_judged(spark, tables_dir))
+
+
 def _selected_demand(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     # The zonal rows are read twice by the selection; checkpointing them to
     # the shared folder parses the payload JSON once.
@@ -62,9 +77,11 @@ def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _in_period(df: DataFrame, start, end) -> DataFrame:
     if start is None and end is None:
         return df
-    lo, hi = resolve_period(start, end, None) if start is not None and end is not None else (None, None)
-    if lo is None:
-        raise ValueError("give both start and end, or neither")
+    # With one bound missing the default window ends at the latest row.
+    as_of = None if start is not None and end is not None else df.agg(F.max("timestamp")).first()[0]
+    if as_of is None and (start is None or end is None):
+        return df
+    lo, hi = resolve_period(start, end, as_of)
     return df.filter(F.col("timestamp").between(ntz_literal(lo), ntz_literal(hi)))
 
 

@@ -70,6 +70,7 @@ TABLES = {
     "temperature_feed": TEMPERATURE_FEED,
     "demand_feed": DEMAND_FEED,
     "payloads": PAYLOADS,
+    "payload_backlog": PAYLOADS,
     "hourly_history": COMBINED,
     "risk_calibration": RISK_CALIBRATION,
     "alert_requests": ALERT_REQUESTS,

@@ -3,7 +3,7 @@
 Responses land as JSON text in ``payloads(seq, site, provider, ...,
 http_status, body)``. Each decoder parses only its provider's rows with
 ``from_json`` against a declared schema (so only the needed fields are
-materialised), walks arrays with ``posexplode`` and higher-order functions,
+materialised), reads list entries one by one, walks arrays with ``posexplode`` and higher-order functions,
 and validates every value with ``try_*`` casts: nothing leaves the JVM and one
 bad payload never fails a job. Payloads that cannot be used are listed by
 :func:`quarantine_bad_input` with one reason each.
@@ -36,13 +36,14 @@ TOTAL_KEY = "TOTAL"
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
-ZONAL_SCHEMA = f"data array<map<string,string>>, {_CORRUPT} string"
-SYSTEM_SCHEMA = f"response struct<data: array<struct<period: string, value: string>>>, {_CORRUPT} string"
-WEATHER_SCHEMA = (f"hourly struct<time: array<string>, temperature_2m: array<string>>, "
-                  f"{_CORRUPT} string")
-TILES_SCHEMA = (f"data struct<status: string, result: struct<map_data: struct<features: "
-                f"array<struct<properties: map<string,string>>>>>>, {_CORRUPT} string")
-OBJECT_SCHEMA = f"_probe string, {_CORRUPT} string"
+# Entries of a list are read as text first, then each alone: a stray one costs
+# only itself, not the response.
+ZONAL_SCHEMA = "data array<string>"
+SYSTEM_SCHEMA = "response struct<data: array<string>>"
+WEATHER_SCHEMA = "hourly struct<time: array<string>, temperature_2m: array<string>>"
+TILES_SCHEMA = "data struct<status: string, result: struct<map_data: struct<features: array<string>>>>"
+# A body set between brackets: more than one value there, or text after it, shows.
+WRAPPED_SCHEMA = f"w array<string>, {_CORRUPT} string"
 
 _PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -56,10 +57,16 @@ def _parse(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """The body parsed as one JSON object."""
-    return (body.rlike(r"^\s*\{") & parsed.isNotNull()
-            & parsed.getField(_CORRUPT).isNull())
+def is_json_object(body: Column) -> Column:
+    """The whole body is one JSON object, with nothing before or after it."""
+    wrapped = _parse(F.concat(F.lit('{"w":['), body, F.lit("]}")), WRAPPED_SCHEMA)
+    return F.coalesce(body.rlike(r"^\s*\{") & wrapped.getField(_CORRUPT).isNull()
+                      & (F.size(wrapped.getField("w")) == 1), F.lit(False))
+
+
+def _fields(entry: Column) -> Column:
+    """The fields of one list entry; null when it is not an object."""
+    return F.when(entry.rlike(r"^\s*\{"), F.from_json(entry, "map<string,string>"))
 
 
 def _usable(payloads: DataFrame, provider: str) -> DataFrame:
@@ -82,8 +89,9 @@ def decode_zonal_load(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     rows = _usable(payloads, ZONAL).join(_site_zone(sites), "site", "left")
     parsed = rows.select("seq", "site", "_zone", _parse(F.col("body"), ZONAL_SCHEMA).alias("j"),
                          F.col("body"))
-    entries = (parsed.filter(is_json_object(F.col("body"), F.col("j")))
-               .select("seq", "site", "_zone", F.posexplode("j.data").alias("pos", "e"))
+    entries = (parsed.filter(is_json_object(F.col("body")))
+               .select("seq", "site", "_zone", F.posexplode("j.data").alias("pos", "_entry"))
+               .withColumn("e", _fields(F.col("_entry")))
                .filter(F.col("e").isNotNull()))
     zone_value = F.when(F.col("_zone").isNotNull(), F.try_element_at("e", F.col("_zone")))
     chosen = F.coalesce(zone_value, F.try_element_at("e", F.lit(TOTAL_KEY)))
@@ -100,12 +108,13 @@ def decode_system_load(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     period are skipped."""
     rows = _usable(payloads, SYSTEM).join(_site_zone(sites), "site", "left")
     parsed = rows.select("seq", "site", "_zone", "body", _parse(F.col("body"), SYSTEM_SCHEMA).alias("j"))
-    entries = (parsed.filter(is_json_object(F.col("body"), F.col("j")))
-               .select("seq", "site", "_zone", F.posexplode("j.response.data").alias("pos", "e"))
+    entries = (parsed.filter(is_json_object(F.col("body")))
+               .select("seq", "site", "_zone", F.posexplode("j.response.data").alias("pos", "_entry"))
+               .withColumn("e", _fields(F.col("_entry")))
                .filter(F.col("e").isNotNull()))
-    out = entries.select("seq", "site", "pos", parse_period(F.col("e.period")).alias("timestamp"),
+    out = entries.select("seq", "site", "pos", parse_period(F.try_element_at("e", F.lit("period"))).alias("timestamp"),
                          F.col("_zone").alias("region"), F.lit(SYSTEM_SOURCE).alias("region_source"),
-                         plain_number(F.col("e.value")).alias("demand_mw"))
+                         plain_number(F.try_element_at("e", F.lit("value"))).alias("demand_mw"))
     return out.filter(F.col("timestamp").isNotNull() & F.col("demand_mw").isNotNull())
 
 
@@ -125,7 +134,7 @@ def _bad_time(pairs: Column) -> Column:
 def _weather(payloads: DataFrame) -> DataFrame:
     rows = _usable(payloads, HOURLY_WEATHER)
     parsed = rows.select("*", _parse(F.col("body"), WEATHER_SCHEMA).alias("j"))
-    return (parsed.filter(is_json_object(F.col("body"), F.col("j")))
+    return (parsed.filter(is_json_object(F.col("body")))
             .withColumn("_pairs", _weather_pairs(F.col("j")))
             .withColumn("_bad_time", F.coalesce(_bad_time(F.col("_pairs")), F.lit(False))))
 
@@ -157,8 +166,9 @@ TILE_DECIMAL = "decimal(38,12)"
 def _tile_values(features: Column) -> Column:
     """Usable tile values: per tile the first non-null preferred property,
     read as a number; tiles without one are dropped."""
-    values = F.transform(features, lambda f: F.coalesce(
-        *[F.try_element_at(f["properties"], F.lit(k)) for k in TILE_KEYS]).try_cast(TILE_DECIMAL))
+    properties = F.transform(features, lambda f: _fields(F.try_element_at(_fields(f), F.lit("properties"))))
+    values = F.transform(properties, lambda p: F.coalesce(
+        *[F.try_element_at(p, F.lit(k)) for k in TILE_KEYS]).try_cast(TILE_DECIMAL))
     return F.filter(values, lambda v: v.isNotNull())
 
 
@@ -166,7 +176,7 @@ def _tiles(payloads: DataFrame) -> DataFrame:
     rows = _usable(payloads, HEAT_TILES)
     parsed = rows.select("*", _parse(F.col("body"), TILES_SCHEMA).alias("j"))
     usable = _tile_values(F.col("j.data.result.map_data.features"))
-    return (parsed.filter(is_json_object(F.col("body"), F.col("j")))
+    return (parsed.filter(is_json_object(F.col("body")))
             .withColumn("_done", F.coalesce(F.lower(F.col("j.data.status")).isin(*DONE_STATES), F.lit(False)))
             .withColumn("_values", F.coalesce(usable, F.array().cast(f"array<{TILE_DECIMAL}>"))))
 
@@ -189,7 +199,6 @@ def decode_heatmap_tiles(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 def quarantine_bad_input(payloads: DataFrame) -> DataFrame:
     """Every payload that cannot be decoded, with the first reason that applies."""
     body = F.col("body")
-    generic = _parse(body, OBJECT_SCHEMA)
     weather = _weather_pairs(_parse(body, WEATHER_SCHEMA))
     tiles_parsed = _parse(body, TILES_SCHEMA)
     values = _tile_values(tiles_parsed.getField("data").getField("result").getField("map_data")
@@ -201,7 +210,7 @@ def quarantine_bad_input(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_status")
         .when(body.isNull() | body.rlike(r"^\s*$"), "empty_body")
-        .when(~is_json_object(body, generic), "bad_json")
+        .when(~is_json_object(body), "bad_json")
         .when(~provider.isin(*PROVIDERS), "unknown_provider")
         .when((provider == HEAT_TILES) & ~F.coalesce(status.isin(*DONE_STATES), F.lit(False)), "task_not_done")
         .when((provider == HEAT_TILES) & (n_usable == 0), "no_tiles")

@@ -127,7 +127,7 @@ def half_up(x, places):
 
 def iso(t):
     try:
-        return dt.datetime.fromisoformat(t)
+        return dt.datetime.fromisoformat(t) if re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,6})?)?", t) else None
     except (TypeError, ValueError):
         return None
 
@@ -166,7 +166,8 @@ def tiles(payloads, sites):
         feats = (((data.get("result") or {}).get("map_data") or {}).get("features")) or []
         vals = []
         for f in feats:
-            props = (f or {}).get("properties") or {}
+            props = f.get("properties") if isinstance(f, dict) else None
+            props = props if isinstance(props, dict) else {}
             first = next((props[k] for k in ("temperature", "temp", "value", "temperature_celsius")
                           if props.get(k) is not None), None)
             v = number(first) if not isinstance(first, str) else (float(first) if _float(first) else None)
