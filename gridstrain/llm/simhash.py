@@ -73,7 +73,8 @@ def _links(radius: int):
             a, b, ids_a, ids_b = (batch.column(i) for i in range(4))
             found = []
             for i in range(batch.num_rows):
-                left, right = (np.asarray(x[i].values) for x in (a, b))
+                # Unsigned: bit counts of negative numbers are those of their magnitude.
+                left, right = (np.asarray(x[i].values).view(np.uint64) for x in (a, b))
                 near = np.bitwise_count(left[:, None] ^ right[None, :]) <= radius
                 rows, columns = np.nonzero(near)
                 if len(rows):
