@@ -77,14 +77,30 @@ def initial_weights(seed: int = 3) -> np.ndarray:
     return np.random.default_rng(seed).normal(0, 0.1, sum(int(np.prod(s)) for s in _SIZES)).astype(np.float32)
 
 
-def forward(arrays: list[np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of every class."""
-    tables, bias, out, prior = arrays
+def hidden_values(arrays: list[np.ndarray], near: np.ndarray) -> np.ndarray:
+    tables, bias = arrays[:2]
     hidden = bias + tables[0][near[:, 0]]
     for i in range(1, near.shape[1]):
         hidden += tables[i][near[:, i]]
-    np.tanh(hidden, out=hidden)
-    scores = hidden @ out + prior
+    return np.tanh(hidden, out=hidden)
+
+
+def word_logs(arrays: list[np.ndarray], near: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Log-probability of each place's own word."""
+    out, prior = arrays[2:]
+    scores = hidden_values(arrays, near) @ out
+    scores += prior
+    # Hidden values are within 1, which bounds the scores; only large ones need shifting before exp.
+    if np.abs(out).sum(0).max() + np.abs(prior).max() > 80:
+        scores -= scores.max(1, keepdims=True)
+    own = scores[np.arange(len(word)), word]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def forward(arrays: list[np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden values and log-probabilities of every class."""
+    hidden = hidden_values(arrays, near)
+    scores = hidden @ arrays[2] + arrays[3]
     scores -= scores.max(1, keepdims=True)
     return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
@@ -168,10 +184,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
             total, count = [], []
             for text in batch.column(1).to_pylist():
                 own, found = classes.of(text), 0.0
-                for at in range(0, len(own), 4 * BATCH):
-                    places = np.arange(at, min(at + 4 * BATCH, len(own)))
-                    logs = forward(arrays, windows(own, places))[1]
-                    found += float(logs[np.arange(len(places)), own[places]].sum(dtype=np.float64))
+                for at in range(0, len(own), BATCH):
+                    places = np.arange(at, min(at + BATCH, len(own)))
+                    found += float(word_logs(arrays, windows(own, places), own[places]).sum(dtype=np.float64))
                 total.append(found)
                 count.append(len(own))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count, pa.int64()), pa.array(total, pa.float64())],
