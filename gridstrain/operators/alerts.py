@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridstrain.functions.risk import alert_severity
-from gridstrain.functions.text import alert_chat_json, alert_log_line, alert_message
+from gridstrain.functions.text import alert_chat_json, alert_log_line, alert_message, minute_text
 from gridstrain.operators.series import day_bucket, previous_in_order, running_max_in_order
 
 DEFAULT_COOLDOWN_MINUTES = 60
@@ -155,7 +155,7 @@ def alert_outbox(requests: DataFrame, verdicts: DataFrame, sites: DataFrame,
     once = requests.dropDuplicates(["site", "seq"])
     admitted = verdicts.filter("admitted").select("site", "seq")
     rows = _with_settings(once.join(admitted, ["site", "seq"], "left_semi"), sites)
-    stamp = F.concat(F.date_format(time_col, "yyyy-MM-dd HH:mm"), F.lit(" UTC"))
+    stamp = F.concat(minute_text(F.col(time_col)), F.lit(" UTC"))
     severity = alert_severity(F.col("risk_score"))
     message = alert_message(severity, F.col("risk_score"), F.col("demand_mw"))
     args = (F.col("stamp_text"), F.col("location"), F.col("region"), F.col("temp_f"),

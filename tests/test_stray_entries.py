@@ -122,3 +122,13 @@ def test_alert_texts_state_place_score_and_load(spark):
 def test_judged_responses_keep_tables_apart(spark):
     rows = landed(spark, [("ercot", "x")])
     assert rejects.judged_responses({"a": rows, "b": rows.union(rows)}).count() == 2
+
+
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 does not exist there on this day
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:30:59' t")
+        assert row.select(texts.minute_text(row["t"])).first()[0] == "2024-03-10 02:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
