@@ -6,25 +6,26 @@ restart the timer. That makes each verdict depend on the previous verdicts,
 which no window function expresses, so the verdicts come from a fold over each
 site's requests in time order, run by ``applyInPandas``.
 
-The fold is split into independent bursts before it runs: a request whose gap
-to the previous request of its site is at least the cooldown is always
-admitted and resets the state, so every such request starts a new group. The
-burst boundaries themselves are found per (site, day), so a site alerting for
-years is handled as many short groups in parallel, not as one group in one
-task.
+The fold is split into chunks of time at least one cooldown long. All that a
+chunk needs from the past is the last admitted time, and that lies less than a
+cooldown before the chunk or no longer matters. So each chunk first works out,
+for every request that could be its first admission, which one would be its
+last. Chaining these short tables per site gives the time each chunk starts
+from, and the chunks are folded side by side: a site that never stops alerting
+spreads over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridstrain.functions.risk import alert_severity
 from gridstrain.functions.text import alert_chat_json, alert_log_line, alert_message, minute_text
-from gridstrain.operators.series import day_bucket, previous_in_order, running_max_in_order
+from gridstrain.operators.series import DAY_MICROS, epoch_micros
 
 DEFAULT_COOLDOWN_MINUTES = 60
 DEFAULT_CHANNELS = ["log"]
@@ -58,14 +59,6 @@ def _with_settings(requests: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-FOLD_SCHEMA = T.StructType([
-    T.StructField("site", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("admitted", T.BooleanType()),
-    T.StructField("minutes_remaining", T.DoubleType()),
-])
-
-
 def fold_cooldown(times_us: np.ndarray, cooldown_minutes: int, admits: bool,
                   last_admitted_us: int | None = None):
     """Admission verdicts for one site's requests, already in order.
@@ -91,57 +84,77 @@ def fold_cooldown(times_us: np.ndarray, cooldown_minutes: int, admits: bool,
     return admitted, remaining, last
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["t_us", "seq"], kind="stable")
-    admitted, remaining, _ = fold_cooldown(pdf["t_us"].to_numpy(), int(pdf["cooldown_minutes"].iloc[0]),
-                                           bool(pdf["admits"].iloc[0]))
-    return pd.DataFrame({"site": pdf["site"].to_numpy(), "seq": pdf["seq"].to_numpy(), "admitted": admitted,
-                         "minutes_remaining": remaining})
+def chunk_exits(times_us: np.ndarray, cooldown_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Possible first admissions of a chunk, ascending, and the last admission that follows from each.
 
+    An admission before the chunk suppresses less than a cooldown of it, so
+    later requests than the first one past that can't come first.
+    """
+    times = np.unique(times_us)
+    following = np.searchsorted(times, times + cooldown_us)
+    last = times.copy()
+    for i in range(len(times) - 1, -1, -1):
+        if following[i] < len(times):
+            last[i] = last[following[i]]
+    first = 1 + int(np.searchsorted(times, times[0] // _chunk_micros(cooldown_us) * _chunk_micros(cooldown_us) + cooldown_us))
+    return times[:first], last[:first]
 
-def burst_ids(requests: DataFrame, time_col: str = "requested_at") -> DataFrame:
-    """Tag each request with the start of its burst: the latest request at or
-    before it (in time, then seq order) whose gap to its predecessor is at
-    least the site's cooldown. Bursts are independent for the cooldown fold.
 
-    Predecessors and the running burst start are found per (site, day) with a
-    carry across days, so no site's whole history sits in one task.
-    """
-    order = [time_col, "seq"]
-    day = day_bucket(time_col)
-    with_prev = previous_in_order(requests, ["site"], order, time_col, day, "_prev")
-    prev = F.col("_prev")
-    gap_ok = (prev.isNull()
-              | (F.col("cooldown_minutes") == 0)
-              | (F.timestamp_diff("MICROSECOND", prev, F.col(time_col))
-                 >= F.col("cooldown_minutes").cast("bigint") * 60_000_000))
-    starts = with_prev.withColumn("_start", F.when(gap_ok, F.struct(F.col(time_col), F.col("seq"))))
-    return running_max_in_order(starts, ["site"], order, "_start", day, "burst").drop("_start", "_prev")
+def _chunk_micros(cooldown_us: int) -> int:
+    return max(DAY_MICROS, cooldown_us)
+
 
+def _exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    cooldown = int(pdf["cooldown_us"].iloc[0])
+    first, last = chunk_exits(pdf["t_us"].to_numpy(), cooldown)
+    return pd.DataFrame({"site": pdf["site"].iloc[:1], "chunk": pdf["chunk"].iloc[:1], "cooldown_us": cooldown,
+                         "first": [first], "last": [last]})
 
-def epoch_micros(ts: str) -> F.Column:
-    """Microseconds since 1970-01-01 of a naive UTC timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+
+def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The last admitted time before each of a site's chunks, from its chunks' tables."""
+    pdf = pdf.sort_values("chunk")
+    before, last = [], None
+    for first, exits, cooldown in zip(pdf["first"], pdf["last"], pdf["cooldown_us"]):
+        before.append(last)
+        at = 0 if last is None else int(np.searchsorted(first, last + cooldown))
+        if at < len(first):
+            last = int(exits[at])
+    return pd.DataFrame({"site": pdf["site"], "chunk": pdf["chunk"], "before_us": pd.array(before, "Int64")})
+
+
+def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["t_us", "seq"], kind="stable")
+    before = pdf["before_us"].iloc[0]
+    admitted, remaining, _ = fold_cooldown(pdf["t_us"].to_numpy(), int(pdf["cooldown_us"].iloc[0]) // 60_000_000,
+                                           True, None if pd.isna(before) else int(before))
+    return pd.DataFrame({"seq": pdf["seq"], "site": pdf["site"], "at": pdf["at"], "admitted": admitted,
+                         "minutes_remaining": remaining})
 
 
 def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "requested_at") -> DataFrame:
     """Admission verdict for every request (one per site and ``seq``).
 
-    A burst of one request is admitted outright (when its site admits
-    alerts); only longer bursts go through the Python fold.
+    Only sites with a cooldown and a known channel need the fold; without a
+    cooldown every request is admitted, without a channel none.
     """
-    once = requests.dropDuplicates(["site", "seq"])
-    tagged = burst_ids(_with_settings(once, sites), time_col)
-    sized = tagged.withColumn("_burst_size", F.count(F.lit(1)).over(Window.partitionBy("site", "burst")))
-    single = sized.filter(F.col("_burst_size") == 1).select(
-        "site", "seq", F.col("admits").alias("admitted"), F.lit(None).cast("double").alias("minutes_remaining"))
-    fold_in = sized.filter(F.col("_burst_size") > 1).select(
-        "site", "burst", "seq", "cooldown_minutes", "admits", epoch_micros(time_col).alias("t_us"))
-    folded = fold_in.groupBy("site", "burst").applyInPandas(_fold_group, FOLD_SCHEMA)
-    verdicts = single.unionByName(folded)
-    return (once.select("seq", "site", time_col).join(verdicts, ["site", "seq"])
-            .select("seq", "site", time_col, "admitted",
-                    F.nanvl("minutes_remaining", F.lit(None).cast("double")).alias("minutes_remaining")))
+    once = _with_settings(requests.select("seq", "site", time_col).dropDuplicates(["site", "seq"]), sites)
+    rows = once.select("seq", "site", F.col(time_col).alias("at"), "admits",
+                       (F.greatest("cooldown_minutes", F.lit(0)).cast("bigint") * 60_000_000).alias("cooldown_us"),
+                       epoch_micros(time_col).alias("t_us"))
+    folds = F.col("admits") & (F.col("cooldown_us") > 0)
+    plain = rows.where(~folds).select("seq", "site", "at", F.col("admits").alias("admitted"),
+                                      F.lit(None).cast("double").alias("minutes_remaining"))
+    length = F.greatest(F.lit(DAY_MICROS), F.col("cooldown_us"))
+    chunked = rows.where(folds).withColumn("chunk", F.floor((F.col("t_us") - F.pmod("t_us", length)) / length))
+    before = (chunked.groupBy("site", "chunk")
+              .applyInPandas(_exits, "site string, chunk bigint, cooldown_us bigint, first array<bigint>, last array<bigint>")
+              .groupBy("site").applyInPandas(_chain, "site string, chunk bigint, before_us bigint"))
+    folded = (chunked.join(before, ["site", "chunk"]).groupBy("site", "chunk")
+              .applyInPandas(_fold_chunk, "seq bigint, site string, at timestamp_ntz, admitted boolean, minutes_remaining double"))
+    return plain.unionByName(folded).select(
+        "seq", "site", F.col("at").alias(time_col), "admitted",
+        F.nanvl("minutes_remaining", F.lit(None).cast("double")).alias("minutes_remaining"))
 
 
 def alert_outbox(requests: DataFrame, verdicts: DataFrame, sites: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.risk import season
-from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, series_index
+from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, epoch_micros, series_index
 from gridstrain.schemas import FEATURES
 
 ROLLING_SHORT = 3
@@ -43,8 +43,7 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str =
     keys = keys or ["site"]
     t = F.col("temp_f")
     if frame == "time":
-        seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                   F.col("timestamp"))
+        seconds = F.floor(epoch_micros("timestamp") / 1_000_000)
         w = Window.partitionBy(*keys).orderBy(seconds)
         short = w.rangeBetween(-3600 * (ROLLING_SHORT - 1), 0)
         long = w.rangeBetween(-3600 * (ROLLING_LONG - 1), 0)

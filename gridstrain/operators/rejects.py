@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.time import ntz_literal, resolve_period
+from gridstrain.operators.series import epoch_micros
 from gridstrain.sources.payloads import PROVIDERS, quarantine_bad_input
 
 
@@ -75,4 +76,4 @@ def refetch_ranges(responses: DataFrame) -> DataFrame:
             .agg(F.min("low").alias("start_hour"), F.max("high").alias("end_hour"), F.count("*").alias("attempts"),
                  F.min(F.when(F.col("received_at") == F.col("latest"), F.col("reason"))).alias("last_reason"))
             .select(*key, "start_hour", "end_hour",
-                    (F.timestamp_diff("HOUR", F.col("start_hour"), F.col("end_hour")) + 1).alias("n_hours"), "attempts", "last_reason"))
+                    ((epoch_micros("end_hour") - epoch_micros("start_hour")) / 3_600_000_000 + 1).cast("bigint").alias("n_hours"), "attempts", "last_reason"))

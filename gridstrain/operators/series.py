@@ -17,8 +17,14 @@ DAY_MICROS = 86_400_000_000
 
 
 def epoch_micros(ts: str) -> Column:
-    """Microseconds since 1970-01-01 of a naive UTC timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    """Microseconds since 1970-01-01 of a naive UTC timestamp.
+
+    ``timestamp_diff`` would go through the session time zone and lose or gain
+    an hour where clocks change; the difference of two naive values doesn't.
+    """
+    since = F.col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    minutes = (F.extract(F.lit("DAY"), since) * 24 + F.extract(F.lit("HOUR"), since)) * 60 + F.extract(F.lit("MINUTE"), since)
+    return minutes.cast("bigint") * 60_000_000 + (F.extract(F.lit("SECOND"), since) * 1_000_000).cast("bigint")
 
 
 def day_bucket(ts: str) -> Column:
@@ -51,23 +57,6 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list, value: str,
             .drop("_bucket", "_local_prev", "_first", "_carried"))
 
 
-def running_max_in_order(df: DataFrame, keys: list[str], order: list[str], value: str,
-                         bucket: Column, out: str) -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` at or before each row in
-    ``order`` within the series. ``bucket`` must not decrease along ``order``."""
-    tagged = df.withColumn("_bucket", bucket)
-    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.select("*", F.max(value).over(w).alias("_local_max"))
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
-    before = (Window.partitionBy(*keys).orderBy("_bucket")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(before).alias("_carried"))
-    return (local.join(carried, [*keys, "_bucket"], "left")
-            .withColumn(out, F.greatest("_local_max", "_carried"))
-            .drop("_bucket", "_local_max", "_carried"))
-
-
 def series_index(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  out: str = "_idx") -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by

@@ -142,6 +142,30 @@ def test_cooldown_example(spark):
     assert [r["minutes_remaining"] for r in got] == [None, 5.0, None, 5.0, 1.0, None]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_cooldown_of_an_endless_burst_equals_the_plain_fold(spark, zone):
+    """Sites that never pause, over many chunks, one with a cooldown longer than a day, across a clock change."""
+    start, cooldowns = dt.datetime(2024, 3, 1), {"a": 60, "b": 2000, "c": 7}
+    rows = [(i, site, start + dt.timedelta(minutes=7 * i + (i * i) % 5)) for site in cooldowns for i in range(3000)]
+    sites = spark.createDataFrame([(s, c, None) for s, c in cooldowns.items()],
+                                  "site string, cooldown_minutes int, channels array<string>")
+    expected = set()
+    for site, cooldown in cooldowns.items():
+        last = None
+        for seq, _, at in sorted((r for r in rows if r[1] == site), key=lambda r: (r[2], r[0])):
+            if last is None or at - last >= dt.timedelta(minutes=cooldown):
+                expected.add((site, seq))
+                last = at
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        req = spark.createDataFrame(rows, "seq long, site string, requested_at timestamp_ntz")
+        got = alerts.alert_cooldown(req, sites)
+        assert got.count() == len(rows)
+        assert {(r["site"], r["seq"]) for r in got.where("admitted").collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_cooldown_zero_and_unknown_channels(spark):
     rows = [(1, "a", T0), (2, "a", T0), (3, "b", T0), (4, "c", T0), (4, "c", T0), (5, "c", T0)]
     req = spark.createDataFrame(rows, "seq long, site string, requested_at timestamp_ntz")
