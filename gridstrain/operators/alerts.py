@@ -167,7 +167,13 @@ def alert_outbox(requests: DataFrame, verdicts: DataFrame, sites: DataFrame,
     """
     once = requests.dropDuplicates(["site", "seq"])
     admitted = verdicts.filter("admitted").select("site", "seq")
-    rows = _with_settings(once.join(admitted, ["site", "seq"], "left_semi"), sites)
+    return render_messages(once.join(admitted, ["site", "seq"], "left_semi"), sites, time_col, extras)
+
+
+def render_messages(admitted: DataFrame, sites: DataFrame, time_col: str = "requested_at",
+                    extras: dict | None = None) -> DataFrame:
+    """The messages of admitted requests, whether a table or a stream."""
+    rows = _with_settings(admitted, sites)
     stamp = F.concat(minute_text(F.col(time_col)), F.lit(" UTC"))
     severity = alert_severity(F.col("risk_score"))
     message = alert_message(severity, F.col("risk_score"), F.col("demand_mw"))

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstrain import schemas
-from gridstrain.operators import alerts as alert_ops
 from gridstrain.plans.models import demand_model
 from gridstrain.session import run_dir
-from gridstrain.sources.tables import path_exists, read_table, table_path
+from gridstrain.sources.tables import read_table, table_path
 from gridstrain.streaming import jobs
 from gridstrain.streaming.core import latest_revision, read_batches, run_available, stream_table
 
@@ -58,11 +57,21 @@ def stream_alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed alerts admitted or suppressed as they arrive, per site."""
     out = run_dir(spark, "alert-cooldown")
     sites = read_table(spark, tables_dir, "sites")
-    verdicts = run_alert_cooldown(spark, _stream(spark, tables_dir, "alert_requests"), sites, out)
-    requests = read_table(spark, tables_dir, "alert_requests")
-    outbox = alert_ops.alert_outbox(requests, verdicts, sites)
-    outbox.write.mode("append").parquet(os.path.join(out, "outbox"))
-    return verdicts
+    run_alert_outbox(_stream(spark, tables_dir, "alert_requests"), sites, os.path.join(out, "alerts"))
+    return run_alert_cooldown(spark, _stream(spark, tables_dir, "alert_requests"), sites, out)
+
+
+def run_alert_outbox(request_stream: DataFrame, sites: DataFrame, out_dir: str) -> DataFrame:
+    """Write messages until the landed requests are consumed; return the outbox."""
+    outbox = os.path.join(out_dir, "outbox")
+    run_available(jobs.start_alerting(request_stream, sites, outbox, os.path.join(out_dir, "_outbox_checkpoint")))
+    return request_stream.sparkSession.read.parquet(outbox)
+
+
+def stream_alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert messages, written while requests arrive: one per admitted request and known channel."""
+    return run_alert_outbox(_stream(spark, tables_dir, "alert_requests"), read_table(spark, tables_dir, "sites"),
+                            run_dir(spark, "alert-outbox"))
 
 
 def stream_decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +93,7 @@ def stream_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live decisions per site and poll from the saved model."""
+    """Live decisions per site and poll from the saved model; alerts go to the run's outbox."""
     bundle = demand_model(spark, tables_dir)
     out = run_dir(spark, "monitor")
     sites = read_table(spark, tables_dir, "sites")
@@ -92,25 +101,9 @@ def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                               os.path.join(out, "_checkpoint"), bundle.model,
                               read_table(spark, tables_dir, "risk_calibration"), sites)
     run_available(q)
-    route_alerts(spark, out, sites)
     return latest_revision(read_batches(spark, os.path.join(out, "decisions")), ["site", "poll_time"])
 
 
-def route_alerts(spark: SparkSession, monitor_dir: str, sites: DataFrame) -> None:
-    """Send the alert requests a monitoring run handed on through the
-    streaming cooldown, and append the admitted ones to the outbox."""
-    requests_dir = os.path.join(monitor_dir, "alert_requests")
-    if not path_exists(spark, requests_dir):
-        return
-    stream = spark.readStream.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir)
-    cooldown_dir = os.path.join(monitor_dir, "cooldown")
-    verdicts = run_alert_cooldown(spark, stream.drop("batch"), sites, cooldown_dir)
-    requests = (spark.read.schema(jobs.ALERT_REQUEST_SCHEMA).parquet(requests_dir).drop("batch")
-                .join(sites.select("site", "location", F.upper(F.trim("region")).alias("region")), "site", "left"))
-    outbox = alert_ops.alert_outbox(requests, verdicts, sites)
-    outbox.write.mode("append").parquet(os.path.join(monitor_dir, "outbox"))
-
-
 def _append_run(stream: DataFrame, out_dir: str) -> DataFrame:
     q = (stream.writeStream.format("parquet").outputMode("append")
          .option("path", os.path.join(out_dir, "out"))

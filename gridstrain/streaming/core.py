@@ -15,12 +15,21 @@ Two patterns are used:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridstrain.sources.tables import path_exists
+
+
+# A micro-batch takes new files up to this size, so a first run over much landed data goes in steps.
+BATCH_BYTES = "4g"
+
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files: a folder that files land in, or a
@@ -28,6 +37,8 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         parent, name = os.path.split(path.rstrip("/"))
         return reader.option("basePath", parent).parquet(os.path.join(parent, name[:-1] + "[" + name[-1] + "]"))
@@ -51,6 +62,32 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def latest_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What the last micro-batch before this one wrote under ``root``, if any did."""
+    for earlier in range(batch_id - 1, -1, -1):
+        if path_exists(spark, batch_path(root, earlier)):
+            return spark.read.parquet(batch_path(root, earlier))
+    return None
+
+
+def write_days(df: DataFrame, root: str, batch_id: int, time_col: str) -> None:
+    """Write one micro-batch's rows in folders by day, then batch.
+
+    A retried batch has the same rows, so it replaces its own folders and no others.
+    """
+    (df.withColumn("day", F.to_date(time_col)).withColumn("batch", F.lit(batch_id)).repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(root))
+
+
+def read_days(spark: SparkSession, root: str, schema: T.StructType, days: Iterable[dt.date]) -> DataFrame:
+    """Rows of the given days with their ``batch``; folders of other days are not listed."""
+    paths = [p for p in (os.path.join(root, f"day={day}") for day in sorted(days)) if path_exists(spark, p)]
+    full = T.StructType([*schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.IntegerType())])
+    if not paths:
+        return spark.createDataFrame([], full).drop("day")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("day")
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """All micro-batch folders under ``root`` as one table with a ``batch`` column."""
     reader = spark.read

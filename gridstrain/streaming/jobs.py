@@ -19,15 +19,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridstrain.functions.text import decision_line
-from gridstrain.functions.time import ntz_literal
+from gridstrain.functions.text import decision_line, minute_text
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import ingest as ingest_ops
 from gridstrain.operators import scoring
 from gridstrain.operators.polls import latest_readings
+from gridstrain.operators.series import epoch_micros
 from gridstrain.sources import payloads as dec
-from gridstrain.sources.tables import path_exists
-from gridstrain.streaming.core import batch_path, latest_revision, write_batch
+from gridstrain.streaming.core import batch_path, latest_state, read_days, write_batch, write_days
+
+HOUR_MICROS = 3_600_000_000
 
 # ---------------------------------------------------------------- log repeats
 
@@ -64,6 +65,9 @@ COOLDOWN_OUT = T.StructType([
     T.StructField("minutes_remaining", T.DoubleType())])
 COOLDOWN_STATE = T.StructType([T.StructField("last_admitted_us", T.LongType()),
                                T.StructField("last_seq", T.LongType())])
+# What a message needs of its request.
+MESSAGE_FIELDS = ["temp_f", "demand_mw", "risk_score", "threshold", "location", "region"]
+REQUEST_OUT = T.StructType([*COOLDOWN_OUT.fields, T.StructField("request", T.StringType())])
 
 
 def _cooldown(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -80,35 +84,54 @@ def _cooldown(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     state.update((None if last is None else int(last), int(rows["seq"].iloc[-1])))
     yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "site": rows["site"].to_numpy(),
                         "requested_at": rows["requested_at"].to_numpy(), "admitted": admitted,
-                        "minutes_remaining": remaining})
+                        "minutes_remaining": remaining, "request": rows["request"].to_numpy()})
 
 
-def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
-    """Streaming admission verdicts, folded per site in arrival (seq) order
-    with the last admitted time and the last seq seen as state (two numbers
-    per site). Requests arrive in seq order, so a seq not above the last one
-    seen is a re-delivered copy and is dropped, within a micro-batch or
-    across batches and restarts."""
+def _judged(requests: DataFrame, sites: DataFrame, request: F.Column) -> DataFrame:
     settings = alert_ops.site_alert_settings(sites)
     rows = (requests.join(settings, "site", "left")
-            .select("seq", "site", "requested_at",
+            .select("seq", "site", "requested_at", request.alias("request"),
                     F.coalesce("cooldown_minutes", F.lit(alert_ops.DEFAULT_COOLDOWN_MINUTES)).alias("cooldown_minutes"),
                     F.coalesce("admits", F.lit(True)).alias("admits"),
-                    alert_ops.epoch_micros("requested_at").alias("t_us")))
+                    epoch_micros("requested_at").alias("t_us")))
     verdicts = rows.groupBy("site").applyInPandasWithState(
-        _cooldown, COOLDOWN_OUT, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
+        _cooldown, REQUEST_OUT, COOLDOWN_STATE, "append", GroupStateTimeout.NoTimeout)
     return verdicts.withColumn("minutes_remaining",
                                F.nanvl("minutes_remaining", F.lit(None).cast("double")))
 
 
+def alert_cooldown_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Streaming admission verdicts, folded per site in arrival (seq) order
+    with the last admitted time and the last seq seen as state (two numbers
+    per site). Requests arrive in seq order, so a seq not above the last one
+    seen is a re-delivered copy and is dropped, within a micro-batch or
+    across batches and restarts."""
+    return _judged(requests, sites, F.lit(None).cast("string")).drop("request")
+
+
+def alert_outbox_stream(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Streaming alert messages: one per admitted request and known channel.
+
+    Each request travels through the cooldown with its verdict, so a message
+    is ready as soon as its request is admitted. Numbers go as text that reads
+    back to the same value.
+    """
+    fields = F.to_json(F.struct(*MESSAGE_FIELDS))
+    layout = ", ".join(f"{n} {requests.schema[n].dataType.simpleString()}" for n in MESSAGE_FIELDS)
+    admitted = (_judged(requests, sites, fields).where("admitted")
+                .select("seq", "site", "requested_at", F.from_json("request", layout).alias("r"))
+                .select("seq", "site", "requested_at", "r.*"))
+    return alert_ops.render_messages(admitted, sites)
+
+
 # ------------------------------------------------------------ payload decoding
 
 ALERT_REQUEST_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("site", T.StringType()),
     T.StructField("requested_at", T.TimestampNTZType()), T.StructField("temp_f", T.DoubleType()),
     T.StructField("demand_mw", T.DoubleType()), T.StructField("risk_score", T.DoubleType()),
-    T.StructField("threshold", T.DoubleType()), T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("batch", T.IntegerType())])
+    T.StructField("threshold", T.DoubleType()), T.StructField("location", T.StringType()),
+    T.StructField("region", T.StringType())])
 
 DECODED_COLUMNS = ["seq", "site", "provider", "timestamp", "location", "temp_f", "temp_c", "source",
                    "region", "region_source", "demand_mw"]
@@ -149,26 +172,27 @@ def start_decode_payloads(payload_stream: DataFrame, sites: DataFrame, out_dir:
 
 # ------------------------------------------------------------------ monitoring
 
-def _recompute_polls(spark: SparkSession, raw_root: str, touched: DataFrame, schema, lo, hi) -> DataFrame:
-    """Latest-reading polls of the touched sites and time ranges, from every
-    raw row landed so far. ``lo`` and ``hi`` bound the batch's reading times,
-    so the raw scan prunes day partitions outside them."""
-    hour = dt.timedelta(hours=1)
-    raw_schema = T.StructType(schema.fields + [T.StructField("batch", T.IntegerType()),
-                                               T.StructField("day", T.DateType())])
-    raw = (spark.read.schema(raw_schema).parquet(raw_root)
-           .filter(F.col("day").between(F.lit((lo - hour).date()), F.lit((hi + hour).date())))
-           .filter(F.col("timestamp").between(ntz_literal(lo - hour), ntz_literal(hi + hour)))
-           .drop("batch", "day"))
-    hour_col = F.expr("INTERVAL 1 HOUR")
-    needed = (raw.join(touched, "site")
-              .filter((F.col("timestamp") >= F.col("_lo") - hour_col)
-                      & (F.col("timestamp") <= F.col("_hi") + hour_col))
-              .drop("_lo", "_hi"))
-    polls = latest_readings(ingest_ops.clean_temperature(needed))
-    return (polls.join(touched, "site")
-            .filter((F.col("poll_time") > F.col("_lo")) & (F.col("poll_time") <= F.col("_hi") + hour_col))
-            .drop("_lo", "_hi"))
+def _near(hours: DataFrame, steps: range) -> DataFrame:
+    """Site hours ``steps`` after the given ones."""
+    around = F.transform(F.array(*[F.lit(s) for s in steps]), lambda s: F.col("hour_no") + s)
+    return hours.select("site", F.explode(around).alias("hour_no")).distinct()
+
+
+def _hour_no(ts: str) -> F.Column:
+    return F.floor(epoch_micros(ts) / HOUR_MICROS)
+
+
+def _recompute_polls(raw: DataFrame, touched: DataFrame) -> DataFrame:
+    """Latest-reading polls that readings in the ``touched`` site hours can change.
+
+    A reading counts for polls up to an hour later. Those lie in its own hour
+    and the next, and look back on readings from the hour before it on.
+    """
+    needed = raw.withColumn("hour_no", _hour_no("timestamp")).join(_near(touched, range(-1, 2)), ["site", "hour_no"], "left_semi")
+    polls = latest_readings(ingest_ops.clean_temperature(needed.drop("hour_no")))
+    # A poll on the hour looks back on the hour that ends there.
+    before = F.floor((epoch_micros("poll_time") - 1) / HOUR_MICROS)
+    return polls.withColumn("hour_no", before).join(_near(touched, range(0, 2)), ["site", "hour_no"], "left_semi").drop("hour_no")
 
 
 def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -179,25 +203,27 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
     Per micro-batch: land the raw rows; recompute the five-minute polls the
     batch can change (late rows revise earlier polls); with a model, score
     each poll into a decision, append decision lines without adjacent repeats
-    and hand triggered decisions on as alert requests. Polls without a usable
-    reading are skipped and counted in ``poll_log``.
+    and send decisions that trigger for the first time through the cooldown
+    into the ``outbox``. Every output lies in folders by batch that a retried
+    batch replaces, so messages are written once across restarts. Polls
+    without a usable reading are skipped and counted in ``poll_log``.
     """
-    raw_root = os.path.join(out_dir, "raw")
+    raw_root, requests_root = os.path.join(out_dir, "raw"), os.path.join(out_dir, "alert_requests")
     feed_schema = feed_stream.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One file per day of readings in the batch, in day folders.
-        (batch.withColumn("day", F.to_date("timestamp")).repartition("day")
-         .write.mode("overwrite").partitionBy("day").parquet(batch_path(raw_root, batch_id)))
-        landed = spark.read.parquet(batch_path(raw_root, batch_id)).drop("day")
-        lo, hi = landed.agg(F.min("timestamp"), F.max("timestamp")).first()
-        if lo is None:
+        write_days(batch, raw_root, batch_id, "timestamp")
+        batch_days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+        if not batch_days:
             return
-        touched = landed.groupBy("site").agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
+        days = {d + dt.timedelta(days=n) for d in batch_days for n in (-1, 0, 1)}
+        raw = read_days(spark, raw_root, feed_schema, days)
+        landed = raw.where(F.col("batch") == batch_id)
         skipped = landed.groupBy("site").agg(F.count_if(
             F.col("temp_f").isNull() | F.isnan("temp_f")).alias("unusable_readings"))
         write_batch(skipped, os.path.join(out_dir, "poll_log"), batch_id)
-        polls = _recompute_polls(spark, raw_root, touched, feed_schema, lo, hi)
+        touched = landed.select("site", _hour_no("timestamp").alias("hour_no")).distinct()
+        polls = _recompute_polls(raw.where(F.col("batch") <= batch_id).drop("batch"), touched)
         write_batch(polls, os.path.join(out_dir, "readings"), batch_id)
         if model is None:
             return
@@ -206,19 +232,62 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
         write_batch(decisions, os.path.join(out_dir, "decisions"), batch_id)
         written = spark.read.parquet(batch_path(os.path.join(out_dir, "decisions"), batch_id))
         _append_lines(spark, written, os.path.join(out_dir, "decision_lines"), batch_id)
-        # Triggered decisions become alert requests, one per site and poll
-        # (a revised poll repeats its request id, so the cooldown sees it once).
-        alerts = written.filter("alert_triggered").select(
-            alert_ops.epoch_micros("poll_time").alias("seq"), "site",
-            F.col("poll_time").alias("requested_at"), "temp_f",
-            F.col("predicted_demand_mw").alias("demand_mw"), "risk_score", "threshold",
-            F.col("poll_time").alias("received_at"))
-        write_batch(alerts, os.path.join(out_dir, "alert_requests"), batch_id)
+        # A revised poll that already asked for an alert doesn't ask again.
+        asked = read_days(spark, requests_root, ALERT_REQUEST_SCHEMA, days).where(F.col("batch") < batch_id)
+        places = sites.select("site", "location", F.upper(F.trim("region")).alias("region"))
+        alerts = (written.filter("alert_triggered").withColumnRenamed("poll_time", "requested_at")
+                  .join(asked.select("site", "requested_at"), ["site", "requested_at"], "left_anti").join(places, "site", "left"))
+        # Numbered by arrival: batch first, then the poll's minute.
+        minute = F.floor(epoch_micros("requested_at") / 60_000_000)
+        write_days(alerts.select((F.lit(batch_id).cast("bigint") * 2**32 + minute).alias("seq"), "site", "requested_at", "temp_f",
+                                 F.col("predicted_demand_mw").alias("demand_mw"), "risk_score", "threshold", "location", "region"),
+                   requests_root, batch_id, "requested_at")
+        asked_now = read_days(spark, requests_root, ALERT_REQUEST_SCHEMA, days).where(F.col("batch") == batch_id).drop("batch")
+        _send_alerts(spark, asked_now, sites, out_dir, batch_id)
 
     writer = feed_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")).start()
 
 
+def _send_alerts(spark: SparkSession, requests: DataFrame, sites: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Verdicts and messages of one batch's requests, given each site's last admitted time.
+
+    That time suppresses all requests less than a cooldown after it, older
+    ones included; from the first later one on, the batch stands on its own.
+    """
+    state_root = os.path.join(out_dir, "last_admitted")
+    last = latest_state(spark, state_root, batch_id)
+    if last is None:
+        last = spark.createDataFrame([], "site string, last_us long")
+    settings = alert_ops.site_alert_settings(sites).select("site", "admits", (F.col("cooldown_minutes").cast("bigint") * 60_000_000).alias("cooldown_us"))
+    left = F.col("last_us") + F.col("cooldown_us") - epoch_micros("requested_at")
+    held = (requests.join(last, "site", "left").join(settings, "site", "left")
+            .withColumn("cooldown_us", F.coalesce("cooldown_us", F.lit(alert_ops.DEFAULT_COOLDOWN_MINUTES).cast("bigint") * 60_000_000))
+            .withColumn("left_us", F.when((F.col("cooldown_us") > 0) & F.coalesce("admits", F.lit(True)) & (left > 0), left)))
+    early = held.where("left_us is not null").select("seq", "site", "requested_at", F.lit(False).alias("admitted"),
+                                                     (F.col("left_us") / 60_000_000).alias("minutes_remaining"))
+    free = alert_ops.alert_cooldown(held.where("left_us is null"), sites)
+    verdicts_root = os.path.join(out_dir, "alert_verdicts")
+    write_batch(early.unionByName(free), verdicts_root, batch_id)
+    verdicts = spark.read.schema(COOLDOWN_OUT).parquet(batch_path(verdicts_root, batch_id))
+    write_batch(alert_ops.alert_outbox(requests, verdicts, sites), os.path.join(out_dir, "outbox"), batch_id)
+    now = verdicts.where("admitted").select("site", epoch_micros("requested_at").alias("last_us"))
+    newest = now.groupBy("site").agg(F.max("last_us").alias("last_us"))
+    write_batch(newest.unionByName(last.join(newest, "site", "left_anti").select("site", "last_us")), state_root, batch_id)
+
+
+def start_alerting(request_stream: DataFrame, sites: DataFrame, out_dir: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Write alert messages to ``out_dir`` as requests arrive, each once across restarts.
+
+    The checkpoint holds each site's last admitted time and the file sink's
+    log says which files count, so a repeated batch leaves nothing twice.
+    """
+    writer = (alert_outbox_stream(request_stream, sites).writeStream.format("parquet")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def stream_decisions_of(polls: DataFrame, model: PipelineModel, calibration: DataFrame | None,
                         sites: DataFrame | None) -> DataFrame:
     """One decision per site and poll: rounded temperature, prediction,
@@ -226,7 +295,7 @@ def stream_decisions_of(polls: DataFrame, model: PipelineModel, calibration: Dat
     scored = scoring.predict_strain(model, polls, calibration, ["site", "poll_time", "temp_f"])
     with_t = scoring.with_threshold(scored, sites)
     return with_t.select(
-        "site", "poll_time", F.date_format("poll_time", "yyyy-MM-dd HH:mm").alias("time_text"),
+        "site", "poll_time", minute_text(F.col("poll_time")).alias("time_text"),
         F.round("temp_f", 1).alias("temp_f"), "predicted_demand_mw", "risk_score", "risk_level", "threshold",
         (F.col("risk_score") >= F.col("threshold")).alias("alert_triggered"))
 
@@ -237,11 +306,9 @@ def _append_lines(spark: SparkSession, decisions: DataFrame, root: str, batch_id
     lines = decisions.select("site", "poll_time", decision_line(
         F.col("time_text"), F.col("alert_triggered"), F.col("temp_f"), F.col("predicted_demand_mw"),
         F.col("risk_score"), F.col("risk_level")).alias("line"))
-    previous = None
     state_root = root + "_last"
-    if batch_id > 0 and path_exists(spark, state_root):
-        earlier = spark.read.parquet(state_root).filter(F.col("batch") < batch_id)
-        previous = latest_revision(earlier, ["site"]).select("site", F.col("line").alias("_before"))
+    earlier = latest_state(spark, state_root, batch_id)
+    previous = None if earlier is None else earlier.withColumnRenamed("line", "_before")
     w = Window.partitionBy("site").orderBy("poll_time")
     ordered = lines.select("*", F.lag("line").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
     if previous is not None:
@@ -250,6 +317,8 @@ def _append_lines(spark: SparkSession, decisions: DataFrame, root: str, batch_id
     kept = ordered.filter(~F.col("line").eqNullSafe(F.col("_prev"))).select("site", "poll_time", "line")
     write_batch(kept, root, batch_id)
     last = lines.groupBy("site").agg(F.max_by("line", "poll_time").alias("line"))
+    if earlier is not None:
+        last = last.unionByName(earlier.join(last, "site", "left_anti"))
     write_batch(last, state_root, batch_id)
 
 

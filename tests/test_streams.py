@@ -67,8 +67,11 @@ def test_drop_repeats_stream_equals_batch(spark, tables, tmp_path):
 
 def _seq_order_fold(spark, tables):
     """Per site in seq order, each request once, the cooldown rule as stated."""
-    req = read_table(spark, tables, "alert_requests").dropDuplicates(["seq"]).toPandas()
-    settings = {r["site"]: r for r in alerts.site_alert_settings(read_table(spark, tables, "sites")).collect()}
+    return _fold(read_table(spark, tables, "alert_requests").dropDuplicates(["seq"]).toPandas(), read_table(spark, tables, "sites"))
+
+
+def _fold(req, sites):
+    settings = {r["site"]: r for r in alerts.site_alert_settings(sites).collect()}
     out = []
     for site, rows in req.sort_values("seq").groupby("site"):
         s = settings.get(site)
@@ -177,14 +180,27 @@ def test_monitoring_routes_alerts_through_cooldown(spark, tables, tmp_path):
     # Low knots so that decisions trigger alerts.
     calibration = risk_thresholds(hourly).select("site", *[(F.col(c) / 10).alias(c) for c in
                                                          ("p50", "p75", "p90", "p95")])
-    out = str(tmp_path / "monitor")
-    run_available(jobs.start_monitoring(spark, stream_table(spark, os.path.join(tables, "temperature_feed.parquet"),
-                                                            schemas.TEMPERATURE_FEED), out,
-                                        str(tmp_path / "ck"), model, calibration, sites))
-    streams.route_alerts(spark, out, sites)
-    verdicts = spark.read.parquet(os.path.join(out, "cooldown", "verdicts"))
-    requests = read_batches(spark, os.path.join(out, "alert_requests")).select("site", "seq").distinct()
-    assert verdicts.count() == requests.count() > 0
-    admitted = verdicts.filter("admitted")
-    outbox = spark.read.parquet(os.path.join(out, "outbox"))
-    assert outbox.select("site", "seq").distinct().count() == admitted.count()
+    out, ck = str(tmp_path / "monitor"), str(tmp_path / "ck")
+
+    def run(s):
+        run_available(jobs.start_monitoring(spark, s, out, ck, model, calibration, sites))
+
+    _two_runs(spark, tables, "temperature_feed", tmp_path, run)
+    requests = spark.read.parquet(os.path.join(out, "alert_requests"))
+    assert requests.select("site", "requested_at").distinct().count() == requests.count() > 0
+    verdicts = read_batches(spark, os.path.join(out, "alert_verdicts"))
+    got = _multiset(verdicts, ["seq", "site", "admitted", "minutes_remaining"])
+    _same(got, _fold(requests.toPandas(), sites))
+    outbox = read_batches(spark, os.path.join(out, "outbox"))
+    exp = alerts.alert_outbox(requests, verdicts, sites)
+    _same(_multiset(outbox, exp.columns), _multiset(exp, exp.columns))
+
+
+def test_outbox_stream_writes_each_message_once(spark, tables, tmp_path):
+    out, sites = str(tmp_path / "out"), read_table(spark, tables, "sites")
+    got = _two_runs(spark, tables, "alert_requests", tmp_path, lambda s: streams.run_alert_outbox(s, sites, out))
+    requests = read_table(spark, tables, "alert_requests")
+    verdicts = spark.createDataFrame(_seq_order_fold(spark, tables), "seq long, site string, admitted boolean, minutes_remaining double")
+    exp = alerts.alert_outbox(requests, verdicts, sites)
+    assert got.count() == got.select("seq", "channel").distinct().count() > 0
+    _same(_multiset(got, exp.columns), _multiset(exp, exp.columns))
