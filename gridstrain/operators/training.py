@@ -39,7 +39,8 @@ def train_and_select(spark: SparkSession, hourly: DataFrame, keys: list[str] | N
     shared_dir(spark)
     split = M.split_features(hourly, keys).checkpoint(eager=True)
     counts = split.agg(F.count_if(F.col("split") == "train").alias("n_train"),
-                       F.count_if(F.col("split") == "test").alias("n_test")).first()
+                       F.count_if(F.col("split") == "test").alias("n_test"),
+                       F.min("demand_mw").alias("low"), F.max("demand_mw").alias("high")).first()
     models: dict[str, PipelineModel] = {}
     metrics: dict[str, dict] = {}
     for name in candidates:
@@ -62,5 +63,6 @@ def train_and_select(spark: SparkSession, hourly: DataFrame, keys: list[str] | N
         "model_type": winner, "features": FEATURES,
         "n_train": int(counts["n_train"]), "n_test": int(counts["n_test"]),
         "candidates": {n: metrics[n] for n in candidates},
+        "demand_range": [counts["low"], counts["high"]],
     }
     return TrainingResult(results, models, winner, calibration, M.left_out_series(hourly, keys), metadata)

@@ -78,7 +78,8 @@ def fit_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the model trained on ``tables_dir`` is kept in the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "demand-models", digest)
 
 
@@ -87,9 +88,9 @@ def run_train_and_select(spark: SparkSession, hourly: DataFrame, out_path: str)
     metadata under ``out_path``, the candidates' metrics, and the series left
     out for too few rows."""
     result = run_training(spark, hourly)
-    result.metadata["left_out"] = [r.asDict() for r in result.left_out.collect()]
     save_bundle(spark, out_path, result.models[result.winner], result.calibration, result.metadata)
     write_table(result.results, os.path.join(out_path, "candidates"))
+    write_table(result.left_out, os.path.join(out_path, "left_out"))
     return result
 
 

@@ -66,6 +66,8 @@ def test_training_run_and_store(spark, split, data_root, tmp_path):
     save_bundle(spark, path, result.models[result.winner], result.calibration, result.metadata)
     bundle = load_bundle(spark, path)
     assert bundle.metadata["model_type"] == result.winner
+    seen = M.split_features(hourly).agg(F.min("demand_mw"), F.max("demand_mw")).first()
+    assert bundle.metadata["demand_range"] == list(seen)
     before = result.models[result.winner].transform(split).select("prediction").collect()
     after = bundle.model.transform(split).select("prediction").collect()
     assert before == after
