@@ -28,7 +28,7 @@ from gridstrain.sources.tables import path_exists
 
 
 # A micro-batch takes new files up to this size, so a first run over much landed data goes in steps.
-BATCH_BYTES = "4g"
+BATCH_BYTES = 4 << 30
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
