@@ -1,8 +1,8 @@
 """Ingest jobs over a folder of landed tables: feeds to the combined hourly table.
 
-Each function takes a session and the folder holding the tables and returns
-a lazy DataFrame; nothing is collected. ``run_build_combined`` is the writing
-job with its side outputs.
+Each function takes a session and the folder holding the tables and returns a
+DataFrame. ``build_combined`` also writes its outputs to a new folder under the
+shared one; ``run_build_combined`` writes them to a folder of choice.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridstrain.operators import ingest as ops
+from gridstrain.session import run_dir
 from gridstrain.sources.tables import read_observations as read_observations_file
 from gridstrain.sources.tables import read_table, write_table
 
@@ -39,9 +40,11 @@ def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_combined(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The combined hourly table built from the two raw feeds."""
-    return ops.build_combined(read_table(spark, tables_dir, "temperature_feed"),
-                              read_table(spark, tables_dir, "demand_feed"))
+    """The combined hourly table built from the two raw feeds, as the ingest run writes it."""
+    out = run_dir(spark, "combined")
+    run_build_combined(spark, read_table(spark, tables_dir, "temperature_feed"),
+                       read_table(spark, tables_dir, "demand_feed"), out)
+    return spark.read.parquet(os.path.join(out, "combined"))
 
 
 def source_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,31 +83,36 @@ def read_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_build_combined(spark: SparkSession, temperature_feed: DataFrame, demand_feed: DataFrame,
                        out_dir: str, fmt: str = "parquet") -> dict:
-    """The ingest run: write raw tables, the combined table and provenance.
+    """The ingest run: write the combined table and one provenance row per site.
 
-    Overwrites ``out_dir/{temperature,demand,combined,provenance}``; returns
-    the number of combined rows and of aligned rows dropped as incomplete.
-    Fails when no site has any aligned hour.
+    Overwrites ``out_dir/{combined,provenance}``; returns the number of
+    combined rows and of aligned rows dropped as incomplete. Fails when no
+    site has any aligned hour.
     """
-    write_table(temperature_feed, os.path.join(out_dir, "temperature"), fmt=fmt)
-    write_table(demand_feed, os.path.join(out_dir, "demand"), fmt=fmt)
-    temperature = read_back(spark, temperature_feed, os.path.join(out_dir, "temperature"), fmt)
-    demand = read_back(spark, demand_feed, os.path.join(out_dir, "demand"), fmt)
-    aligned = ops.align_hourly(ops.hourly_temperature(ops.clean_temperature(temperature)),
-                               ops.hourly_demand(ops.clean_demand(demand)))
+    combined, counts = write_combined(spark, temperature_feed, demand_feed, os.path.join(out_dir, "combined"), fmt=fmt)
+    prov = ops.provenance(temperature_feed, demand_feed, combined, ops.source_mismatch(temperature_feed, demand_feed))
+    write_table(prov, os.path.join(out_dir, "provenance"))
+    return counts
+
+
+def write_combined(spark: SparkSession, temperature: DataFrame, demand: DataFrame, path: str,
+                   order: list[str] | None = None, fmt: str = "parquet") -> tuple[DataFrame, dict]:
+    """Write the combined table; return it as written, with its row counts.
+
+    ``order`` names the columns that say which copy of a reading came first (default ``seq``).
+    """
+    aligned = ops.align_hourly(ops.hourly_temperature(ops.clean_temperature(temperature, order), order),
+                               ops.hourly_demand(ops.clean_demand(demand, order), order))
     seen = Observation("aligned")
     aligned = aligned.observe(seen, F.count(F.lit(1)).alias("aligned"), F.count_if(
         F.col("temp_f").isNull() | F.col("demand_mw").isNull()).alias("incomplete"))
-    combined_path = os.path.join(out_dir, "combined")
-    write_table(ops.combined_layout(aligned), combined_path, fmt=fmt)
+    layout = ops.combined_layout(aligned)
+    write_table(layout, path, fmt=fmt)
     metrics = seen.get
     kept = metrics["aligned"] - metrics["incomplete"]
     if kept == 0:
         raise RuntimeError("no site has any hour with both temperature and demand")
-    combined = read_back(spark, ops.combined_layout(aligned), combined_path, fmt)
-    prov = ops.provenance(temperature, demand, combined, ops.source_mismatch(temperature, demand))
-    write_table(prov, os.path.join(out_dir, "provenance"))
-    return {"combined_rows": kept, "dropped_incomplete": metrics["incomplete"]}
+    return read_back(spark, layout, path, fmt), {"combined_rows": kept, "dropped_incomplete": metrics["incomplete"]}
 
 
 def read_back(spark: SparkSession, like: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

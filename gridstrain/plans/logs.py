@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import logs as ops
-from gridstrain.sources.tables import read_table
+from gridstrain.session import run_dir
+from gridstrain.sources.tables import read_table, write_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rendered messages for admitted alerts, one per known channel."""
+    """Rendered messages for admitted alerts, one per known channel, as appended to the run's outbox."""
     requests = read_table(spark, tables_dir, "alert_requests")
     sites = read_table(spark, tables_dir, "sites")
-    return alert_ops.alert_outbox(requests, alert_ops.alert_cooldown(requests, sites), sites)
+    outbox = os.path.join(run_dir(spark, "alerts"), "outbox")
+    write_table(alert_ops.alert_outbox(requests, alert_ops.alert_cooldown(requests, sites), sites), outbox, mode="append")
+    return spark.read.parquet(outbox)

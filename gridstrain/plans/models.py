@@ -146,10 +146,13 @@ def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay history through the saved model; decisions and admitted alerts."""
+    """Replay history through the saved model; decisions and admitted alerts.
+
+    The replay's decision log and outbox are written beside the decisions.
+    """
     bundle = demand_model(spark, tables_dir)
-    out = scoring.backtest_decisions(_history(spark, tables_dir), bundle.model,
-                                     _calibration(spark, tables_dir), read_table(spark, tables_dir, "sites"))
+    out = run_backtest(spark, _history(spark, tables_dir), bundle, _calibration(spark, tables_dir),
+                       read_table(spark, tables_dir, "sites"), run_dir(spark, "backtest"))
     return out.select(*scoring.BACKTEST_COLUMNS)
 
 

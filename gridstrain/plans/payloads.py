@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gridstrain.functions.time import ntz_literal, resolve_period
 from gridstrain.operators import ingest as ingest_ops
 from gridstrain.operators import rejects
-from gridstrain.session import shared_dir
+from gridstrain.plans.ingest import read_back, write_combined
+from gridstrain.session import run_dir, shared_dir
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import read_table, write_table
 
@@ -60,18 +61,23 @@ def refetch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.refetch_ranges(_judged(spark, tables_dir))
 
 
-def _selected_demand(payloads: DataFrame, sites: DataFrame) -> DataFrame:
-    # The zonal rows are read twice by the selection; checkpointing them to
-    # the shared folder parses the payload JSON once.
+def _decoded_demand(payloads: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Zonal and system load rows, written once: selection and provenance both read them."""
     shared_dir(payloads.sparkSession)
-    zonal = dec.decode_zonal_load(payloads, sites).checkpoint(eager=True)
-    return dec.select_source(zonal, dec.decode_system_load(payloads, sites))
+    return dec.decode_zonal_load(payloads, sites).checkpoint(), dec.decode_system_load(payloads, sites).checkpoint()
 
 
 def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site, demand rows from exactly one provider."""
-    chosen = _selected_demand(*_inputs(spark, tables_dir))
-    return chosen.select("seq", "site", "provider", "timestamp", "region", "region_source", "demand_mw")
+    """Per site, demand rows from exactly one provider.
+
+    Which one, and a warning where it is the fallback, is written to the run's
+    ``provenance``.
+    """
+    payloads, sites = _inputs(spark, tables_dir)
+    zonal, system = _decoded_demand(payloads, sites)
+    write_table(dec.source_provenance(zonal, system, sites), os.path.join(run_dir(spark, "select-source"), "provenance"))
+    return dec.select_source(zonal, system).select(
+        "seq", "site", "provider", "timestamp", "region", "region_source", "demand_mw")
 
 
 def _in_period(df: DataFrame, start, end) -> DataFrame:
@@ -85,18 +91,11 @@ def _in_period(df: DataFrame, start, end) -> DataFrame:
     return df.filter(F.col("timestamp").between(ntz_literal(lo), ntz_literal(hi)))
 
 
-def decoded_inputs(payloads: DataFrame, sites: DataFrame, start=None, end=None):
-    """Decoded temperature rows (named provider) and selected demand rows,
-    inside the optional inclusive period."""
-    temperature = _in_period(dec.decoded_temperature(payloads, sites), start, end)
-    demand = _in_period(_selected_demand(payloads, sites), start, end)
-    return temperature, demand
-
-
 def ingest_from_payloads(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """The combined hourly table built from landed responses."""
-    temperature, demand = decoded_inputs(*_inputs(spark, tables_dir), start, end)
-    return ingest_ops.build_combined(temperature, demand, ARRIVAL_ORDER)
+    """The combined hourly table built from landed responses, as the ingest run writes it."""
+    out = run_dir(spark, "ingest")
+    run_ingest_from_payloads(spark, *_inputs(spark, tables_dir), out, start, end)
+    return spark.read.parquet(os.path.join(out, "combined"))
 
 
 def run_ingest_from_payloads(spark: SparkSession, payloads: DataFrame, sites: DataFrame, out_dir: str,
@@ -106,30 +105,18 @@ def run_ingest_from_payloads(spark: SparkSession, payloads: DataFrame, sites: Da
     provenance row per site (sources, fallback and mismatch flags). Fails
     when no site has any aligned hour."""
     write_table(dec.quarantine_bad_input(payloads), os.path.join(out_dir, "rejects"))
-    temperature, demand = decoded_inputs(payloads, sites, start, end)
-    write_table(temperature, os.path.join(out_dir, "temperature"))
-    write_table(demand, os.path.join(out_dir, "demand"))
-    t = spark.read.schema(temperature.schema).parquet(os.path.join(out_dir, "temperature"))
-    d = spark.read.schema(demand.schema).parquet(os.path.join(out_dir, "demand"))
-    aligned = ingest_ops.align_hourly(
-        ingest_ops.hourly_temperature(ingest_ops.clean_temperature(t, ARRIVAL_ORDER), ARRIVAL_ORDER),
-        ingest_ops.hourly_demand(ingest_ops.clean_demand(d, ARRIVAL_ORDER), ARRIVAL_ORDER))
-    combined_path = os.path.join(out_dir, "combined")
-    write_table(ingest_ops.combined_layout(aligned), combined_path)
-    combined = spark.read.parquet(combined_path)
-    counts = aligned.agg(F.count(F.lit(1)).alias("aligned")).first()
-    kept = combined.count()
-    if kept == 0:
-        raise RuntimeError("no site has any hour with both temperature and demand")
-    zonal = dec.decode_zonal_load(payloads, sites)
-    system = dec.decode_system_load(payloads, sites)
+    zonal, system = _decoded_demand(payloads, sites)
+    decoded = {"temperature": dec.decoded_temperature(payloads, sites), "demand": dec.select_source(zonal, system)}
+    for name, rows in decoded.items():
+        write_table(_in_period(rows, start, end), os.path.join(out_dir, name))
+    t, d = (read_back(spark, rows, os.path.join(out_dir, name)) for name, rows in decoded.items())
+    combined, counts = write_combined(spark, t, d, os.path.join(out_dir, "combined"), ARRIVAL_ORDER)
     prov = (dec.source_provenance(zonal, system, sites)
-            .join(ingest_ops.source_mismatch(t.withColumnRenamed("source", "source"),
-                                             d.withColumnRenamed("region_source", "region_source"))
+            .join(ingest_ops.source_mismatch(t, d)
                   .select("site", "temperature_source", "demand_source", "mismatch", "message"), "site", "left")
             .join(combined.groupBy("site").agg(F.count(F.lit(1)).alias("combined_rows"),
                                                F.min("timestamp").alias("first_timestamp"),
                                                F.max("timestamp").alias("last_timestamp")), "site", "left"))
     write_table(prov, os.path.join(out_dir, "provenance"))
     write_table(dec.fallback_counts(zonal), os.path.join(out_dir, "fallback_audit"))
-    return {"combined_rows": kept, "dropped_incomplete": counts["aligned"] - kept}
+    return counts
