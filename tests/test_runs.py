@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridstrain.operators import alerts
+from gridstrain.operators import analysis as analysis_ops
 from gridstrain.operators import ingest as ingest_ops
-from gridstrain.plans import analysis, payloads
+from gridstrain.plans import analysis, logs, payloads
 from gridstrain.plans.ingest import run_build_combined
 from gridstrain.sources.tables import read_table
 
@@ -72,6 +75,22 @@ def test_analysis_run(spark, data_root, tmp_path):
     assert [r["site"] for r in rejects] == ["RVB-00-0002"]
 
 
+def test_written_results_equal_their_operators(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    report = analysis_ops.correlation_report(read_table(spark, d, "hourly_history"))
+    written = analysis.correlation_report(spark, d)
+    assert written.schema.simpleString() == report.schema.simpleString()
+    assert _by_site(written) == _by_site(report)
+    requests, sites = read_table(spark, d, "alert_requests"), read_table(spark, d, "sites")
+    messages = alerts.alert_outbox(requests, alerts.alert_cooldown(requests, sites), sites)
+    assert sorted(map(str, logs.alert_outbox(spark, d).collect())) == sorted(map(str, messages.collect()))
+
+
+def _by_site(rows):
+    """Figures to nine digits: the order of partial sums may change the last ones."""
+    return {r["site"]: re.sub(r"\d+\.\d+(e-?\d+)?", lambda n: f"{float(n[0]):.9g}", str(r)) for r in rows.collect()}
+
+
 def test_csv_round_trip(spark, data_root, tmp_path):
     from gridstrain.sources.tables import read_observations, write_table
     d = f"{data_root}/sf0.01"
