@@ -18,16 +18,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns by kind, tried in this order. Each starts where no longer value can, so long runs are read once.
+_DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])"
+_ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
+_SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+_PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)"
+_OTHER = f"{_DATE}|{_ADDRESS}|{_PHONE}|{_SOCIAL}"
+# Patterns by kind, tried in this order. A card number is looked for inside its whole run of digit groups,
+# which is read once and ends where a value of another kind starts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"[=:](?<=(?i:password|passwd|token|secret|api_?key)\s{0,3}.)\s{0,3}[\x22']?[A-Za-z0-9+/_-]{8,}+",
-    "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])",
-    "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
-    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?!\d)",
+    "date": _DATE,
+    "address": _ADDRESS,
+    "phone": _PHONE,
+    "social": _SOCIAL,
+    "card": rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHER})\d++)*+",
 }
+CARD_DIGITS = (16, 15, 14, 13, 17, 18, 19)  # the usual length first
 FIRST_YEAR, LAST_YEAR, BLOCK_YEARS = 1901, 2096, 28
 ROUNDS = 4
 _NUMERIC = "|".join(PATTERNS[k] for k in ("date", "address", "phone", "social", "card"))
@@ -102,6 +109,42 @@ def _card(v: str, key: str) -> str:
     return f"if(luhn_check(regexp_replace({v}, '[ -]', '')), {whole}, {v})"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is worked out once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _cards(run: str, key: str) -> str:
+    """Replace every valid card number that starts and ends at group borders of a run of digits.
+
+    From left to right, each group is marked with the number of groups of the
+    valid number that starts there; the marks then cut the run into numbers and
+    single groups. A number of unusual length gives way to one of 16 digits
+    that starts inside it. Where valid numbers overlap, the groups left over
+    are shifted on their own, so none of their digits stays.
+    """
+    most, usual = max(CARD_DIGITS), r"rlike r'^\d(?:[ -]?\d){15}$'"
+    stretches = ", ".join(rf"regexp_extract(ahead, r'^\d(?:[ -]?\d){{{n - 1}}}(?!\d)', 0)" for n in CARD_DIGITS)
+    valid = f"filter(array({stretches}), c -> c != '' and luhn_check(regexp_replace(c, '[ -]', '')))"
+    found = (f"transform(parts, (x, i) -> "
+             f"{_let('ahead', f'''array_join(slice(parts, i + 1, {most}), '')''', f'''coalesce(get({valid}, 0), '')''')})")
+    count = "size(split(c, '[ -]'))"
+    counts = (f"transform(found, (c, i) -> case when c = '' then 0 when not c {usual} "
+              f"and exists(slice(found, i + 2, {count} - 1), d -> d {usual}) then 0 else {count} end)")
+    reached = (f"array_contains(transform(slice(counts, i + 2 - least(i + 1, {most}), least(i + 1, {most})), "
+               f"(n, k) -> n + k >= least(i + 1, {most})), true)")
+    marked = (f"array_join(transform(parts, (x, i) -> concat(case when counts[i] > 0 then chr(96 + counts[i]) "
+              f"when {reached} then '+' else '=' end, x)), '')")
+    marks = f"a-{chr(96 + most)}+="
+    cut = "|".join([rf"{chr(96 + n)}\d++[ -]?(?:[{marks}]\d++[ -]?){{{n - 1}}}" for n in range(1, most + 1)] + [r"[+=]\d++[ -]?"])
+    number = "trim(trailing ' -' from held)"
+    changed = (f"case when part like '=%' then held when part like '+%' then {_shifted_text('held', key)} "
+               f"else concat({_let('card', number, _card('card', key))}, substr(held, char_length({number}) + 1)) end")
+    out = (f"array_join(transform(regexp_extract_all({marked}, r'{cut}', 0), "
+           f"part -> {_let('held', f'''regexp_replace(part, '[{marks}]', '')''', changed)}), '')")
+    return _let("parts", rf"regexp_extract_all({run}, r'\d+[ -]?', 0)", _let("found", found, _let("counts", counts, out)))
+
+
 def _after(v: str, lead: str, changed) -> str:
     """Keep what ``lead`` matches at the start and change the rest."""
     kept = f"regexp_extract({v}, {_quoted('^(?:' + lead + ')')}, 0)"
@@ -117,7 +160,7 @@ def _pseudonym(v: str, key: str) -> str:
                   f"{_after(v, secret_lead, lambda x: _shifted_text(x, key))})",
         "date": _date(v, key), "address": _address(v, key),
         "phone": _after(v, r"\+\d{1,3}[ .-]?|", lambda x: _shifted_text(x, key)),
-        "social": _shifted_text(v, key), "card": _card(v, key)}
+        "social": _shifted_text(v, key), "card": _cards(v, key)}
     return "case " + " ".join(f"when {_is(v, kind)} then {rule}" for kind, rule in rules.items()) + f" else {v} end"
 
 

@@ -53,6 +53,22 @@ def test_pseudonyms_keep_format_and_links(spark, odd_docs, odd_texts):
     assert same == dict(enumerate(odd_texts))
 
 
+def hidden(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_card_numbers_next_to_other_numbers(spark):
+    # Invented numbers; they are only valid by their check digit.
+    one, two = "4041894974608795", "4111 1111 1111 1111"
+    new_one, new_two = hidden(spark, [one, two])
+    assert one != new_one and two != new_two
+    frames = ["{0} {1}", "{1} {0}", "{1}-{0}", "5 {1}", "{0} 123", "7 {1} 123 {0}", "12 2024 {0}", "{0} 4041894974608796"]
+    assert hidden(spark, [f.format(one, two) for f in frames]) == [f.format(new_one, new_two) for f in frames]
+    dated, long = hidden(spark, [f"7 1984-02-29 {one}", "12 " * 20000 + one])
+    assert "1984-02-29" not in dated and dated.endswith(new_one) and long.endswith(new_one)
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(10227).selectExpr("date_format(date_add(date'1985-01-01', cast(id as int)), 'yyyy-MM-dd') text")
     assert pseudonyms.pseudonymize(days, "key").distinct().count() == 10227
