@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 _DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])"
 _ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-_PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)"
-_OTHER = f"{_DATE}|{_ADDRESS}|{_PHONE}|{_SOCIAL}"
+_LOCAL_PHONE = r"(?<![\d+])(?:(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}|\d{3} \d{3}[ .-]\d{4})(?!\d)"
+_OTHER = f"{_DATE}|{_ADDRESS}|{_LOCAL_PHONE}|{_SOCIAL}"
+# After a plus sign: 8 to 15 digits in any grouping, up to where another value starts.
+_NEXT = (rf"(?:\d|[ .-](?!(?<!\+\d{{1,3}}[ .-])(?:{_OTHER}|\d{{13}}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}))\d)")
+_PLUS_PHONE = rf"(?<![\d+])\+(?:\d{{1,3}}[ .-]?\(\d{{1,4}}\)[ .-]?\d{_NEXT}{{3,11}}|\d{_NEXT}{{7,14}})(?!\d)"
 # Patterns by kind, tried in this order. A card number is looked for inside its whole run of digit groups,
 # which is read once and ends where a value of another kind starts.
 PATTERNS = {
@@ -30,10 +33,11 @@ PATTERNS = {
     "secret": r"[=:](?<=(?i:password|passwd|token|secret|api_?key)\s{0,3}.)\s{0,3}[\x22']?[A-Za-z0-9+/_-]{8,}+",
     "date": _DATE,
     "address": _ADDRESS,
-    "phone": _PHONE,
+    "phone": f"(?:{_PLUS_PHONE}|{_LOCAL_PHONE})",
     "social": _SOCIAL,
     "card": rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHER})\d++)*+",
 }
+COUNTRY_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 CARD_DIGITS = (16, 15, 14, 13, 17, 18, 19)  # the usual length first
 FIRST_YEAR, LAST_YEAR, BLOCK_YEARS = 1901, 2096, 28
 ROUNDS = 4
@@ -159,7 +163,7 @@ def _pseudonym(v: str, key: str) -> str:
         "secret": f"if({hidden} rlike '^[0-9a-f]+$', {_after(v, secret_lead, lambda x: _shifted_text(x, key, 6))}, "
                   f"{_after(v, secret_lead, lambda x: _shifted_text(x, key))})",
         "date": _date(v, key), "address": _address(v, key),
-        "phone": _after(v, r"\+\d{1,3}[ .-]?|", lambda x: _shifted_text(x, key)),
+        "phone": _after(v, COUNTRY_CODE + "|", lambda x: _shifted_text(x, key)),
         "social": _shifted_text(v, key), "card": _cards(v, key)}
     return "case " + " ".join(f"when {_is(v, kind)} then {rule}" for kind, rule in rules.items()) + f" else {v} end"
 
@@ -168,8 +172,8 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with personal values in ``column`` replaced; other columns and row order stay.
 
     Covers e-mail addresses (the part before @), passwords and tokens after
-    their name, dates from 1901 to 2096, IPv4 addresses, phone numbers (not the
-    country code), social security numbers and card numbers. Values that fail
+    their name, dates from 1901 to 2096, IPv4 addresses, phone numbers (ten digits
+    in groups, or 8 to 15 after a plus sign; not the country code), social security numbers and card numbers. Values that fail
     their check are left as they are. A null text stays null. ``key`` is the
     secret that the permutation depends on.
     """

@@ -69,6 +69,16 @@ def test_card_numbers_next_to_other_numbers(spark):
     assert "1984-02-29" not in dated and dated.endswith(new_one) and long.endswith(new_one)
 
 
+def test_phone_numbers_in_any_grouping(spark):
+    # Invented numbers.
+    texts = ["555 123 4567", "+1 5551234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+15551234567", "+1 555 123 4567", "+49.30.123456"]
+    for text, new in zip(texts, hidden(spark, [f"call {t}, room 12" for t in texts])):
+        assert new.startswith("call " + text[:2].strip("5")) and new.endswith(", room 12") and len(new) == len(text) + 14
+        assert sum(a != b for a, b in zip(new[5:], text)) > 3
+    both = hidden(spark, ["+49 30 123456 4111 1111 1111 1111", "4111 1111 1111 1111"])
+    assert both[0].endswith(both[1]) and "123456" not in both[0]
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(10227).selectExpr("date_format(date_add(date'1985-01-01', cast(id as int)), 'yyyy-MM-dd') text")
     assert pseudonyms.pseudonymize(days, "key").distinct().count() == 10227
