@@ -11,8 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstrain.llm import exact, jobs, packing, pseudonyms, quality, simhash
+from gridstrain.llm.batches import saved
 from gridstrain.session import run_dir
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in the order of ``doc_id``.
+
+    Ids that differ in all rows are these numbers. Otherwise rows are sorted by
+    id and written with their numbers, so that later reads see the same ones.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return saved(rows.repartitionByRange("doc_id", ROW).sortWithinPartitions("doc_id", ROW).withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Numbered rows but those whose number is the ``doc_id`` of one in ``gone``; the numbers go."""
+    return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -20,14 +40,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each different text: the one with the largest id."""
-    return docs.join(exact.exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row for each different text: the one with the largest id, or one of those."""
+    rows = numbered(docs)
+    copies = exact.exact_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return without(rows, copies.where("not kept")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row for each group of near copies: the one with the smallest id, or one of those."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, radius=2)
+    return without(rows, groups.where("doc_id != component_id")).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

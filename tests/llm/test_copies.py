@@ -3,8 +3,10 @@
 import hashlib
 
 import numpy as np
+import pytest
 import xxhash
 
+import corpus_pipeline
 from gridstrain.llm import exact, simhash
 from gridstrain.llm.components import connected_components
 
@@ -86,3 +88,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(2, 61)}, **{i: 100 for i in range(101, 160)}}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_text_stays(spark, stage):
+    """Repeated rows, ids shared by different texts, and rows without an id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(5, a), (9, a), (5, b), (7, c), (7, c), (7, c), (None, d), (None, d)]
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(r["text"] for r in left) == [a, b, c, d]
+    assert {r["text"]: r["doc_id"] for r in left} == {a: 9 if stage is corpus_pipeline.drop_copies else 5, b: 5, c: 7, d: None}
