@@ -48,7 +48,7 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line that states a known licence."""
+    """Every notice of a known licence."""
     return licences.find_licences(table(spark, tables_dir, "documents"))
 
 

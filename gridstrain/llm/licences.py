@@ -1,17 +1,19 @@
-"""Finds licence notices in documents, line by line.
+"""Finds licence notices in the paragraphs of documents.
 
-A multinomial logistic regression over sparse word n-grams names the licence
-family of a line or calls it unknown. It is trained here, on variations of the
-notices below and, for the unknown class, on a bounded sample of the corpus'
-own lines; its probabilities are scaled on examples kept apart. A prediction
-only counts when the line is also close to one of the family's notices.
+Lines up to an empty one form a paragraph, so a notice may be wrapped or stand
+between other words. Each stretch of a paragraph that is close to a usual
+notice goes to a multinomial logistic regression over sparse word n-grams,
+which names its licence family or calls it unknown. It is trained here, on
+variations of the notices below and, for the unknown class, on a bounded sample
+of the corpus' own lines; its probabilities are scaled on examples kept apart.
 
-Only n-grams that occur in a notice carry weight, so a line without any is
-unknown without further work.
+A paragraph that lacks too many words of every notice is passed over without
+further work.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -130,22 +132,46 @@ def train(background: list[str], seed: int = 5, steps: int = 400) -> LineClassif
     return model
 
 
-def likeness(line: list[str], family: str) -> float:
-    """How much of the line and of the closest notice they share, as word pairs."""
-    own = set(zip(line, line[1:]))
-    best = 0.0
-    for notice in NOTICES[family]:
-        known = words(notice)
-        known = set(zip(known, known[1:]))
-        best = max(best, 2 * len(own & known) / max(1, len(own) + len(known)))
-    return best
+def paragraphs(text: str) -> Iterator[tuple[int, str]]:
+    """Each paragraph with the number of its first line."""
+    held: list[str] = []
+    for number, line in enumerate([*text.split("\n"), ""]):
+        if line.strip():
+            held.append(line)
+        elif held:
+            yield number - len(held), "\n".join(held)
+            held = []
+
+
+def stretches(parts: list[str], family: str, known: set[tuple[str, str]], closeness: float) -> Iterator[tuple[float, int, int, str]]:
+    """Likeness, first word, end and ``family`` of the stretches of ``parts`` close to a notice with the word pairs ``known``.
+
+    Likeness is the share of word pairs that stretch and notice have in common.
+    Of the stretches that start at one word, only the closest is given.
+    """
+    pairs = list(zip(parts, parts[1:]))
+    longest = int((2 / closeness - 1) * len(known) + 1e-9)
+    for start, pair in enumerate(pairs):
+        if pair not in known:
+            continue
+        common, best, end = set(), 0.0, start
+        for length, other in enumerate(pairs[start : start + longest], 1):
+            if other in known:
+                common.add(other)
+                close = 2 * len(common) / (length + len(known))
+                if close > best:
+                    best, end = close, start + length + 1
+        if best >= closeness:
+            yield best, start, end, family
 
 
 def find_licences(docs: DataFrame, least: float = 0.5, closeness: float = 0.8, sample_lines: int = 5000) -> DataFrame:
     """One row for each licence notice: ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``likeness``, ``notice``.
 
-    A line counts when its family has probability ``least`` and its likeness to
-    a notice is ``closeness``. The unknown class is trained on at most
+    ``line`` is where the notice starts and ``notice`` the lines it stands on. A
+    stretch of a paragraph counts when its family has probability ``least`` and
+    its likeness to a notice of that family is ``closeness``; of overlapping
+    ones the closest counts. The unknown class is trained on at most
     ``sample_lines`` lines of the corpus. Null and empty texts have no notice;
     repeated rows report theirs each.
     """
@@ -155,24 +181,38 @@ def find_licences(docs: DataFrame, least: float = 0.5, closeness: float = 0.8, s
     some = (texts.limit(sample_lines // 5).select(F.explode(F.slice(F.split("text", "\n"), 1, 5)).alias("line"))
             .where("not lower(line) rlike 'licen[cs]e|permission|redistribution'").select(F.substring("line", 1, 1000)).limit(sample_lines).collect())
     model = train([r[0] for r in some])
-    # A notice's word pairs; a line without any of them can't be close to a notice.
-    pairs = {p for notices in NOTICES.values() for n in notices for p in zip(words(n), words(n)[1:])}
-    rare = {w for p in pairs for w in p if w not in {"the", "of", "to", "a", "in", "and", "is", "are", "on", "this", "by", "with", "or", "it", "as", "you", "for", "use", "any", "may", "not", "#"}}
+    # Each notice with its words, its word pairs and how many words may be missing: each takes a pair away.
+    notices = []
+    for family, usual in NOTICES.items():
+        for parts in map(words, usual):
+            known = set(zip(parts, parts[1:]))
+            missing = len(known) - math.ceil(closeness / (2 - closeness) * len(known) - 1e-9)
+            notices.append((family, {*parts} - {"#"}, known, missing))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for number, line in enumerate(text.split("\n")):
-                    if rare.isdisjoint(re.split(r"[\W\d_]+", line.lower())):
-                        continue
-                    parts = words(line)
-                    if pairs.isdisjoint(zip(parts, parts[1:])):
+                for first, paragraph in paragraphs(text):
+                    there = set(re.split(r"[\W\d_]+", paragraph.lower()))
+                    near = [(family, known) for family, own, known, missing in notices if len(own - there) <= missing]
+                    if not near:
                         continue
-                    chance = model.probabilities([parts])[0]
-                    family = int(chance.argmax())
-                    if family and chance[family] >= least and (close := likeness(parts, FAMILIES[family])) >= closeness:
-                        held.append((doc, number, FAMILIES[family], float(chance[family]), close, line))
+                    places = list(_WORD.finditer(paragraph))
+                    parts = ["#" if m[0][0].isdigit() else m[0].lower() for m in places]
+                    taken = bytearray(len(parts))
+                    found = [s for family, known in near for s in stretches(parts, family, known, closeness)]
+                    for close, start, end, family in sorted(found, key=lambda s: (-s[0], s[1] - s[2], s[1])):
+                        if any(taken[start:end]):
+                            continue
+                        chance = model.probabilities([parts[start:end]])[0]
+                        if FAMILIES[int(chance.argmax())] != family or chance.max() < least:
+                            continue
+                        taken[start:end] = b"\1" * (end - start)
+                        begin = paragraph.rfind("\n", 0, places[start].start()) + 1
+                        stop = paragraph.find("\n", places[end - 1].end())
+                        held.append((doc, first + paragraph.count("\n", 0, begin), family, float(chance.max()), close,
+                                     paragraph[begin : stop if stop >= 0 else None]))
             columns = list(zip(*held)) or [()] * 6
             kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

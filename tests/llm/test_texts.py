@@ -95,6 +95,18 @@ def test_licence_lines_are_found(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == 0
 
 
+def test_notices_inside_and_across_lines_are_found(spark):
+    # Made-up documents around usual notices.
+    texts = ["\u00a9 2020 Jane Doe. Licensed under CC BY 4.0",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+             "files, to deal in it without restriction, including the rights to use, copy, modify, merge and publish copies of it.",
+             "Title\n\nThis work is licensed under the\nGNU General Public License, version 3, as of today.",
+             "one: Released under the MIT License\ntwo: Licensed under CC BY-SA 4.0", "Licensed under\n\nthe MIT License"]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"]) for r in found) == [
+        (0, 0, "CC BY"), (1, 0, "MIT"), (2, 2, "GPL"), (3, 0, "MIT"), (3, 1, "CC BY-SA")]
+
+
 def test_words_in_their_usual_order_are_likelier(spark, odd_docs):
     rng = random.Random(5)
     sentence = "the cat sat on a mat while rain fell".split()
