@@ -60,7 +60,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words can be told from their neighbours."""
-    return likelihood.score_documents(table(spark, tables_dir, "documents"))
+    return likelihood.score_documents(table(spark, tables_dir, "documents"), tokenizer_file())
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

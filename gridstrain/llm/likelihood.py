@@ -1,16 +1,16 @@
 """Scores documents by masked pseudo-likelihood.
 
-A small network predicts every word from the words on both sides. Each place
-of the window has its own embedding table; their sum passes a tanh layer and a
-softmax over word classes. The sum of the log-probabilities a document's words
-get is its score.
-
-The classes are the corpus' most frequent words, counted over all documents,
-and the shapes of all others. Training windows are a fixed share of all word
-places, so they grow with the corpus. They are written once; each round every
-partition trains its own copy of the network in numpy, and Spark averages the
-copies weight by weight. Only the average, whose size is fixed, comes to
-Spark's driver.
+A small network predicts every token from the tokens on both sides. The
+embeddings of the neighbours, scaled by their place in the window, are summed
+and pass a tanh layer. A two-level softmax over the whole vocabulary follows:
+first the token's block of the vocabulary, then the token within its block, so
+each token has a probability of its own. The sum of the log-probabilities a
+document's tokens get is its score.
+
+The softmax starts from the tokens' frequencies in all documents. Token ids are
+written once; each round every partition trains its own copy of the network in
+numpy, and the copies are averaged piece by piece. Only the average, whose size
+is that of the vocabulary, comes to Spark's driver.
 """
 
 from __future__ import annotations
@@ -18,179 +18,209 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstrain.llm.batches import bound_batches, saved, whole_texts
+from gridstrain.llm.batches import bound_batches, read_text_file, saved, whole_texts
+from gridstrain.llm.bpe import WordBpe, loaded
 
-FREQUENT, SIDE, HIDDEN = 320, 2, 24
+SIDE, HIDDEN = 2, 24
+ROUNDS, RATE = 3, 0.1
+FIRST_BATCH, BATCH = 256, 8192
 TRAINING_SHARE = 32  # one place in so many is a training example
-ROUNDS, BATCH, RATE = 3, 512, 0.15
-_SHAPES = 32
-_PAD = 0
-_FIRST_SHAPE = 1
-CLASSES = _FIRST_SHAPE + _SHAPES + FREQUENT
-_REMEMBERED = 300_000
-_SIZES = [(2 * SIDE, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+_PIECE = 8192
+_STEPS = np.array([s for s in range(-SIDE, SIDE + 1) if s])
 
 
-def shape(word: str) -> int:
-    """Class of a word that isn't frequent: length, capitals, digits and signs."""
-    length = min(len(word) - 1, 11) // 3
-    kind = 4 * (not word.isalpha()) + 2 * any(map(str.isdigit, word)) + (word.isupper() and len(word) > 1)
-    return _FIRST_SHAPE + 8 * length + kind
+def sizes(width: int) -> list[tuple[int, ...]]:
+    """Shapes of the network's arrays for ``width`` tokens; one more stands for the space around a text."""
+    block = block_size(width)
+    return [(width + 1, HIDDEN), (2 * SIDE, HIDDEN), (HIDDEN,), (HIDDEN, block), (block,), (block, HIDDEN, block), (block, block)]
 
 
-class Classes(dict):
-    """Class by word; those of words that are not frequent are worked out on demand."""
+def block_size(width: int) -> int:
+    """Tokens in a block, and blocks in the vocabulary."""
+    return int(np.ceil(np.sqrt(width)))
 
-    def __init__(self, frequent: list[str]):
-        self.frequent = frequent
-        super().__init__({w: _FIRST_SHAPE + _SHAPES + i for i, w in enumerate(frequent)})
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > _REMEMBERED:
-            self.clear()
-            self.__init__(self.frequent)
-        found = self[word] = shape(word)
-        return found
+def unpack(weights: np.ndarray, width: int) -> list[np.ndarray]:
+    """The network's arrays as views of one flat array."""
+    shapes = sizes(width)
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    return [part.reshape(s) for part, s in zip(np.split(weights, ends[:-1]), shapes)]
 
-    def of(self, text: str) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, text.split())), np.int16)
 
-
-def windows(classes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The neighbours of each place, ``SIDE`` to the left, then as many to the right."""
-    padded = np.concatenate([np.full(SIDE, _PAD, np.int16), classes, np.full(SIDE, _PAD, np.int16)])
-    steps = [s for s in range(2 * SIDE + 1) if s != SIDE]
-    return padded[places[:, None] + np.array(steps)]
-
-
-def unpack(weights: np.ndarray) -> list[np.ndarray]:
-    """The network's arrays from one flat array."""
-    ends = np.cumsum([int(np.prod(s)) for s in _SIZES])
-    return [part.reshape(s) for part, s in zip(np.split(weights, ends[:-1]), _SIZES)]
-
-
-def initial_weights(seed: int = 3) -> np.ndarray:
-    return np.random.default_rng(seed).normal(0, 0.1, sum(int(np.prod(s)) for s in _SIZES)).astype(np.float32)
-
-
-def hidden_values(arrays: list[np.ndarray], near: np.ndarray) -> np.ndarray:
-    tables, bias = arrays[:2]
-    hidden = bias + tables[0][near[:, 0]]
-    for i in range(1, near.shape[1]):
-        hidden += tables[i][near[:, i]]
-    return np.tanh(hidden, out=hidden)
-
-
-def word_logs(arrays: list[np.ndarray], near: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Log-probability of each place's own word."""
-    out, prior = arrays[2:]
-    scores = hidden_values(arrays, near) @ out
-    scores += prior
-    # Hidden values are within 1, which bounds the scores; only large ones need shifting before exp.
-    if np.abs(out).sum(0).max() + np.abs(prior).max() > 80:
-        scores -= scores.max(1, keepdims=True)
-    own = scores[np.arange(len(word)), word]
-    return own - np.log(np.exp(scores, out=scores).sum(1))
-
-
-def forward(arrays: list[np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of every class."""
-    hidden = hidden_values(arrays, near)
-    scores = hidden @ arrays[2] + arrays[3]
-    scores -= scores.max(1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-
-def train_on(weights: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Weights after one pass of stochastic gradient steps with per-weight rates."""
-    weights = weights.copy()
-    arrays, past = unpack(weights), unpack(np.full(len(weights), 1e-4, np.float32))
-    for at in range(0, len(word), BATCH):
-        x, y = near[at : at + BATCH], word[at : at + BATCH]
-        hidden, logs = forward(arrays, x)
-        error = np.exp(logs)
-        error[np.arange(len(y)), y] -= 1
-        error /= len(y)
-        inner = (error @ arrays[2].T) * (1 - hidden**2)
-        tables = np.zeros_like(arrays[0])
-        for i in range(x.shape[1]):
-            np.add.at(tables[i], x[:, i], inner)
-        for array, seen, slope in zip(arrays, past, (tables, inner.sum(0), hidden.T @ error, error.sum(0))):
-            seen += slope**2
-            array -= RATE * slope / np.sqrt(seen)
+def initial_weights(frequency: np.ndarray, seed: int = 3) -> np.ndarray:
+    """A network that gives each token its frequency, whatever stands around it."""
+    width, block = len(frequency), block_size(len(frequency))
+    weights = np.zeros(sum(int(np.prod(s)) for s in sizes(width)), np.float32)
+    table, scale, _, _, blocks, _, within = unpack(weights, width)
+    table[:] = np.random.default_rng(seed).normal(0, 0.1, table.shape)
+    scale[:] = 1
+    chance = np.full(block * block, 1e-12)
+    chance[:width] = 0.999 * frequency + 0.001 / width
+    chance = chance.reshape(block, block)
+    blocks[:] = np.log(chance.sum(1))
+    within[:] = np.log(chance / chance.sum(1, keepdims=True))
     return weights
 
 
-def frequent_words(texts: DataFrame) -> list[str]:
-    """The most frequent words of all documents; ties in alphabetical order."""
-    counts = texts.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word != ''").groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+def joined(ids: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of several texts with space around each, and the places of the tokens."""
+    gap = np.full(SIDE, width, "<u4").tobytes()
+    flat = np.frombuffer(gap + b"".join(i + gap for i in ids), "<u4").astype(np.int32)
+    return flat, np.flatnonzero(flat != width)
 
 
-def fit(texts: DataFrame, frequent: list[str]) -> np.ndarray:
-    """Averaged weights after ``ROUNDS`` rounds over all training windows."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = Classes(frequent)
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
+
+
+def by_value(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``values`` and where each new value starts in it."""
+    order = np.argsort(values, kind="stable")
+    return order, np.flatnonzero(np.diff(values[order], prepend=-1))
+
+
+def token_logs(arrays: list[np.ndarray], near: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Log-probability of each place's own token."""
+    table, scale, bias, to_block, blocks, to_token, within = arrays
+    hidden = np.tanh(bias + sum(table[near[:, i]] * scale[i] for i in range(2 * SIDE)))
+    block, place = np.divmod(token, len(blocks))
+    logs = log_softmax(hidden @ to_block + blocks)[np.arange(len(token)), block]
+    order, starts = by_value(block)
+    for rows in np.split(order, starts[1:]):
+        k = block[rows[0]]
+        logs[rows] += log_softmax(hidden[rows] @ to_token[k] + within[k])[np.arange(len(rows)), place[rows]]
+    return logs
+
+
+def _move(array: np.ndarray, past: np.ndarray, slope: np.ndarray) -> None:
+    past += slope**2
+    array -= RATE * slope / np.sqrt(past)
+
+
+def train_step(arrays: list[np.ndarray], past: list[np.ndarray], near: np.ndarray, token: np.ndarray) -> None:
+    """One gradient step with per-weight rates; ``past`` holds the sums of squared slopes."""
+    table, scale, bias, to_block, blocks, to_token, within = arrays
+    around = table[near]
+    hidden = np.tanh(bias + (around * scale).sum(1))
+    block, place = np.divmod(token, len(blocks))
+    error = np.exp(log_softmax(hidden @ to_block + blocks))
+    error[np.arange(len(token)), block] -= 1
+    inner = error @ to_block.T
+    _move(to_block, past[3], hidden.T @ error)
+    _move(blocks, past[4], error.sum(0))
+    order, starts = by_value(block)
+    for rows in np.split(order, starts[1:]):
+        k, own = block[rows[0]], hidden[rows]
+        error = np.exp(log_softmax(own @ to_token[k] + within[k]))
+        error[np.arange(len(rows)), place[rows]] -= 1
+        inner[rows] += error @ to_token[k].T
+        _move(to_token[k], past[5][k], own.T @ error)
+        _move(within[k], past[6][k], error.sum(0))
+    inner *= 1 - hidden**2
+    slopes = (inner[:, None] * scale).reshape(-1, HIDDEN)
+    _move(scale, past[1], (inner[:, None] * around).sum(0))
+    _move(bias, past[2], inner.sum(0))
+    order, starts = by_value(near.ravel())
+    seen, slope = near.ravel()[order[starts]], np.add.reduceat(slopes[order], starts)
+    past[0][seen] += slope**2
+    table[seen] -= RATE * slope / np.sqrt(past[0][seen])
+
+
+def pieces(seen: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A partition's flat array, cut up, with the number of tokens it comes from."""
+    cut = [values[at : at + _PIECE].astype(np.float32).tobytes() for at in range(0, len(values), _PIECE)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(cut)), pa.int32()), pa.array([seen] * len(cut), pa.int64()), pa.array(cut, pa.binary())],
+                                     ["piece", "seen", "part"])
+
+
+def averaged(copies: DataFrame) -> np.ndarray | None:
+    """Mean of all partitions' arrays by the tokens they have seen; nothing without tokens."""
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(part, np.float32).astype(float) for n, part in zip(rows["seen"], rows["part"]))
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "part": [(total / rows["seen"].sum()).astype(np.float32).tobytes()]})
+
+    held = copies.groupBy("piece").applyInPandas(mean, "piece int, part binary").collect()
+    return np.frombuffer(b"".join(bytes(r["part"]) for r in sorted(held, key=lambda r: r["piece"])), np.float32) if held else None
+
+
+def fit(coded: DataFrame, width: int) -> np.ndarray:
+    """Averaged weights after ``ROUNDS`` rounds over the documents' token ids."""
+    kind = "piece int, seen long, part binary"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width, np.int64)
         for batch in batches:
-            near, word = [np.zeros((0, 2 * SIDE), np.int16)], [np.zeros(0, np.int16)]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = classes.of(text)
-                places = np.arange(doc % TRAINING_SHARE, len(own), TRAINING_SHARE)
-                near.append(windows(own, places))
-                word.append(own[places])
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(near).tobytes()]), pa.array([np.concatenate(word).tobytes()])],
-                                             ["near", "word"])
-
-    examples = saved(texts.mapInArrow(cut, "near binary, word binary"))
-    weights = initial_weights()
-    for turn in range(ROUNDS):
-        def train(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            own, seen = start, 0
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=width)
+        if total.any():
+            yield from pieces(int(total.sum()), total / total.sum())
+
+    frequency = averaged(coded.select("ids").mapInArrow(count, kind))
+    weights = initial_weights(np.full(width, 1 / width) if frequency is None else frequency)
+    for turn in range(ROUNDS if frequency is not None else 0):
+        start = coded.sparkSession.sparkContext.broadcast(weights)
+
+        def train(batches: Iterator[pa.RecordBatch], start=start, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            own, seen = start.value.copy(), 0
+            arrays, past = unpack(own, width), unpack(np.ones(len(own), np.float32), width)
             for batch in batches:
-                for near, word in zip(*(c.to_pylist() for c in batch.columns)):
-                    word = np.frombuffer(word, np.int16)
-                    own = train_on(own, np.frombuffer(near, np.int16).reshape(len(word), 2 * SIDE), word)
-                    seen += len(word)
+                flat, places = joined(batch.column(0).to_pylist(), width)
+                places = places[turn::TRAINING_SHARE]
+                at = 0
+                while at < len(places):
+                    # Steps are small at first and grow with what has been seen.
+                    now = places[at : at + min(BATCH, max(FIRST_BATCH, seen // 16))]
+                    train_step(arrays, past, flat[now[:, None] + _STEPS], flat[now])
+                    at += len(now)
+                    seen += len(now)
             if seen:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([seen], pa.int64()), pa.array([own], pa.list_(pa.float32()))], ["seen", "weights"])
-
-        copies = examples.mapInArrow(train, "seen long, weights array<float>")
-        mean = (copies.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
-                .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toPandas())
-        if len(mean):
-            weights = mean.sort_values("place")["weight"].to_numpy(np.float32)
+                yield from pieces(seen, own)
+
+        mean = averaged(coded.select("ids").mapInArrow(train, kind))
+        weights = weights if mean is None else mean
     return weights
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_likelihood`` (their sum) and ``mean_log_likelihood``.
+def score_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all tokens) and ``mean_log_likelihood`` (by word).
 
-    The model is trained on ``docs`` themselves. Every word of every document
+    The model is trained on ``docs`` themselves. Every token of every document
     is scored. Null and empty texts have no words, a sum of 0 and no mean.
     """
     bound_batches(docs.sparkSession)
-    texts = whole_texts(docs)
-    frequent = frequent_words(texts)
-    weights = fit(texts, frequent)
+    text = read_text_file(tokenizer_file)
+    spec, width = docs.sparkSession.sparkContext.broadcast(text), WordBpe(text).width
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = loaded(spec.value)
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(t.split()) for t in texts], pa.int64()), pa.array(bpe.encode_batch(texts), pa.binary())],
+                ["doc_id", "n_words", "ids"])
+
+    coded = saved(whole_texts(docs).mapInArrow(encode, "doc_id long, n_words long, ids binary"))
+    weights = docs.sparkSession.sparkContext.broadcast(fit(coded, width))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, arrays = Classes(frequent), unpack(weights)
+        arrays = unpack(weights.value, width)
         for batch in batches:
-            total, count = [], []
-            for text in batch.column(1).to_pylist():
-                own, found = classes.of(text), 0.0
-                for at in range(0, len(own), BATCH):
-                    places = np.arange(at, min(at + BATCH, len(own)))
-                    found += float(word_logs(arrays, windows(own, places), own[places]).sum(dtype=np.float64))
-                total.append(found)
-                count.append(len(own))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count, pa.int64()), pa.array(total, pa.float64())],
+            ids = batch.column(2).to_pylist()
+            flat, places = joined(ids, width)
+            logs = np.zeros(len(places) + 1)
+            for at in range(0, len(places), BATCH):
+                now = places[at : at + BATCH]
+                logs[at + 1 : at + 1 + len(now)] = token_logs(arrays, flat[now[:, None] + _STEPS], flat[now])
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            total = np.diff(np.cumsum(logs)[ends])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(total, pa.float64())],
                                              ["doc_id", "n_words", "log_likelihood"])
 
-    return (texts.mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
+    return (coded.mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
             .withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

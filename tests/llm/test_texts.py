@@ -107,17 +107,28 @@ def test_notices_inside_and_across_lines_are_found(spark):
         (0, 0, "CC BY"), (1, 0, "MIT"), (2, 2, "GPL"), (3, 0, "MIT"), (3, 1, "CC BY-SA")]
 
 
-def test_words_in_their_usual_order_are_likelier(spark, odd_docs):
+def test_words_in_their_usual_order_are_likelier(spark, odd_docs, vocabulary):
     rng = random.Random(5)
     sentence = "the cat sat on a mat while rain fell".split()
     rows = [(i, " ".join(sentence * 30)) for i in range(300)] + [(1000, " ".join(rng.sample(sentence * 30, 270)))]
     found = {r["doc_id"]: r["mean_log_likelihood"] for r in likelihood.score_documents(
-        spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(2), vocabulary).collect()}
     assert found[0] > found[1000] + 0.5
-    odd = {r["doc_id"]: r for r in likelihood.score_documents(odd_docs).collect()}
+    odd = {r["doc_id"]: r for r in likelihood.score_documents(odd_docs, vocabulary).collect()}
     assert odd[0]["n_words"] == odd[1]["n_words"] == 0 and odd[0]["mean_log_likelihood"] is None and odd[12]["n_words"] == 4000
 
 
+def test_rare_words_have_their_own_likelihood(spark, vocabulary):
+    """Two words of one shape, one twenty times as frequent, among many others."""
+    rng = random.Random(2)
+    common = [a + b for a in "bcdfghklmnprst" for b in ("ad", "en", "ig", "ot", "un", "ar", "el", "im", "op", "us") for _ in range(3)]
+    rows = [(i, " ".join(rng.choices(common, k=60) + ["garden"] * (i % 5 == 0) + ["wizard"] * (i % 100 == 0))) for i in range(400)]
+    rows += [(1000, "garden"), (1001, "wizard")]
+    found = {r["doc_id"]: r["log_likelihood"] for r in likelihood.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(2), vocabulary).collect()}
+    assert found[1000] > found[1001] + 1
+
+
 def test_quality_on_held_out_labels(spark, sf_dir, odd_docs, no_docs):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(docs, labels)
