@@ -9,7 +9,8 @@ document's tokens get is its score.
 
 The softmax starts from the tokens' frequencies in all documents. Token ids are
 written once; each round every partition trains its own copy of the network in
-numpy, and the copies are averaged piece by piece. Only the average, whose size
+numpy on the next share of its places, so that all are used once, and the copies
+are averaged piece by piece. Only the average, whose size
 is that of the vocabulary, comes to Spark's driver.
 """
 
@@ -29,7 +30,6 @@ from gridstrain.llm.bpe import WordBpe, loaded
 SIDE, HIDDEN = 2, 24
 ROUNDS, RATE = 3, 0.1
 FIRST_BATCH, BATCH = 256, 8192
-TRAINING_SHARE = 32  # one place in so many is a training example
 _PIECE = 8192
 _STEPS = np.array([s for s in range(-SIDE, SIDE + 1) if s])
 
@@ -171,7 +171,7 @@ def fit(coded: DataFrame, width: int) -> np.ndarray:
             arrays, past = unpack(own, width), unpack(np.ones(len(own), np.float32), width)
             for batch in batches:
                 flat, places = joined(batch.column(0).to_pylist(), width)
-                places = places[turn::TRAINING_SHARE]
+                places = places[turn::ROUNDS]
                 at = 0
                 while at < len(places):
                     # Steps are small at first and grow with what has been seen.

@@ -118,6 +118,13 @@ def test_words_in_their_usual_order_are_likelier(spark, odd_docs, vocabulary):
     assert odd[0]["n_words"] == odd[1]["n_words"] == 0 and odd[0]["mean_log_likelihood"] is None and odd[12]["n_words"] == 4000
 
 
+def test_short_documents_are_learnt_from(spark, vocabulary):
+    """Only short texts, whose ids are all 31 above a multiple of 32; frequency alone gives each of nine words -2.2."""
+    rows = [(32 * i + 31, "the cat sat on a mat while rain fell") for i in range(8000)]
+    found = likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), vocabulary)
+    assert found.agg(F.min("mean_log_likelihood")).first()[0] > -1.5
+
+
 def test_rare_words_have_their_own_likelihood(spark, vocabulary):
     """Two words of one shape, one twenty times as frequent, among many others."""
     rng = random.Random(2)
