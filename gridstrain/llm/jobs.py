@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstrain.llm import bpe, exact, licences, likelihood, neighbours, packing, pseudonyms, quality, simhash, substrings
+from gridstrain.llm import bpe, collocations, exact, jaccard, licences, likelihood, neighbours, packing, pseudonyms, quality, simhash, substrings, whitening
 
 KEY_SETTING = "spark.gridstrain.pseudonymKey"
 
@@ -72,13 +72,32 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing all repeated 400-byte strings takes from each document."""
+    """What removing all repeated 400-byte strings takes from each document, and the text that is left.
+
+    Removal works on bytes, so ``text`` has a replacement mark where a character was cut.
+    """
     cut = substrings.remove_repeats(table(spark, tables_dir, "documents"), length=400)
     kept = F.length("kept").cast("long")
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
-                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones."""
     return quality.score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their four main axes, in standard deviations."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"), components=4, scale=256).withColumnRenamed("id", "vec_id")
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.find_collocations(table(spark, tables_dir, "documents"), least=100, most=2000)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.similar_documents(table(spark, tables_dir, "documents"), length=5)
