@@ -25,7 +25,7 @@ from gridstrain.operators import scoring
 from gridstrain.operators.training import TrainingResult
 from gridstrain.operators.training import train_and_select as run_training
 from gridstrain.session import run_dir, shared_dir
-from gridstrain.sources.store import ModelBundle, bundle_complete, load_bundle, save_bundle
+from gridstrain.sources.store import ModelBundle, current_version, load_bundle, save_bundle
 from gridstrain.sources.tables import read_table, write_table
 
 
@@ -84,13 +84,12 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def run_train_and_select(spark: SparkSession, hourly: DataFrame, out_path: str) -> TrainingResult:
-    """The training run with its outputs: the winner with calibration and
-    metadata under ``out_path``, the candidates' metrics, and the series left
-    out for too few rows."""
+    """The training run with its outputs, saved as the current version under
+    ``out_path``: the winner with calibration and metadata, the ``candidates``'
+    metrics, and the series ``left_out`` for too few rows."""
     result = run_training(spark, hourly)
-    save_bundle(spark, out_path, result.models[result.winner], result.calibration, result.metadata)
-    write_table(result.results, os.path.join(out_path, "candidates"))
-    write_table(result.left_out, os.path.join(out_path, "left_out"))
+    save_bundle(spark, out_path, result.models[result.winner], result.calibration, result.metadata,
+                {"candidates": result.results, "left_out": result.left_out})
     return result
 
 
@@ -98,13 +97,13 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train both candidates, keep and save the winner; one row per candidate."""
     path = model_path(spark, tables_dir)
     run_train_and_select(spark, _history(spark, tables_dir), path)
-    return spark.read.parquet(os.path.join(path, "candidates"))
+    return spark.read.parquet(os.path.join(current_version(spark, path), "candidates"))
 
 
 def demand_model(spark: SparkSession, tables_dir: str) -> ModelBundle:
     """The saved model for ``tables_dir``, training it first when absent."""
     path = model_path(spark, tables_dir)
-    if not bundle_complete(spark, path):
+    if current_version(spark, path) is None:
         run_train_and_select(spark, _history(spark, tables_dir), path)
     return load_bundle(spark, path)
 
