@@ -3,8 +3,8 @@
 Inputs are hourly tables (one row per site and hour, repeated rows allowed).
 Row-offset windows run per (site, chunk of rows) with the rows before each
 chunk copied in, so a series of any length spreads over many tasks.
-All statistics are partial aggregates (``regr_*``, ``percentile_approx``) or
-exact ``percentile`` over those bounded hourly groups.
+Statistics are partial aggregates (``regr_*``, ``percentile_approx``); exact
+percentiles are selected by rank, part by part.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gridstrain.functions.stats import ols_intercept, ols_slope, p_value_udf, pearson, t_test_p_value
 from gridstrain.functions.text import finding_sentence
+from gridstrain.operators.quantiles import exact_percentiles
 from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, series_index
 
 # Lags, in rows (hours of a gap-free hourly series), tried by the lag analysis.
@@ -61,10 +62,12 @@ def series_profile(hourly: DataFrame, keys: list[str] | None = None, lags: list[
     ]
     for k in lags:
         aggs += [F.regr_count(y, F.col(f"_t{k}")).alias(f"_n{k}"), pearson(y, F.col(f"_t{k}")).alias(f"_r{k}")]
-    if percentiles:
-        aggs += [F.percentile("demand_mw", [0.70, 0.85, 0.95]).alias("demand_pct"),
-                 F.percentile("temp_f", [0.70, 0.85, 0.95]).alias("temp_pct")]
     prof = lagged.groupBy(*keys).agg(*aggs)
+    if percentiles:
+        both = hourly.select(*keys, F.explode(F.array(F.struct(F.lit("demand_pct").alias("_of"), y.alias("_value")),
+                                                      F.struct(F.lit("temp_pct").alias("_of"), x.alias("_value")))).alias("_p")).select(*keys, "_p.*")
+        ranked = exact_percentiles(both, [*keys, "_of"], "_value", [0.70, 0.85, 0.95])
+        prof = prof.join(ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("_of") == n, F.col("q"))).alias(n) for n in ("demand_pct", "temp_pct")]), keys, "left")
     all_lags = F.array(*[F.struct(F.lit(k).alias("lag_hours"), F.col(f"_n{k}").alias("n_pairs"),
                                   F.col(f"_r{k}").alias("r"), F.round(F.col(f"_r{k}"), 4).alias("pearson_r"))
                          for k in lags])
@@ -297,12 +300,9 @@ def risk_thresholds(hourly: DataFrame, keys: list[str] | None = None) -> DataFra
 
 def thresholds_of(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Calibration percentiles, minimum and maximum of ``demand_mw`` per key."""
-    qs = [q / 100.0 for q in THRESHOLD_PERCENTILES]
-    agg = rows.groupBy(*keys).agg(F.percentile("demand_mw", qs).alias("q"),
-                                  F.min("demand_mw").alias("demand_min"),
-                                  F.max("demand_mw").alias("demand_max"))
-    return agg.select(*keys, *[F.col("q")[i].alias(f"p{p}") for i, p in enumerate(THRESHOLD_PERCENTILES)],
-                      "demand_min", "demand_max")
+    ranked = exact_percentiles(rows, keys, "demand_mw", [q / 100.0 for q in THRESHOLD_PERCENTILES])
+    return ranked.select(*keys, *[F.col("q")[i].alias(f"p{p}") for i, p in enumerate(THRESHOLD_PERCENTILES)],
+                         F.col("low").alias("demand_min"), F.col("high").alias("demand_max"))
 
 
 # Percentages 1/400 apart: in a series under 400 rows the one nearest to a rank
