@@ -14,7 +14,7 @@ across days, so no site's feed sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.time import calendar_columns, floor_to_minutes
@@ -45,3 +45,25 @@ def latest_readings(clean: DataFrame, every_minutes: int = POLL_MINUTES,
     cal = calendar_columns(F.col("poll_time"))
     return won.select("site", "poll_time", "reading_time", "temp_f", cal["hour"].alias("hour"),
                       cal["day_of_week"].alias("day_of_week"), cal["month"].alias("month"))
+
+
+def poll_revisions(clean: DataFrame, every_minutes: int = POLL_MINUTES, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Per site and poll time, how often readings that arrived after the poll replaced its choice.
+
+    In order of arrival, a poll takes its first reading, then each one with a
+    later time than the one it has. ``revisions`` counts replacements that
+    arrived after the poll's own time; ``filled_late`` says that the first
+    reading did, so there was nothing to use in time; ``settled_at`` is when the
+    last choice arrived. The fold runs over one poll's readings, an hour's worth.
+    """
+    step = F.expr(f"INTERVAL {every_minutes} MINUTES")
+    first = F.timestamp_add("MINUTE", F.lit(every_minutes), floor_to_minutes(F.col("timestamp"), every_minutes))
+    last = floor_to_minutes(F.timestamp_add("MINUTE", F.lit(lookback_minutes), F.col("timestamp")), every_minutes)
+    seen = clean.select("site", "seq", "timestamp", "received_at", F.explode(F.sequence(first, last, step)).alias("poll_time"))
+    before = F.max("timestamp").over(Window.partitionBy("site", "poll_time").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (seen.withColumn("before", before).where("before is null or timestamp > before")
+              .withColumn("late", F.col("received_at") > F.col("poll_time")))
+    return chosen.groupBy("site", "poll_time").agg(
+        F.count_if(F.col("late") & F.col("before").isNotNull()).alias("revisions"),
+        F.bool_or(F.col("late") & F.col("before").isNull()).alias("filled_late"),
+        F.max_by("received_at", "timestamp").alias("settled_at"))

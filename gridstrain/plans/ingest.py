@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridstrain.operators import gaps
 from gridstrain.operators import ingest as ops
 from gridstrain.session import run_dir
 from gridstrain.sources.tables import read_observations as read_observations_file
@@ -129,3 +130,8 @@ def ingest_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_table(spark, tables_dir, "temperature_feed")
     d = read_table(spark, tables_dir, "demand_feed")
     return ops.provenance(t, d, ops.build_combined(t, d), ops.source_mismatch(t, d))
+
+
+def lost_hours(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Per site, ranges of hours that the combined table lacks, with the side that was missing."""
+    return gaps.lost_hours(*(read_table(spark, tables_dir, n) for n in ("sites", "temperature_feed", "demand_feed")), start, end)

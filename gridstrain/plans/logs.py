@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstrain.operators import accuracy
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import logs as ops
 from gridstrain.session import run_dir
@@ -70,6 +71,12 @@ def activity_feed_filled(spark: SparkSession, tables_dir: str, window_start: str
     return feed.unionByName(fill)
 
 
+def decision_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, logged predictions against observed demand, and alerts against hours of real strain."""
+    return accuracy.decision_accuracy(_log(spark, tables_dir), *(read_table(spark, tables_dir, n) for n in (
+        "demand_feed", "risk_calibration", "sites")))
+
+
 def alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which proposed alerts each site's cooldown admits."""
     return alert_ops.alert_cooldown(read_table(spark, tables_dir, "alert_requests"),

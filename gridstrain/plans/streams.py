@@ -92,6 +92,18 @@ def stream_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_revision(read_batches(spark, os.path.join(out, "readings")), ["site", "poll_time"])
 
 
+def run_poll_revisions(feed_stream: DataFrame, out_dir: str) -> DataFrame:
+    """Count revisions until the landed readings are consumed; return the latest count of each poll."""
+    spark = feed_stream.sparkSession
+    run_available(jobs.start_poll_revisions(spark, feed_stream, out_dir, os.path.join(out_dir, "_checkpoint")))
+    return latest_revision(read_batches(spark, os.path.join(out_dir, "revisions")), ["site", "poll_time"])
+
+
+def stream_polls_revised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and poll, how many times late readings revised the chosen reading."""
+    return run_poll_revisions(_stream(spark, tables_dir, "temperature_feed"), run_dir(spark, "poll-revisions"))
+
+
 def stream_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live decisions per site and poll from the saved model; alerts go to the run's outbox."""
     bundle = demand_model(spark, tables_dir)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ from gridstrain.functions.text import decision_line, minute_text
 from gridstrain.operators import alerts as alert_ops
 from gridstrain.operators import ingest as ingest_ops
 from gridstrain.operators import scoring
-from gridstrain.operators.polls import latest_readings
+from gridstrain.operators.polls import latest_readings, poll_revisions
 from gridstrain.operators.series import epoch_micros
 from gridstrain.sources import payloads as dec
 from gridstrain.streaming.core import batch_path, latest_state, read_days, write_batch, write_days
@@ -182,19 +183,58 @@ def _hour_no(ts: str) -> F.Column:
     return F.floor(epoch_micros(ts) / HOUR_MICROS)
 
 
-def _recompute_polls(raw: DataFrame, touched: DataFrame) -> DataFrame:
-    """Latest-reading polls that readings in the ``touched`` site hours can change.
+def _recompute_polls(raw: DataFrame, touched: DataFrame, polls_of: Callable[[DataFrame], DataFrame] = latest_readings) -> DataFrame:
+    """Polls, as ``polls_of`` makes them of clean readings, that readings in the ``touched`` site hours can change.
 
     A reading counts for polls up to an hour later. Those lie in its own hour
     and the next, and look back on readings from the hour before it on.
     """
     needed = raw.withColumn("hour_no", _hour_no("timestamp")).join(_near(touched, range(-1, 2)), ["site", "hour_no"], "left_semi")
-    polls = latest_readings(ingest_ops.clean_temperature(needed.drop("hour_no")))
+    polls = polls_of(ingest_ops.clean_temperature(needed.drop("hour_no")))
     # A poll on the hour looks back on the hour that ends there.
     before = F.floor((epoch_micros("poll_time") - 1) / HOUR_MICROS)
     return polls.withColumn("hour_no", before).join(_near(touched, range(0, 2)), ["site", "hour_no"], "left_semi").drop("hour_no")
 
 
+@dataclass
+class Landed:
+    """A micro-batch's readings in the raw table by day."""
+    days: set[dt.date]      # its days, and those before and after
+    raw: DataFrame          # everything of these days up to this batch
+    own: DataFrame          # the batch itself
+    touched: DataFrame      # its site hours
+
+
+def _land(spark: SparkSession, batch: DataFrame, batch_id: int, raw_root: str) -> Landed | None:
+    """Add a micro-batch to the raw table; nothing if it is empty."""
+    write_days(batch, raw_root, batch_id, "timestamp")
+    batch_days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
+    if not batch_days:
+        return None
+    days = {d + dt.timedelta(days=n) for d in batch_days for n in (-1, 0, 1)}
+    raw = read_days(spark, raw_root, batch.schema, days)
+    own = raw.where(F.col("batch") == batch_id)
+    return Landed(days, raw.where(F.col("batch") <= batch_id).drop("batch"), own, own.select("site", _hour_no("timestamp").alias("hour_no")).distinct())
+
+
+def start_poll_revisions(spark: SparkSession, feed_stream: DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep count, per poll, of how often late readings revised its choice.
+
+    Raw readings are landed by day; each micro-batch counts anew the polls it
+    can change, over all that has arrived for them, into ``out_dir/revisions``.
+    So no reading is too late, and how the feed is cut or where a run stopped
+    makes no difference.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        landed = _land(spark, batch, batch_id, os.path.join(out_dir, "raw"))
+        if landed:
+            write_batch(_recompute_polls(landed.raw, landed.touched, poll_revisions), os.path.join(out_dir, "revisions"), batch_id)
+
+    writer = feed_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")).start()
+
+
 def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str, checkpoint: str,
                      model: PipelineModel | None = None, calibration: DataFrame | None = None,
                      sites: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
@@ -209,21 +249,16 @@ def start_monitoring(spark: SparkSession, feed_stream: DataFrame, out_dir: str,
     without a usable reading are skipped and counted in ``poll_log``.
     """
     raw_root, requests_root = os.path.join(out_dir, "raw"), os.path.join(out_dir, "alert_requests")
-    feed_schema = feed_stream.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_days(batch, raw_root, batch_id, "timestamp")
-        batch_days = [r[0] for r in batch.select(F.to_date("timestamp")).distinct().collect()]
-        if not batch_days:
+        landed = _land(spark, batch, batch_id, raw_root)
+        if landed is None:
             return
-        days = {d + dt.timedelta(days=n) for d in batch_days for n in (-1, 0, 1)}
-        raw = read_days(spark, raw_root, feed_schema, days)
-        landed = raw.where(F.col("batch") == batch_id)
-        skipped = landed.groupBy("site").agg(F.count_if(
+        days = landed.days
+        skipped = landed.own.groupBy("site").agg(F.count_if(
             F.col("temp_f").isNull() | F.isnan("temp_f")).alias("unusable_readings"))
         write_batch(skipped, os.path.join(out_dir, "poll_log"), batch_id)
-        touched = landed.select("site", _hour_no("timestamp").alias("hour_no")).distinct()
-        polls = _recompute_polls(raw.where(F.col("batch") <= batch_id).drop("batch"), touched)
+        polls = _recompute_polls(landed.raw, landed.touched)
         write_batch(polls, os.path.join(out_dir, "readings"), batch_id)
         if model is None:
             return

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridstrain import schemas
 from gridstrain.operators import alerts, ingest, logs
-from gridstrain.operators.polls import latest_readings
+from gridstrain.operators.polls import latest_readings, poll_revisions
 from gridstrain.plans import streams
 from gridstrain.sources import payloads as dec
 from gridstrain.sources.tables import read_table
@@ -128,6 +128,14 @@ def test_latest_reading_stream_equals_batch(spark, tables, tmp_path):
     _same(_multiset(got, cols), _multiset(exp, cols))
 
 
+def test_poll_revisions_do_not_depend_on_batches(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    got = _two_runs(spark, tables, "temperature_feed", tmp_path, lambda s: streams.run_poll_revisions(s, out))
+    exp = poll_revisions(ingest.clean_temperature(read_table(spark, tables, "temperature_feed")))
+    assert exp.where("revisions > 0").count() and exp.where("filled_late").count()
+    _same(_multiset(got, exp.columns), _multiset(exp, exp.columns))
+
+
 def test_hourly_temperature_stream_closes_hours(spark, tables):
     got = streams.stream_hourly_temperature(spark, tables)
     batch = ingest.hourly_temperature(ingest.clean_temperature(read_table(spark, tables, "temperature_feed")))
