@@ -359,32 +359,34 @@ def _append_lines(spark: SparkSession, decisions: DataFrame, root: str, batch_id
 
 # ------------------------------------------------------------- hourly streams
 
+def _first_arrivals(feed: DataFrame, delay: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Per reading key the values that arrived first (smallest ``seq``), once its hour ``w`` has closed."""
+    return (feed.withColumn("event_time", F.col("timestamp").cast("timestamp")).withWatermark("event_time", delay)
+            .groupBy(*keys, F.window("event_time", "1 hour").alias("first_w")).agg(*[F.min_by(v, "seq").alias(v) for v in values]))
+
+
 def _hourly_temperature_windows(feed: DataFrame, delay: str) -> DataFrame:
-    ts = F.col("timestamp").cast("timestamp")
-    clean = (feed.withColumn("event_time", ts).withWatermark("event_time", delay)
-             .dropDuplicatesWithinWatermark(["site", "timestamp", "location"])
+    clean = (_first_arrivals(feed, delay, ["site", "timestamp", "location"], ["temp_f", "temp_c"])
              .filter(F.col("temp_f").isNotNull() & ~F.isnan("temp_f")))
-    return (clean.groupBy("site", F.window("event_time", "1 hour").alias("w"))
+    return (clean.groupBy("site", F.window("first_w", "1 hour").alias("w"))
             .agg(F.avg("temp_f").alias("temp_f"),
                  F.avg(F.nanvl("temp_c", F.lit(None).cast("double"))).alias("temp_c"),
                  F.count(F.lit(1)).alias("readings")))
 
 
 def _hourly_demand_windows(feed: DataFrame, delay: str) -> DataFrame:
-    ts = F.col("timestamp").cast("timestamp")
     d = F.col("demand_mw")
-    clean = (feed.withColumn("event_time", ts).withWatermark("event_time", delay)
-             .dropDuplicatesWithinWatermark(["site", "timestamp", "region"])
+    clean = (_first_arrivals(feed, delay, ["site", "timestamp", "region"], ["demand_mw"])
              .filter(d.isNotNull() & ~F.isnan(d) & (d > 0)))
-    return (clean.groupBy("site", F.window("event_time", "1 hour").alias("w"))
+    return (clean.groupBy("site", F.window("first_w", "1 hour").alias("w"))
             .agg(F.avg("demand_mw").alias("demand_mw"), F.count(F.lit(1)).alias("values")))
 
 
 def hourly_temperature_stream(feed: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly mean temperature per site, emitted once the hour closes: the
-    watermark trails the latest reading time by ``delay``. Re-deliveries of a
-    reading key are dropped while it is within the watermark, and unusable
-    values are skipped."""
+    watermark trails the latest reading time by ``delay``. Of copies and
+    corrections of a reading the first arrival counts, and unusable values are
+    skipped, as in the batch job; only readings later than ``delay`` are missing."""
     return _hourly_temperature_windows(feed, delay).select(
         "site", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
         "temp_f", "temp_c", "readings")

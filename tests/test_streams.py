@@ -141,8 +141,9 @@ def test_hourly_temperature_stream_closes_hours(spark, tables):
     batch = ingest.hourly_temperature(ingest.clean_temperature(read_table(spark, tables, "temperature_feed")))
     joined = got.join(batch.withColumnRenamed("temp_f", "b"), ["site", "timestamp"])
     assert got.count() > 0
-    close = joined.filter(F.abs(F.col("temp_f") - F.col("b")) < 1e-6).count()
-    assert close >= 0.95 * got.count()
+    assert joined.filter(F.abs(F.col("temp_f") - F.col("b")) < 1e-9).count() == got.count()
+    # All but the hours within the delay of the latest reading have closed.
+    assert batch.count() - got.count() <= 4 * batch.select("site").distinct().count()
 
 
 def test_decisions_stream_equals_batch(spark, tables, tmp_path):
@@ -174,9 +175,9 @@ def test_align_stream_emits_closed_aligned_hours(spark, tables):
     assert n > 0
     assert got.join(batch, ["site", "timestamp"], "left_anti").count() == 0
     close = (got.alias("g").join(batch.alias("b"), ["site", "timestamp"])
-             .filter((F.abs(F.col("g.temp_f") - F.col("b.temp_f")) < 1e-6)
-                     & (F.abs(F.col("g.demand_mw") - F.col("b.demand_mw")) < 1e-6)).count())
-    assert close >= 0.95 * n
+             .filter((F.abs(F.col("g.temp_f") - F.col("b.temp_f")) < 1e-9)
+                     & (F.abs(F.col("g.demand_mw") - F.col("b.demand_mw")) < 1e-9)).count())
+    assert close == n
 
 
 def test_monitoring_routes_alerts_through_cooldown(spark, tables, tmp_path):
