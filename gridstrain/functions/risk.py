@@ -79,11 +79,3 @@ def season(month: Column) -> Column:
     """Season code of a month: Dec-Feb 0, Mar-May 1, Jun-Aug 2, anything else 3."""
     return (F.when(month.isin(12, 1, 2), 0).when(month.isin(3, 4, 5), 1)
             .when(month.isin(6, 7, 8), 2).otherwise(3)).cast("int")
-
-
-def scored(df, demand_col: str, knots_prefix: str = "") -> list[Column]:
-    """``risk_score`` (1 place) and ``risk_level`` columns for a frame that
-    carries the four knot columns (``p50`` ... ``p95``, optionally prefixed)."""
-    k = {n: knot(F.col(knots_prefix + n), n) for n in DEFAULT_KNOTS}
-    raw = risk_score(F.col(demand_col), k["p50"], k["p75"], k["p90"], k["p95"])
-    return [F.round(raw, 1).alias("risk_score"), risk_level(raw).alias("risk_level")]

@@ -48,12 +48,6 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
-def with_calendar(df, ts: str = "timestamp"):
-    """Append the six calendar columns derived from ``ts``."""
-    cols = calendar_columns(F.col(ts))
-    return df.select("*", *[c.alias(n) for n, c in cols.items()])
-
-
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gridstrain.functions.risk import season
-from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, epoch_micros, series_index
+from gridstrain.operators.series import CHUNK_ROWS, chunked_series, day_bucket, series_index, time_chunks
 from gridstrain.schemas import FEATURES
 
 ROLLING_SHORT = 3
@@ -27,10 +27,6 @@ HALO_ROWS = max(ROLLING_LONG, DELTA_LONG)
 FEATURE_COLUMNS = ["site", "timestamp", *FEATURES, "demand_mw"]
 
 
-def _w(keys):
-    return Window.partitionBy(*keys).orderBy("timestamp")
-
-
 def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str = "rows",
                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every hourly row with its ten features (nulls where history is short).
@@ -43,8 +39,8 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str =
     keys = keys or ["site"]
     t = F.col("temp_f")
     if frame == "time":
-        seconds = F.floor(epoch_micros("timestamp") / 1_000_000)
-        w = Window.partitionBy(*keys).orderBy(seconds)
+        hourly = time_chunks(hourly, keys, 3600 * HALO_ROWS, 3600 * chunk_rows)
+        w = Window.partitionBy(*keys, "_chunk").orderBy("_seconds")
         short = w.rangeBetween(-3600 * (ROLLING_SHORT - 1), 0)
         long = w.rangeBetween(-3600 * (ROLLING_LONG - 1), 0)
         delta_short = t - F.first(t).over(w.rangeBetween(-3600 * DELTA_SHORT, -3600 * DELTA_SHORT))
@@ -69,9 +65,9 @@ def feature_rows(hourly: DataFrame, keys: list[str] | None = None, frame: str =
         delta_long.alias("temp_delta_24h"),
         season(F.col("month")).alias("season"),
         "demand_mw",
-        *(["_halo"] if frame != "time" else []),
+        "_halo",
     )
-    return rows.filter(~F.col("_halo")).drop("_halo") if frame != "time" else rows
+    return rows.filter(~F.col("_halo")).drop("_halo")
 
 
 def drop_incomplete_features(rows: DataFrame, observation: Observation | None = None) -> DataFrame:

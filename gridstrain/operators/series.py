@@ -104,3 +104,20 @@ def chunked_series(df: DataFrame, keys: list[str], halo: int, chunk_rows: int =
     tags = F.when(position % chunk_rows >= chunk_rows - halo, F.array(own, copy)).otherwise(F.array(own))
     return (indexed.select("*", F.explode(tags).alias("_tag"))
             .select(*indexed.columns, F.col("_tag.c").alias("_chunk"), F.col("_tag.h").alias("_halo")))
+
+
+def time_chunks(df: DataFrame, keys: list[str], halo_seconds: int, chunk_seconds: int, ts: str = "timestamp") -> DataFrame:
+    """Split each series into chunks of time, each with a copy of the rows in the ``halo_seconds`` before it.
+
+    Windows partitioned by ``(*keys, "_chunk")`` that look back up to
+    ``halo_seconds`` of ``_seconds`` come out as over the whole series. Rows
+    with ``_halo`` true are copies and must be dropped after the window.
+    """
+    if chunk_seconds < halo_seconds:
+        raise ValueError("chunk_seconds must be at least halo_seconds")
+    seconds = F.floor(epoch_micros(ts) / 1_000_000)
+    chunk = F.floor(F.col("_seconds") / chunk_seconds).cast("bigint")
+    own, copy = F.struct(chunk.alias("c"), F.lit(False).alias("h")), F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))
+    near_end = F.pmod("_seconds", F.lit(chunk_seconds)) >= chunk_seconds - halo_seconds
+    return (df.withColumn("_seconds", seconds).withColumn("_tag", F.explode(F.when(near_end, F.array(own, copy)).otherwise(F.array(own))))
+            .select(*df.columns, "_seconds", F.col("_tag.c").alias("_chunk"), F.col("_tag.h").alias("_halo")))

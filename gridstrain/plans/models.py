@@ -83,11 +83,12 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(shared_dir(spark), "demand-models", digest)
 
 
-def run_train_and_select(spark: SparkSession, hourly: DataFrame, out_path: str) -> TrainingResult:
+def run_train_and_select(spark: SparkSession, hourly: DataFrame, out_path: str,
+                         params: M.BoostingParams = M.BoostingParams()) -> TrainingResult:
     """The training run with its outputs, saved as the current version under
     ``out_path``: the winner with calibration and metadata, the ``candidates``'
     metrics, and the series ``left_out`` for too few rows."""
-    result = run_training(spark, hourly)
+    result = run_training(spark, hourly, params=params)
     save_bundle(spark, out_path, result.models[result.winner], result.calibration, result.metadata,
                 {"candidates": result.results, "left_out": result.left_out})
     return result

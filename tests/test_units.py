@@ -12,6 +12,7 @@ from gridstrain.functions.stats import t_test_p_value
 from gridstrain.functions.time import hour_ending_timestamp, parse_period, resolve_period
 from gridstrain.operators import alerts, analysis, features, ingest, logs, scoring
 from gridstrain.sources import payloads as dec
+from gridstrain.sources.tables import read_table
 
 T0 = dt.datetime(2024, 8, 1)
 
@@ -274,7 +275,6 @@ def test_current_conditions_single_row(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cooldown_matches_python_fold(spark, data_root, folder):
-    from gridstrain.sources.tables import read_table
     d = f"{data_root}/{folder}"
     req = read_table(spark, d, "alert_requests").dropDuplicates(["seq"]).toPandas()
     settings = {r["site"]: r for r in alerts.site_alert_settings(read_table(spark, d, "sites")).collect()}
@@ -303,7 +303,6 @@ def test_cooldown_matches_python_fold(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_approx_percentiles_within_rank_bound(spark, data_root, folder):
     import numpy as np
-    from gridstrain.sources.tables import read_table
     d = f"{data_root}/{folder}"
     hourly = read_table(spark, d, "hourly_history")
     demand = hourly.select("site", "demand_mw").toPandas()
@@ -323,7 +322,6 @@ def test_approx_percentiles_within_rank_bound(spark, data_root, folder):
 
 def test_lag_p_values_match_python(spark, data_root):
     import numpy as np
-    from gridstrain.sources.tables import read_table
     d = f"{data_root}/sf0.01"
     hourly = read_table(spark, d, "hourly_history")
     pdf = hourly.select("site", "timestamp", "temp_f", "demand_mw").toPandas().sort_values(["site", "timestamp"])
@@ -394,8 +392,13 @@ def test_time_frame_features_skip_gaps(spark):
     assert rows_frame[22.0]["temp_rolling_3h"] == (18.0 + 19.0 + 22.0) / 3
 
 
+def test_clock_windows_do_not_depend_on_chunks(spark, data_root):
+    hourly = read_table(spark, f"{data_root}/sf0.001", "hourly_history")
+    small, whole = (sorted(map(str, features.feature_rows(hourly, frame="time", chunk_rows=n).collect())) for n in (24, 100_000))
+    assert small == whole and len(small) == hourly.count()
+
+
 def test_chunked_windows_equal_whole_series(spark, data_root):
-    from gridstrain.sources.tables import read_table
     hourly = read_table(spark, f"{data_root}/sf0.01", "hourly_history")
     cols = ["site", "timestamp", "temp_rolling_3h", "temp_rolling_24h", "temp_delta_6h", "temp_delta_24h"]
     small = sorted(tuple(r) for r in features.build_features(hourly, chunk_rows=30).select(*cols).collect())
