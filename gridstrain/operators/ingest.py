@@ -130,6 +130,79 @@ def build_combined(temperature_feed: DataFrame, demand_feed: DataFrame,
                    hourly_demand(clean_demand(demand_feed, order), order))
 
 
+def _hour_groups(feed: DataFrame, keys: list[str], order: list[str], columns: list[str], source: str) -> DataFrame:
+    """The first arrival per reading key, with what a run records of all copies.
+
+    Rows are dealt by site and hour once; the steps after this one, and the join
+    of both feeds, keep that partitioning.
+    """
+    ordering = F.struct(*order)
+    dealt = feed.withColumn("hour_start", floor_to_hour(F.col("timestamp"))).repartition("site", "hour_start")
+    return dealt.groupBy("site", "hour_start", *keys).agg(
+        *[F.min_by(c, ordering).alias(c) for c in columns], F.min(ordering).alias("_order"), F.count(F.lit(1)).alias("_rows"),
+        F.collect_set(source).alias("_sources"), F.min(F.when(F.col(source).isNotNull(), F.struct(ordering.alias("o"), F.col(source).alias("s")))).alias("_named"))
+
+
+def _recorded(side: str) -> list[Column]:
+    return [F.sum("_rows").alias(f"{side}_rows"), F.array_distinct(F.flatten(F.collect_set("_sources"))).alias(f"{side}_sources"),
+            F.min("_named").alias(f"{side}_named")]
+
+
+def observed_hours(temperature_feed: DataFrame, demand_feed: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Every site hour with a row in either feed: hourly values where there are
+    usable ones, and the rows and sources seen. Each feed is read and shuffled once.
+
+    :func:`combined_layout` keeps the hours with both values, the same rows as
+    :func:`build_combined`; :func:`provenance_of_hours` gives the run's record.
+    """
+    order = order or ["seq"]
+    place = F.struct("timestamp", "_order")
+
+    def usable(valid: Column, value: Column) -> Column:
+        return F.when(valid, value)
+
+    warm = _valid_number(F.col("temp_f"))
+    t = _hour_groups(temperature_feed, ["timestamp", "location"], order, ["temp_f", "temp_c"], "source").groupBy("site", "hour_start").agg(
+        F.min_by("location", usable(warm & F.col("location").isNotNull(), place)).alias("location"),
+        F.avg(usable(warm, F.col("temp_f"))).alias("temp_f"),
+        F.avg(usable(warm, F.nanvl("temp_c", F.lit(None).cast("double")))).alias("temp_c"), *_recorded("temperature"))
+    loaded = _valid_number(F.col("demand_mw")) & (F.col("demand_mw") > 0)
+    d = _hour_groups(demand_feed, ["timestamp", "region"], order, ["region_source", "demand_mw"], "region_source").groupBy("site", "hour_start").agg(
+        F.min_by("region", usable(loaded, place)).alias("region"),
+        F.min_by("region_source", usable(loaded & F.col("region_source").isNotNull(), place)).alias("region_source"),
+        F.avg(usable(loaded, F.col("demand_mw"))).alias("demand_mw"), *_recorded("demand"))
+    return t.join(d, ["site", "hour_start"], "full_outer").withColumnRenamed("hour_start", "timestamp")
+
+
+def with_both_sides(hours: DataFrame) -> DataFrame:
+    """Hours of :func:`observed_hours` with a usable value on both sides."""
+    return hours.where("temp_f is not null and demand_mw is not null")
+
+
+def provenance_of_hours(hours: DataFrame) -> DataFrame:
+    """One row per site describing an ingest run, from its written hours."""
+    both = F.col("temp_f").isNotNull() & F.col("demand_mw").isNotNull()
+    found = hours.groupBy("site").agg(
+        *[F.coalesce(F.sum(f"{s}_rows"), F.lit(0)).alias(f"{s}_rows") for s in ("temperature", "demand")],
+        *[F.sort_array(F.array_distinct(F.flatten(F.collect_set(f"{s}_sources")))).alias(f"{s}_sources") for s in ("temperature", "demand")],
+        *[F.min(f"{s}_named")["s"].alias(f"{s}_source") for s in ("temperature", "demand")],
+        F.count_if(both).alias("combined_rows"), F.min(F.when(both, F.col("timestamp"))).alias("first_timestamp"),
+        F.max(F.when(both, F.col("timestamp"))).alias("last_timestamp"))
+    mismatch, message = _mismatch()
+    return found.select("*", mismatch.alias("mismatch"), message.alias("message")).drop("temperature_source", "demand_source")
+
+
+def _mismatch() -> tuple[Column, Column]:
+    """Whether exactly one of ``temperature_source`` and ``demand_source`` is synthetic, and a message if so."""
+    t_syn = F.coalesce(F.lower(F.trim("temperature_source")) == "simulate", F.lit(False))
+    d_syn = F.coalesce(F.col("demand_source") == "Simulated", F.lit(False))
+    mismatch = t_syn != d_syn
+    return mismatch, F.when(mismatch, F.concat(
+        F.lit("Source mismatch: temperature from '"), F.coalesce("temperature_source", F.lit("none")),
+        F.lit("' but demand from '"), F.coalesce("demand_source", F.lit("none")),
+        F.lit("'; one side is synthetic, so correlations mix simulated and real data.")))
+
+
 def source_mismatch(temperature_feed: DataFrame, demand_feed: DataFrame) -> DataFrame:
     """Flag sites where exactly one of temperature and demand is synthetic.
 
@@ -143,13 +216,7 @@ def source_mismatch(temperature_feed: DataFrame, demand_feed: DataFrame) -> Data
     d = (demand_feed.groupBy("site")
          .agg(F.min_by("region_source", F.when(F.col("region_source").isNotNull(), F.col("seq")))
               .alias("demand_source")))
-    t_syn = F.coalesce(F.lower(F.trim("temperature_source")) == "simulate", F.lit(False))
-    d_syn = F.coalesce(F.col("demand_source") == "Simulated", F.lit(False))
-    mismatch = t_syn != d_syn
-    message = F.when(mismatch, F.concat(
-        F.lit("Source mismatch: temperature from '"), F.coalesce("temperature_source", F.lit("none")),
-        F.lit("' but demand from '"), F.coalesce("demand_source", F.lit("none")),
-        F.lit("'; one side is synthetic, so correlations mix simulated and real data.")))
+    mismatch, message = _mismatch()
     return (t.join(d, "site", "full_outer")
             .select("site", "temperature_source", "demand_source", mismatch.alias("mismatch"),
                     message.alias("message")))

@@ -86,13 +86,20 @@ def run_build_combined(spark: SparkSession, temperature_feed: DataFrame, demand_
                        out_dir: str, fmt: str = "parquet") -> dict:
     """The ingest run: write the combined table and one provenance row per site.
 
-    Overwrites ``out_dir/{combined,provenance}``; returns the number of
-    combined rows and of aligned rows dropped as incomplete. Fails when no
-    site has any aligned hour.
+    Overwrites ``out_dir/{hours,combined,provenance}``. The feeds are read once,
+    into ``hours``, which has every site hour with its values, rows and sources;
+    the other two come from there. Returns the number of combined rows and of
+    aligned rows dropped as incomplete. Fails when no site has any aligned hour.
     """
-    combined, counts = write_combined(spark, temperature_feed, demand_feed, os.path.join(out_dir, "combined"), fmt=fmt)
-    prov = ops.provenance(temperature_feed, demand_feed, combined, ops.source_mismatch(temperature_feed, demand_feed))
-    write_table(prov, os.path.join(out_dir, "provenance"))
+    hours_path, path = os.path.join(out_dir, "hours"), os.path.join(out_dir, "combined")
+    write_table(ops.observed_hours(temperature_feed, demand_feed), hours_path)
+    hours = spark.read.parquet(hours_path)
+    # Hours present on both sides have both values, so none is dropped as incomplete.
+    counts = {"combined_rows": ops.with_both_sides(hours).count(), "dropped_incomplete": 0}
+    if not counts["combined_rows"]:
+        raise RuntimeError("no site has any hour with both temperature and demand")
+    write_table(ops.combined_layout(hours), path, fmt=fmt)
+    write_table(ops.provenance_of_hours(hours), os.path.join(out_dir, "provenance"))
     return counts
 
 

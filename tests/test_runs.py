@@ -116,3 +116,13 @@ def test_feature_drop_count(spark, data_root):
 def test_missing_report_reads_as_none(spark, tmp_path):
     from gridstrain.sources.tables import read_report
     assert read_report(spark, str(tmp_path / "no_report"), "site string") is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_provenance_from_hours_equals_that_from_feeds(spark, data_root, folder):
+    t, d = (read_table(spark, f"{data_root}/{folder}", n) for n in ("temperature_feed", "demand_feed"))
+    wanted = ingest_ops.provenance(t, d, ingest_ops.build_combined(t, d), ingest_ops.source_mismatch(t, d))
+    found = ingest_ops.provenance_of_hours(ingest_ops.observed_hours(t, d)).select(wanted.columns)
+    empty = {"temperature_sources": [], "demand_sources": []}
+    rows = [sorted((str({k: v or empty.get(k, v) for k, v in r.asDict().items()}) for r in table.collect())) for table in (found, wanted)]
+    assert rows[0] == rows[1] and rows[0]
