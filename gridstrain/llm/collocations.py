@@ -16,6 +16,7 @@ changes nothing, since the last pass sums the phrases themselves.
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from gridstrain.llm.batches import bound_batches, saved
 
 LONGEST = 5
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 3 << 20
 FILTER_BITS = 25
 _KEYS_PER_RANGE = 1 << 20
 # Phrases of up to this many words are counted by hash before they are counted by name.
@@ -59,13 +60,28 @@ def sorted_places(tokens: np.ndarray) -> np.ndarray:
     return order[tokens[order] > 0]
 
 
-def _index(vocabulary: dict[str, dict[bytes, int]], texts: list[list[int]]) -> Iterator[pa.RecordBatch]:
+def _short(places: np.ndarray) -> bytes:
+    """Places from -1 on in as few bytes each as hold them all."""
+    width = (len(places).bit_length() + 7) // 8
+    return (places + 1).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def _places(short: bytes, count: int) -> np.ndarray:
+    """What :func:`_short` has shortened."""
+    whole = np.zeros((count, 4), np.uint8)
+    held = np.frombuffer(short, np.uint8).reshape(count, -1)
+    whole[:, : held.shape[1]] = held
+    return whole.view("<i4").ravel() - 1
+
+
+def _index(vocabulary: dict[str, dict[bytes, int]], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A shard's words by number with language and count, and each sorted place's earlier neighbour (-1: none)."""
     langs = list(vocabulary)
     names = sorted((number, word, i) for i, lang in enumerate(langs) for word, number in vocabulary[lang].items() if number)
     if not names:
         return
-    tokens = np.fromiter(itertools.chain.from_iterable([0, *t] for t in texts), np.int64)
+    border = np.zeros(1, np.int32)
+    tokens = np.concatenate([part for text in texts for part in (border, text)])
     places = sorted_places(tokens)
     rank = np.full(len(tokens), -1, np.int32)
     rank[places] = np.arange(len(places), dtype=np.int32)
@@ -73,8 +89,8 @@ def _index(vocabulary: dict[str, dict[bytes, int]], texts: list[list[int]]) -> I
     lang_of = np.array([i for _, _, i in names], np.int32)
     yield pa.RecordBatch.from_arrays(
         [pa.array([langs]), pa.array([np.bincount(lang_of, counts, len(langs)).astype(np.int64)]),
-         pa.array([b" ".join(word for _, word, _ in names)]), pa.array([lang_of.tobytes()]),
-         pa.array([counts.astype(np.int32).tobytes()]), pa.array([rank[places - 1].tobytes()])],
+         pa.array([zlib.compress(b" ".join(word for _, word, _ in names), 1)]), pa.array([zlib.compress(lang_of.tobytes(), 1)]),
+         pa.array([zlib.compress(counts.astype(np.int32).tobytes(), 1)]), pa.array([_short(rank[places - 1])])],
         ["langs", "words", "vocabulary", "lang_of", "counts", "earlier"])
 
 
@@ -87,7 +103,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             known = vocabulary[lang]
-            texts.append([known[w] for w in split_words(text)])
+            texts.append(np.array([known[w] for w in split_words(text)], np.int32))
             held += len(texts[-1])
             if held >= SHARD_WORDS:
                 yield from _index(vocabulary, texts)
@@ -120,10 +136,10 @@ def _shard_phrases(row: dict, filters: list[np.ndarray], depth: int) -> Iterator
     ``filters`` hold the frequent phrases of 1, 2, ... words. A phrase is left
     out when it or a part of it does not pass.
     """
-    counts, earlier = np.frombuffer(row["counts"], np.int32), np.frombuffer(row["earlier"], np.int32)
-    lang_of = np.frombuffer(row["lang_of"], np.int32)
+    counts, lang_of = (np.frombuffer(zlib.decompress(row[name]), np.int32) for name in ("counts", "lang_of"))
+    earlier = _places(row["earlier"], int(counts.sum()))
     seeds = [xxhash.xxh64_intdigest(lang) for lang in row["langs"]]
-    own = np.array([xxhash.xxh64_intdigest(w, seeds[i]) for w, i in zip(row["vocabulary"].split(b" "), lang_of.tolist())], np.uint64)
+    own = np.array([xxhash.xxh64_intdigest(w, seeds[i]) for w, i in zip(zlib.decompress(row["vocabulary"]).split(b" "), lang_of.tolist())], np.uint64)
     word_at = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     words, start, size = np.arange(len(counts), dtype=np.int32)[:, None], np.cumsum(counts) - counts, counts.astype(np.int64)
     for length in range(1, depth + 1):
@@ -147,15 +163,18 @@ def _shard_phrases(row: dict, filters: list[np.ndarray], depth: int) -> Iterator
 
 
 def _frequent(shards: DataFrame, filters: list[Broadcast], ranges: int, least: int) -> np.ndarray:
-    """Table of bits of the phrases one word longer than the last filter's that are frequent in all shards together."""
-    depth, shift = len(filters) + 1, np.uint64(64 - int(ranges).bit_length() + 1)
+    """Table of bits of the phrases one word longer than the last filter's that are frequent in all shards together.
+
+    Half of each key is sent: phrases that share it are counted as one, which can only add false hits.
+    """
+    depth, shift = len(filters) + 1, np.uint32(32 - int(ranges).bit_length() + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 *_, (_, keys, size) = _shard_phrases(row, [f.value for f in filters], depth)
                 order = np.argsort(keys)
-                keys, size = keys[order], size[order]
+                keys, size = (keys[order] >> np.uint64(32)).astype(np.uint32), size[order]
                 part = (keys >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(keys), np.int64)
                 cut = np.flatnonzero(np.diff(part, prepend=-1))
                 ends = [*cut[1:].tolist(), len(keys)]
@@ -167,13 +186,13 @@ def _frequent(shards: DataFrame, filters: list[Broadcast], ranges: int, least: i
     width = (1 << FILTER_BITS) // ranges
 
     def total(held: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(held["keys"]), np.uint64)
+        keys = np.frombuffer(b"".join(held["keys"]), np.uint32)
         order = np.argsort(keys)
         keys = keys[order]
         new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sums = np.add.reduceat(np.frombuffer(b"".join(held["counts"]), np.int32)[order].astype(np.int64), new)
         bits = np.zeros(width, bool)
-        bits[(keys[new[sums >= least]] >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % width] = True
+        bits[(keys[new[sums >= least]] >> np.uint32(32 - FILTER_BITS)).astype(np.int64) % width] = True
         return pd.DataFrame({"part": held["part"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     table = np.zeros((ranges, width // 8), np.uint8)
@@ -197,19 +216,33 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
         filters.append(spark.sparkContext.broadcast(_frequent(shards, filters, ranges, least)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's phrases with their counts, sorted and packed by language and range of keys."""
         for batch in batches:
             for row in batch.to_pylist():
-                vocabulary = np.array(row["vocabulary"].split(b" "), object)
-                lang_of, langs = np.frombuffer(row["lang_of"], np.int32), np.array(row["langs"], object)
-                for numbers, _, size in _shard_phrases(row, [f.value for f in filters], LONGEST):
-                    phrases = [b" ".join(p) for p in vocabulary[numbers].tolist()]
+                vocabulary = np.array(zlib.decompress(row["vocabulary"]).split(b" "), object)
+                lang_of, held = np.frombuffer(zlib.decompress(row["lang_of"]), np.int32), defaultdict(list)
+                for numbers, keys, size in _shard_phrases(row, [f.value for f in filters], LONGEST):
+                    places = zip(lang_of[numbers[:, 0]].tolist(), (keys % np.uint64(ranges)).tolist())
+                    for place, phrase, f in zip(places, vocabulary[numbers].tolist(), size.tolist()):
+                        held[place].append((b" ".join(phrase), f))
+                for at in range(0, len(held), 1024):
+                    packed = [(lang, part, sorted(held[lang, part])) for lang, part in list(held)[at : at + 1024]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(langs[lang_of[numbers[:, 0]]], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array([numbers.shape[1]] * len(phrases), pa.int32()), pa.array(size, pa.int64())],
-                        ["lang", "phrase", "length", "f"])
+                        [pa.array([row["langs"][lang] for lang, _, _ in packed]), pa.array([part for _, part, _ in packed], pa.int64()),
+                         pa.array([b"\n".join(p for p, _ in rows) for _, _, rows in packed], pa.binary()),
+                         pa.array([np.array([f for _, f in rows], np.int32).tobytes() for _, _, rows in packed], pa.binary())],
+                        ["lang", "part", "phrases", "counts"])
 
-    named = shards.mapInArrow(name, "lang string, phrase string, length int, f long")
-    return named.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= least), words
+    def total(held: pd.DataFrame) -> pd.DataFrame:
+        sums: dict[bytes, int] = defaultdict(int)
+        for phrases, counts in zip(held["phrases"], held["counts"]):
+            for phrase, f in zip(phrases.split(b"\n"), np.frombuffer(counts, np.int32).tolist()):
+                sums[phrase] += f
+        kept = [(phrase.decode(), phrase.count(b" ") + 1, f) for phrase, f in sums.items() if f >= least]
+        return pd.DataFrame(kept, columns=["phrase", "length", "f"]).assign(lang=held["lang"].iloc[0])[["lang", "phrase", "length", "f"]]
+
+    named = shards.mapInArrow(name, "lang string, part long, phrases binary, counts binary")
+    return named.groupBy("lang", "part").applyInPandas(total, "lang string, phrase string, length int, f long"), words
 
 
 def find_collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:
