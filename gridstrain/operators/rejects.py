@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstrain.functions.time import ntz_literal, resolve_period
+from gridstrain.functions.time import floor_to_hour, ntz_literal, resolve_period
 from gridstrain.operators.series import epoch_micros
 from gridstrain.sources.payloads import PROVIDERS, quarantine_bad_input
 
@@ -54,9 +54,9 @@ def refetch_ranges(responses: DataFrame) -> DataFrame:
     the one received last (of several, the first in alphabetical order).
     """
     key = ["site", "provider"]
-    start = F.date_trunc("hour", "requested_start")
-    first = F.when(start < F.col("requested_start"), start + F.expr("interval 1 hour")).otherwise(start).cast("timestamp_ntz")
-    last = F.date_trunc("hour", "requested_end").cast("timestamp_ntz")
+    start = floor_to_hour(F.col("requested_start"))
+    first = F.when(start < F.col("requested_start"), start + F.expr("interval 1 hour")).otherwise(start)
+    last = floor_to_hour(F.col("requested_end"))
     known = (responses.where(F.col("provider").isin(*PROVIDERS)).withColumn("first", first).withColumn("last", last)
              .where("first <= last"))
     hours = known.select(*key, "landing", "seq", "reason", "received_at",

@@ -132,3 +132,18 @@ def test_minutes_do_not_depend_on_the_session_time_zone(spark):
         assert row.select(texts.minute_text(row["t"])).first()[0] == "2024-03-10 02:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refetch_hours_do_not_depend_on_the_session_time_zone(spark):
+    """02:00 on 10 March 2024 does not exist in New York."""
+    hour = dt.datetime(2024, 3, 10, 2)
+    failed = spark.createDataFrame([(1, "a", "ercot", hour - dt.timedelta(minutes=30), hour + dt.timedelta(minutes=59), hour, "empty_body", "payloads")],
+                                   "seq long, site string, provider string, requested_start timestamp_ntz, requested_end timestamp_ntz, "
+                                   "received_at timestamp_ntz, reason string, landing string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = rejects.refetch_ranges(failed).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r["start_hour"], r["end_hour"], r["n_hours"]) for r in found] == [(hour, hour, 1)]
