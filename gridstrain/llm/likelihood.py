@@ -2,21 +2,22 @@
 
 A small network predicts every token from the tokens on both sides. The
 embeddings of the neighbours, scaled by their place in the window, are summed
-and pass a tanh layer. A two-level softmax over the whole vocabulary follows:
-first the token's block of the vocabulary, then the token within its block, so
-each token has a probability of its own. The sum of the log-probabilities a
-document's tokens get is its score.
+and pass a tanh layer. The token is then found by yes/no predictions down a
+binary tree over the vocabulary, whose halves are about equally frequent, so a
+common token takes few predictions and each token has a probability of its own.
+The sum of the log-probabilities a document's tokens get is its score.
 
-The softmax starts from the tokens' frequencies in all documents. Token ids are
+The tree starts from the tokens' frequencies in all documents. Token ids are
 written once; each round every partition trains its own copy of the network in
-numpy on the next share of its places, so that all are used once, and the copies
-are averaged piece by piece. Only the average, whose size
+numpy on the next share of its places, so that all are used once. The copies are
+averaged piece by piece, a bounded number at a time. Only the average, whose size
 is that of the vocabulary, comes to Spark's driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,108 +30,180 @@ from gridstrain.llm.bpe import WordBpe, loaded
 
 SIDE, HIDDEN = 2, 24
 ROUNDS, RATE = 3, 0.1
-FIRST_BATCH, BATCH = 256, 8192
+FIRST_SPAN, SPAN = 256, 4096
+COPIES_AT_ONCE = 16
+# Every place is compared with all nodes of the upper levels at once; below, only with those on its token's path.
+UPPER_LEVELS = 6
 _PIECE = 8192
-_STEPS = np.array([s for s in range(-SIDE, SIDE + 1) if s])
+_STEPS = [s for s in range(-SIDE, SIDE + 1) if s]
 
 
-def sizes(width: int) -> list[tuple[int, ...]]:
-    """Shapes of the network's arrays for ``width`` tokens; one more stands for the space around a text."""
-    block = block_size(width)
-    return [(width + 1, HIDDEN), (2 * SIDE, HIDDEN), (HIDDEN,), (HIDDEN, block), (block,), (block, HIDDEN, block), (block, block)]
+@dataclass
+class Tree:
+    """Binary tree over the tokens in order of frequency.
 
+    Nodes are numbered from 1, level by level. ``path[level, token]`` is the node
+    a token passes, 0 below its last one; ``right`` tells where it goes from
+    there, and ``odds`` are each node's log-odds of going right. ``upper`` is the
+    number of nodes, 0 included, in the upper levels.
+    """
 
-def block_size(width: int) -> int:
-    """Tokens in a block, and blocks in the vocabulary."""
-    return int(np.ceil(np.sqrt(width)))
+    path: np.ndarray
+    right: np.ndarray
+    odds: np.ndarray
+    upper: int
+
+
+def frequency_tree(frequency: np.ndarray) -> Tree:
+    """Cut the tokens in two halves of about equal frequency, and each half again."""
+    width = len(frequency)
+    order = np.argsort(-frequency, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(0.999 * frequency[order] + 0.001 / width)])
+    place, low, high = np.arange(width), np.zeros(width, np.int64), np.full(width, width)
+    path, right, odds = [], [], [np.zeros(1)]
+    nodes, upper = 1, 1
+    while (open_ := high - low > 1).any():
+        cut = np.clip(np.searchsorted(ends, (ends[low] + ends[high]) / 2), low + 1, high - 1)
+        first = np.flatnonzero(open_ & (place == low))
+        odds.append(np.log((ends[high] - ends[cut])[first] / (ends[cut] - ends[low])[first]))
+        path.append(np.where(open_, nodes - 1 + np.cumsum(open_ & (place == low)), 0))
+        right.append(open_ & (place >= cut))
+        low, high = np.where(right[-1], cut, low), np.where(open_ & ~right[-1], cut, high)
+        nodes += len(first)
+        upper = nodes if len(path) <= UPPER_LEVELS else upper
+    back = np.argsort(order)
+    levels = (len(path), width)
+    return Tree(np.array(path, np.int32).reshape(levels)[:, back], np.array(right, bool).reshape(levels)[:, back],
+                np.concatenate(odds).astype(np.float32), upper)
 
 
 def unpack(weights: np.ndarray, width: int) -> list[np.ndarray]:
-    """The network's arrays as views of one flat array."""
-    shapes = sizes(width)
+    """The network's arrays as views of one flat array; one more embedding stands for the space around a text."""
+    shapes = [(width + 1, HIDDEN), (2 * SIDE, HIDDEN), (HIDDEN,), (width, HIDDEN), (width,)]
     ends = np.cumsum([int(np.prod(s)) for s in shapes])
-    return [part.reshape(s) for part, s in zip(np.split(weights, ends[:-1]), shapes)]
+    return [part.reshape(s) for part, s in zip(np.split(weights[: ends[-1]], ends[:-1]), shapes)]
 
 
-def initial_weights(frequency: np.ndarray, seed: int = 3) -> np.ndarray:
+def initial_weights(tree: Tree, seed: int = 3) -> np.ndarray:
     """A network that gives each token its frequency, whatever stands around it."""
-    width, block = len(frequency), block_size(len(frequency))
-    weights = np.zeros(sum(int(np.prod(s)) for s in sizes(width)), np.float32)
-    table, scale, _, _, blocks, _, within = unpack(weights, width)
+    width = len(tree.odds)
+    weights = np.zeros((2 * width + 2 + 2 * SIDE) * HIDDEN + width, np.float32)
+    table, scale, _, _, odds = unpack(weights, width)
     table[:] = np.random.default_rng(seed).normal(0, 0.1, table.shape)
     scale[:] = 1
-    chance = np.full(block * block, 1e-12)
-    chance[:width] = 0.999 * frequency + 0.001 / width
-    chance = chance.reshape(block, block)
-    blocks[:] = np.log(chance.sum(1))
-    within[:] = np.log(chance / chance.sum(1, keepdims=True))
+    odds[:] = tree.odds
     return weights
 
 
-def joined(ids: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of several texts with space around each, and the places of the tokens."""
+def joined(ids: list[bytes], width: int) -> np.ndarray:
+    """Token ids of several texts with space around each."""
     gap = np.full(SIDE, width, "<u4").tobytes()
-    flat = np.frombuffer(gap + b"".join(i + gap for i in ids), "<u4").astype(np.int32)
-    return flat, np.flatnonzero(flat != width)
-
-
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return scores
-
+    return np.frombuffer(gap + b"".join(i + gap for i in ids), "<u4").astype(np.int32)
 
-def by_value(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``values`` and where each new value starts in it."""
-    order = np.argsort(values, kind="stable")
-    return order, np.flatnonzero(np.diff(values[order], prepend=-1))
 
-
-def token_logs(arrays: list[np.ndarray], near: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Log-probability of each place's own token."""
-    table, scale, bias, to_block, blocks, to_token, within = arrays
-    hidden = np.tanh(bias + sum(table[near[:, i]] * scale[i] for i in range(2 * SIDE)))
-    block, place = np.divmod(token, len(blocks))
-    logs = log_softmax(hidden @ to_block + blocks)[np.arange(len(token)), block]
-    order, starts = by_value(block)
-    for rows in np.split(order, starts[1:]):
-        k = block[rows[0]]
-        logs[rows] += log_softmax(hidden[rows] @ to_token[k] + within[k])[np.arange(len(rows)), place[rows]]
+def hidden_layer(arrays: list[np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Embeddings of a stretch of tokens, and the hidden layer at all its places but ``SIDE`` at either end."""
+    table, scale, bias = arrays[:3]
+    around = table[near]
+    n = len(near) - 2 * SIDE
+    total = np.tile(bias, (n, 1))
+    for i, step in enumerate(_STEPS):
+        total += around[SIDE + step : SIDE + step + n] * scale[i]
+    return around, np.tanh(total, out=total)
+
+
+def upper_scores(arrays: list[np.ndarray], tree: Tree, hidden: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For the upper levels: where each path lies in a table of places by nodes, which steps are real, go right, and their scores."""
+    to_node, odds = arrays[3:]
+    nodes = tree.path[:UPPER_LEVELS, token]
+    at = nodes + np.arange(len(token)) * tree.upper
+    return at, nodes > 0, tree.right[:UPPER_LEVELS, token], (hidden @ to_node[: tree.upper].T + odds[: tree.upper]).ravel()[at]
+
+
+def lower_levels(tree: Tree, token: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each further level: the places that reach it, in order of their node, the nodes, and which go right."""
+    rows = np.arange(len(token))
+    for path, right in zip(tree.path[UPPER_LEVELS:], tree.right[UPPER_LEVELS:]):
+        node = path[token[rows]]
+        rows, node = rows[node > 0], node[node > 0]
+        if not len(rows):
+            return
+        order = np.argsort(node)
+        rows = rows[order]
+        yield rows, node[order], right[token[rows]]
+
+
+def token_logs(arrays: list[np.ndarray], tree: Tree, near: np.ndarray) -> np.ndarray:
+    """Log-probability of each token of a stretch but ``SIDE`` at either end; 0 for the space around texts."""
+    to_node, odds = arrays[3:]
+    _, hidden = hidden_layer(arrays, near)
+    live = np.flatnonzero(near[SIDE:-SIDE] < len(odds))
+    token, hidden = near[SIDE:-SIDE][live], hidden[live]
+    _, real, right, score = upper_scores(arrays, tree, hidden, token)
+    made = -(np.log(1 + np.exp(np.where(right, -score, score))) * real).sum(0)
+    for rows, node, right in lower_levels(tree, token):
+        score = np.einsum("ij,ij->i", hidden[rows], to_node[node]) + odds[node]
+        made[rows] -= np.log(1 + np.exp(np.where(right, -score, score)))
+    logs = np.zeros(len(near) - 2 * SIDE)
+    logs[live] = made
     return logs
 
 
-def _move(array: np.ndarray, past: np.ndarray, slope: np.ndarray) -> None:
-    past += slope**2
-    array -= RATE * slope / np.sqrt(past)
-
-
-def train_step(arrays: list[np.ndarray], past: list[np.ndarray], near: np.ndarray, token: np.ndarray) -> None:
-    """One gradient step with per-weight rates; ``past`` holds the sums of squared slopes."""
-    table, scale, bias, to_block, blocks, to_token, within = arrays
-    around = table[near]
-    hidden = np.tanh(bias + (around * scale).sum(1))
-    block, place = np.divmod(token, len(blocks))
-    error = np.exp(log_softmax(hidden @ to_block + blocks))
-    error[np.arange(len(token)), block] -= 1
-    inner = error @ to_block.T
-    _move(to_block, past[3], hidden.T @ error)
-    _move(blocks, past[4], error.sum(0))
-    order, starts = by_value(block)
-    for rows in np.split(order, starts[1:]):
-        k, own = block[rows[0]], hidden[rows]
-        error = np.exp(log_softmax(own @ to_token[k] + within[k]))
-        error[np.arange(len(rows)), place[rows]] -= 1
-        inner[rows] += error @ to_token[k].T
-        _move(to_token[k], past[5][k], own.T @ error)
-        _move(within[k], past[6][k], error.sum(0))
+def _move(array: np.ndarray, past: np.ndarray, slope: np.ndarray, rows=slice(None)) -> None:
+    past[rows] += slope**2
+    array[rows] -= RATE * slope / np.sqrt(past[rows])
+
+
+def _sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys``, which lie together, and the sum of ``values`` for each."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(values, starts)
+
+
+def train_step(arrays: list[np.ndarray], past: list[np.ndarray], tree: Tree, near: np.ndarray) -> None:
+    """One gradient step over a stretch of tokens with per-weight rates; ``past`` holds the sums of squared slopes."""
+    table, scale, bias, to_node, odds = arrays
+    around, hidden = hidden_layer(arrays, near)
+    token = near[SIDE:-SIDE]
+    live = np.flatnonzero(token < len(odds))
+    token, own = token[live], hidden[live]
+    at, real, right, score = upper_scores(arrays, tree, own, token)
+    error = np.zeros((len(token), tree.upper), np.float32)
+    error.ravel()[at] = (1 / (1 + np.exp(-score)) - right) * real
+    error[:, 0] = 0
+    back = error @ to_node[: tree.upper]
+    _move(to_node, past[3], error.T @ own, slice(tree.upper))
+    _move(odds, past[4], error.sum(0), slice(tree.upper))
+    for rows, node, right in lower_levels(tree, token):
+        near_own, weights = own[rows], to_node[node]
+        error = (1 / (1 + np.exp(-np.einsum("ij,ij->i", near_own, weights) - odds[node])) - right).astype(np.float32)[:, None]
+        back[rows] += error * weights
+        seen, slope = _sums(np.concatenate([error * near_own, error], 1), node)
+        _move(to_node, past[3], slope[:, :-1], seen)
+        _move(odds, past[4], slope[:, -1], seen)
+    inner = np.zeros_like(hidden)
+    inner[live] = back
     inner *= 1 - hidden**2
-    slopes = (inner[:, None] * scale).reshape(-1, HIDDEN)
-    _move(scale, past[1], (inner[:, None] * around).sum(0))
+    slopes, n = np.zeros_like(around), len(hidden)
+    steps = np.empty_like(scale)
+    for i, step in enumerate(_STEPS):
+        at = slice(SIDE + step, SIDE + step + n)
+        slopes[at] += inner * scale[i]
+        steps[i] = np.einsum("ij,ij->j", inner, around[at])
+    _move(scale, past[1], steps)
     _move(bias, past[2], inner.sum(0))
-    order, starts = by_value(near.ravel())
-    seen, slope = near.ravel()[order[starts]], np.add.reduceat(slopes[order], starts)
-    past[0][seen] += slope**2
-    table[seen] -= RATE * slope / np.sqrt(past[0][seen])
+    order = np.argsort(near)
+    seen, slope = _sums(slopes[order], near[order])
+    _move(table, past[0], slope, seen)
+
+
+def spans(flat: np.ndarray, before: int) -> Iterator[np.ndarray]:
+    """Stretches that hold each place once between their ends; they grow with what came ``before``."""
+    at = SIDE
+    while at < len(flat) - SIDE:
+        end = min(len(flat) - SIDE, at + min(SPAN, max(FIRST_SPAN, (before + at) // 16)))
+        yield flat[at - SIDE : end + SIDE]
+        at = end
 
 
 def pieces(seen: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -140,19 +213,31 @@ def pieces(seen: int, values: np.ndarray) -> Iterator[pa.RecordBatch]:
                                      ["piece", "seen", "part"])
 
 
-def averaged(copies: DataFrame) -> np.ndarray | None:
-    """Mean of all partitions' arrays by the tokens they have seen; nothing without tokens."""
+def averaged(copies: DataFrame, partitions: int) -> np.ndarray | None:
+    """Mean of all partitions' arrays by the tokens they have seen; nothing without tokens.
+
+    Each step joins ``COPIES_AT_ONCE`` copies, so no task holds more of a piece.
+    """
     def mean(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(n * np.frombuffer(part, np.float32).astype(float) for n, part in zip(rows["seen"], rows["part"]))
-        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "part": [(total / rows["seen"].sum()).astype(np.float32).tobytes()]})
-
-    held = copies.groupBy("piece").applyInPandas(mean, "piece int, part binary").collect()
+        seen = rows["seen"].sum()
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "seen": [seen], "part": [(total / seen).astype(np.float32).tobytes()],
+                             "source": rows["source"].iloc[:1]})
+
+    copies = copies.withColumn("source", F.spark_partition_id())
+    while True:
+        copies = (copies.withColumn("source", F.expr(f"source div {COPIES_AT_ONCE}").cast("int")).groupBy("piece", "source")
+                  .applyInPandas(mean, "piece int, seen long, part binary, source int"))
+        partitions = -(-partitions // COPIES_AT_ONCE)
+        if partitions <= 1:
+            break
+    held = copies.select("piece", "part").collect()
     return np.frombuffer(b"".join(bytes(r["part"]) for r in sorted(held, key=lambda r: r["piece"])), np.float32) if held else None
 
 
-def fit(coded: DataFrame, width: int) -> np.ndarray:
-    """Averaged weights after ``ROUNDS`` rounds over the documents' token ids."""
-    kind = "piece int, seen long, part binary"
+def fit(coded: DataFrame, width: int) -> tuple[Tree, np.ndarray]:
+    """The tree and averaged weights after ``ROUNDS`` rounds over the documents' token ids."""
+    kind, partitions = "piece int, seen long, part binary", coded.rdd.getNumPartitions()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width, np.int64)
@@ -161,30 +246,29 @@ def fit(coded: DataFrame, width: int) -> np.ndarray:
         if total.any():
             yield from pieces(int(total.sum()), total / total.sum())
 
-    frequency = averaged(coded.select("ids").mapInArrow(count, kind))
-    weights = initial_weights(np.full(width, 1 / width) if frequency is None else frequency)
+    frequency = averaged(coded.select("ids").mapInArrow(count, kind), partitions)
+    tree = frequency_tree(np.full(width, 1 / width) if frequency is None else frequency.astype(float))
+    weights = initial_weights(tree)
+    shared = coded.sparkSession.sparkContext.broadcast(tree)
     for turn in range(ROUNDS if frequency is not None else 0):
         start = coded.sparkSession.sparkContext.broadcast(weights)
 
         def train(batches: Iterator[pa.RecordBatch], start=start, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own, seen = start.value.copy(), 0
+            own, seen, number = start.value.copy(), 0, 0
             arrays, past = unpack(own, width), unpack(np.ones(len(own), np.float32), width)
             for batch in batches:
-                flat, places = joined(batch.column(0).to_pylist(), width)
-                places = places[turn::ROUNDS]
-                at = 0
-                while at < len(places):
-                    # Steps are small at first and grow with what has been seen.
-                    now = places[at : at + min(BATCH, max(FIRST_BATCH, seen // 16))]
-                    train_step(arrays, past, flat[now[:, None] + _STEPS], flat[now])
-                    at += len(now)
-                    seen += len(now)
+                flat = joined(batch.column(0).to_pylist(), width)
+                for near in spans(flat, seen):
+                    if number % ROUNDS == turn:
+                        train_step(arrays, past, shared.value, near)
+                    number += 1
+                seen += len(flat)
             if seen:
                 yield from pieces(seen, own)
 
-        mean = averaged(coded.select("ids").mapInArrow(train, kind))
+        mean = averaged(coded.select("ids").mapInArrow(train, kind), partitions)
         weights = weights if mean is None else mean
-    return weights
+    return tree, weights
 
 
 def score_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -206,19 +290,19 @@ def score_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ["doc_id", "n_words", "ids"])
 
     coded = saved(whole_texts(docs).mapInArrow(encode, "doc_id long, n_words long, ids binary"))
-    weights = docs.sparkSession.sparkContext.broadcast(fit(coded, width))
+    model = docs.sparkSession.sparkContext.broadcast(fit(coded, width))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = unpack(weights.value, width)
+        tree, weights = model.value
+        arrays = unpack(weights, width)
         for batch in batches:
             ids = batch.column(2).to_pylist()
-            flat, places = joined(ids, width)
-            logs = np.zeros(len(places) + 1)
-            for at in range(0, len(places), BATCH):
-                now = places[at : at + BATCH]
-                logs[at + 1 : at + 1 + len(now)] = token_logs(arrays, flat[now[:, None] + _STEPS], flat[now])
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            total = np.diff(np.cumsum(logs)[ends])
+            flat = joined(ids, width)
+            logs = np.concatenate([[0.0], *(token_logs(arrays, tree, near) for near in spans(flat, 16 * SPAN))])
+            sizes = np.array([len(i) // 4 for i in ids], np.int64)
+            ends = np.cumsum(sizes + SIDE) - SIDE
+            sums = np.cumsum(logs)
+            total = sums[ends] - sums[ends - sizes]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(total, pa.float64())],
                                              ["doc_id", "n_words", "log_likelihood"])
 

@@ -107,6 +107,43 @@ def test_notices_inside_and_across_lines_are_found(spark):
         (0, 0, "CC BY"), (1, 0, "MIT"), (2, 2, "GPL"), (3, 0, "MIT"), (3, 1, "CC BY-SA")]
 
 
+def test_token_likelihood_matches_a_walk_down_the_tree():
+    """Each token's score equals the product of its yes/no predictions, taken one by one; all tokens together have probability 1."""
+    rng, width = np.random.default_rng(4), 700
+    frequency = rng.pareto(1, width)
+    tree = likelihood.frequency_tree(frequency / frequency.sum())
+    arrays = likelihood.unpack(likelihood.initial_weights(tree), width)
+    for array in arrays:
+        array += rng.normal(0, 0.3, array.shape)
+    table, scale, bias, to_node, odds = arrays
+    text = np.concatenate([[width] * 2, rng.integers(0, width, 50), [width] * 2])
+    wanted = []
+    for i in range(2, 52):
+        hidden = np.tanh(bias + sum(table[text[i + step]] * scale[k] for k, step in enumerate((-2, -1, 1, 2))))
+        chances = []
+        for token in range(width):
+            chance = 1.0
+            for node, right in zip(tree.path[:, token], tree.right[:, token]):
+                if node:
+                    yes = 1 / (1 + np.exp(-float(hidden @ to_node[node] + odds[node])))
+                    chance *= yes if right else 1 - yes
+            chances.append(chance)
+        assert abs(sum(chances) - 1) < 1e-5
+        wanted.append(np.log(chances[text[i]]))
+    assert np.allclose(likelihood.token_logs(arrays, tree, text.astype(np.int32)), wanted, atol=1e-4)
+
+
+def test_every_place_is_trained_on_once():
+    flat = np.arange(20000, dtype=np.int32)
+    for before in (0, 5000, 10**6):
+        assert np.array_equal(np.concatenate([s[2:-2] for s in likelihood.spans(flat, before)]), flat[2:-2])
+    assert not list(likelihood.spans(flat[:4], 0))
+
+
+def test_likelihood_of_an_empty_table(spark, no_docs, vocabulary):
+    assert likelihood.score_documents(no_docs, vocabulary).count() == 0
+
+
 def test_words_in_their_usual_order_are_likelier(spark, odd_docs, vocabulary):
     rng = random.Random(5)
     sentence = "the cat sat on a mat while rain fell".split()
