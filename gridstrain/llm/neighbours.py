@@ -22,20 +22,26 @@ from pyspark.sql import functions as F
 from gridstrain.llm.batches import saved
 
 BLOCK, BLOCKS_PER_GROUP, QUERY_BATCH = 1024, 32, 256
-LARGEST = 1 << 26
+LARGEST = 2.0**62
 _PACKED = "size int, ids binary, vectors binary"
 
 
 def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """``id`` and ``vector`` of integers floor(scale * x).
 
-    Vectors that are null or empty, hold null or non-finite components, or
-    components beyond 2^26, whose products could leave 64 bits, take no part.
+    Vectors that are null or empty or hold null or non-finite components take no
+    part. A component too large for a 64-bit integer is an error.
     """
     x = F.col(vector_column)
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double") * scale) < LARGEST))
+    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double")) < float("inf")))
+
+    def whole(v: Column) -> Column:
+        scaled = v.cast("double") * scale
+        return F.when(F.abs(scaled) < LARGEST, F.floor(scaled)).otherwise(
+            F.raise_error(F.lit("a vector component is too large to be searched by integer products")).cast("long"))
+
     return (rows.where(x.isNotNull() & (F.size(x) > 0) & F.col(id_column).isNotNull()).where(usable)
-            .select(F.col(id_column).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("int")).alias("vector")))
+            .select(F.col(id_column).cast("long").alias("id"), F.transform(x, whole).alias("vector")))
 
 
 def _pack(most: int):
@@ -45,9 +51,11 @@ def _pack(most: int):
 
         def block(size: int) -> pa.RecordBatch:
             ids, vectors = zip(*held.pop(size))
+            vectors = np.concatenate(vectors)
+            narrow = np.abs(vectors).max() < 2**31
             return pa.RecordBatch.from_arrays(
                 [pa.array([size], pa.int32()), pa.array([np.array(ids, np.int64).tobytes()]),
-                 pa.array([np.concatenate(vectors).astype(np.int32).tobytes()])], ["size", "ids", "vectors"])
+                 pa.array([vectors.astype(np.int32 if narrow else np.int64).tobytes()])], ["size", "ids", "vectors"])
 
         for batch in batches:
             values = np.asarray(batch.column(1).flatten())
@@ -63,7 +71,22 @@ def _pack(most: int):
 
 
 def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, np.int32).reshape(-1, row.size).astype(np.float64)
+    """Ids and whole-number vectors; these are packed in 32 bits where all of a block fit."""
+    ids = np.frombuffer(row.ids, np.int64)
+    kind = np.int32 if len(row.vectors) == 4 * len(ids) * row.size else np.int64
+    return ids, np.frombuffer(row.vectors, kind).reshape(-1, row.size)
+
+
+def products(weights: np.ndarray, vectors: np.ndarray, most: float) -> np.ndarray:
+    """Exact inner products, none beyond ``most``, in the fastest numbers that hold them."""
+    if most < 2.0**53:
+        return weights.astype(np.float64) @ vectors.T.astype(np.float64)
+    if most < 2.0**62:
+        return weights.astype(np.int64) @ vectors.T.astype(np.int64)
+    made = weights.astype(object) @ vectors.T.astype(object)
+    if max(map(abs, made.ravel())) >= 2**63:
+        raise OverflowError("an inner product does not fit a 64-bit integer")
+    return made.astype(np.int64)
 
 
 def _search(k: int):
@@ -71,12 +94,17 @@ def _search(k: int):
     def run(queries: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         found: list[np.ndarray] = []
         held = [_unpack(b) for b in blocks.itertuples(index=False, name="Row")]
+        largest = max((float(np.abs(v).max()) for _, v in held), default=0.0)
+        if largest < 2.0**31:
+            held = [(ids, v.astype(np.float64)) for ids, v in held]
         for batch in queries.itertuples(index=False, name="Row"):
             names, weights = _unpack(batch)
             if not held:
                 continue
-            exact = 2.0**53 > np.abs(weights).max() * max(np.abs(v).max() for _, v in held) * weights.shape[1]
-            up, down = np.maximum(weights, 0), np.minimum(weights, 0)
+            most = float(np.abs(weights).max()) * largest * weights.shape[1]
+            exact = most < 2.0**53
+            up, down = np.maximum(weights, 0).astype(np.float64), np.minimum(weights, 0).astype(np.float64)
+            slack = 1 + most * weights.shape[1] * 2.0**-50
             bounds = np.stack([up @ v.max(0) + down @ v.min(0) for _, v in held], 1)
             scores = np.full((len(names), k), -np.inf if exact else np.iinfo(np.int64).min, np.float64 if exact else np.int64)
             best = np.full((len(names), k), -1, np.int64)
@@ -84,11 +112,11 @@ def _search(k: int):
             for turn in range(len(held)):
                 for b in np.unique(order[:, turn]):
                     ids, vectors = held[b]
-                    # Rounding of a bound is below one; equal scores may still win by id.
-                    rows = np.flatnonzero((order[:, turn] == b) & ((bounds[:, b] + 1 >= scores[:, -1]) | (best[:, -1] < 0)))
+                    # A bound is rounded by less than the slack; equal scores may still win by id.
+                    rows = np.flatnonzero((order[:, turn] == b) & ((bounds[:, b] + slack >= scores[:, -1]) | (best[:, -1] < 0)))
                     if not len(rows):
                         continue
-                    made = weights[rows] @ vectors.T if exact else weights[rows].astype(np.int64) @ vectors.T.astype(np.int64)
+                    made = products(weights[rows], vectors, most)
                     made = np.concatenate([scores[rows], made], 1)
                     who = np.concatenate([best[rows], np.broadcast_to(ids, (len(rows), len(ids)))], 1)
                     own = who == names[rows, None]
