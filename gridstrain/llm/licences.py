@@ -30,16 +30,26 @@ NOTICES = {
     "Apache": ["Licensed under the Apache License, Version 2.0",
                "you may not use this file except in compliance with the License",
                "distributed under the License is distributed on an \"AS IS\" BASIS"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3",
+             "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "Released under the GNU Affero General Public License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Use of this source code is governed by a BSD-style license", "Released under the BSD License"],
     "CC BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC BY-NC": ["Licensed under CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC BY-ND": ["Licensed under CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC BY-SA": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "it under the terms of the GNU General Public License as published by the Free Software Foundation",
             "Released under the GNU General Public License"],
+    "ISC": ["Released under the ISC License", "Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL": ["This work is licensed under the GNU Lesser General Public License, version 3",
+             "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "Released under the GNU Lesser General Public License"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -172,14 +182,16 @@ def find_licences(docs: DataFrame, least: float = 0.5, closeness: float = 0.8, s
     stretch of a paragraph counts when its family has probability ``least`` and
     its likeness to a notice of that family is ``closeness``; of overlapping
     ones the closest counts. The unknown class is trained on at most
-    ``sample_lines`` lines of the corpus. Null and empty texts have no notice;
+    ``sample_lines`` lines, drawn from the whole corpus by a hash of their place. Null and empty texts have no notice;
     repeated rows report theirs each.
     """
     bound_batches(docs.sparkSession)
     texts = whole_texts(docs)
     # Lines that name a licence are left to the notices' own examples.
-    some = (texts.limit(sample_lines // 5).select(F.explode(F.slice(F.split("text", "\n"), 1, 5)).alias("line"))
-            .where("not lower(line) rlike 'licen[cs]e|permission|redistribution'").select(F.substring("line", 1, 1000)).limit(sample_lines).collect())
+    some = (texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            .select(F.substring("line", 1, 1000).alias("line"), F.xxhash64("doc_id", "number").alias("draw"))
+            .where("trim(line) != '' and not lower(line) rlike 'licen[cs]e|permission|redistribution'")
+            .orderBy("draw", "line").limit(sample_lines).collect())
     model = train([r[0] for r in some])
     # Each notice with its words, its word pairs and how many words may be missing: each takes a pair away.
     notices = []
