@@ -9,6 +9,8 @@ e-mail address, a card number with a right check digit or a real date.
 The permutation is a Feistel network of four rounds: one half is shifted by a
 keyed hash of the other, then the halves change places. Text shifts digit by
 digit and letter by letter within its kind, so separators and case stay put.
+Card and phone numbers shift without their separators, so a number has one
+pseudonym however it is grouped.
 Addresses shift as two 16-bit numbers. Dates shift within their 28-year
 calendar block, whose 10,227 days are 21 times 487.
 """
@@ -105,19 +107,30 @@ def _date(v: str, key: str) -> str:
     return out
 
 
-def _card(v: str, key: str) -> str:
-    body = _shifted_text(f"substr({v}, 1, char_length({v}) - 1)", key)
-    # The last digit is the one that makes the number valid.
-    whole = (f"element_at(filter(transform(array({body}), b -> filter(transform(sequence(0, 9), d -> concat(b, d)), "
-             f"n -> luhn_check(regexp_replace(n, '[ -]', '')))[0]), n -> true), 1)")
-    return f"if(luhn_check(regexp_replace({v}, '[ -]', '')), {whole}, {v})"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is worked out once."""
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
+def _regrouped(v: str, changed) -> str:
+    """Change the digits of ``v`` alone and put its separators back, so every grouping of a number gets the same digits."""
+    def digits(x: str) -> str:
+        return f"translate({x}, ' .()-', '')"
+
+    char = f"if({digits('sign')} = '', sign, substr(moved, char_length({digits(f'substr({v}, 1, place + 1)')}), 1))"
+    return _let("moved", _let("plain", digits(v), changed("plain")), f"array_join(transform(split({v}, ''), (sign, place) -> {char}), '')")
+
+
+def _card(v: str, key: str) -> str:
+    """A card number that passes its check, with another such number's digits."""
+    def changed(plain: str) -> str:
+        body = _shifted_text(f"substr({plain}, 1, char_length({plain}) - 1)", key)
+        # The last digit is the one that makes the number valid.
+        return _let("body", body, "filter(transform(sequence(0, 9), d -> concat(body, d)), n -> luhn_check(n))[0]")
+
+    return _regrouped(v, changed)
+
+
 def _cards(run: str, key: str) -> str:
     """Replace every valid card number that starts and ends at group borders of a run of digits.
 
@@ -163,7 +176,7 @@ def _pseudonym(v: str, key: str) -> str:
         "secret": f"if({hidden} rlike '^[0-9a-f]+$', {_after(v, secret_lead, lambda x: _shifted_text(x, key, 6))}, "
                   f"{_after(v, secret_lead, lambda x: _shifted_text(x, key))})",
         "date": _date(v, key), "address": _address(v, key),
-        "phone": _after(v, COUNTRY_CODE + "|", lambda x: _shifted_text(x, key)),
+        "phone": _after(v, COUNTRY_CODE + "|", lambda x: _let("rest", x, _regrouped("rest", lambda d: _shifted_text(d, key)))),
         "social": _shifted_text(v, key), "card": _cards(v, key)}
     return "case " + " ".join(f"when {_is(v, kind)} then {rule}" for kind, rule in rules.items()) + f" else {v} end"
 

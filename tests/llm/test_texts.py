@@ -69,6 +69,15 @@ def test_card_numbers_next_to_other_numbers(spark):
     assert "1984-02-29" not in dated and dated.endswith(new_one) and long.endswith(new_one)
 
 
+def test_numbers_have_one_pseudonym_in_every_grouping(spark):
+    # Invented numbers; the card number is only valid by its check digit.
+    cards = hidden(spark, ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111 111111 111111"])
+    assert len({c.replace(" ", "").replace("-", "") for c in cards}) == 1 and cards[0] != "4111111111111111"
+    assert [len(c) for c in cards] == [16, 19, 19, 18] and cards[1][4] == " " and cards[2][4] == "-"
+    phones = hidden(spark, ["+1 (988) 555-2485", "+1 988 555 2485", "+1 9885552485"])
+    assert len({"".join(filter(str.isdigit, p)) for p in phones}) == 1 and phones[0][3] == "(" and phones[0][7:9] == ") "
+
+
 def test_phone_numbers_in_any_grouping(spark):
     # Invented numbers.
     texts = ["555 123 4567", "+1 5551234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+15551234567", "+1 555 123 4567", "+49.30.123456"]
@@ -95,6 +104,19 @@ def test_licence_lines_are_found(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == 0
 
 
+def test_similar_licences_are_told_apart(spark, no_docs):
+    # Made-up documents around usual notices.
+    lines = {"This work is licensed under the GNU Affero General Public License, version 3.": "AGPL",
+             "This work is licensed under the GNU Lesser General Public License, version 2.": "LGPL",
+             "Released under the GNU General Public License": "GPL", "Released under the ISC License": "ISC",
+             "Licensed under CC BY-ND 4.0": "CC BY-ND", "Licensed under CC BY 4.0": "CC BY",
+             "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "CC BY-ND"}
+    rows = [(i, f"A report on rainfall.\n\n{line}\n\nThe end.") for i, line in enumerate(lines)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in found) == list(enumerate(lines.values()))
+    assert licences.find_licences(no_docs).count() == 0
+
+
 def test_notices_inside_and_across_lines_are_found(spark):
     # Made-up documents around usual notices.
     texts = ["\u00a9 2020 Jane Doe. Licensed under CC BY 4.0",
@@ -196,3 +218,14 @@ def test_search_matches_all_scores(spark, monkeypatch, size):
     wanted = {(q, r + 1, int(i), int(scores[q, i])) for q in range(0, 400, 100)
               for r, i in enumerate([i for i in np.lexsort((np.arange(400), -scores[q])) if i != q][:10])}
     assert {tuple(r) for r in found} == wanted
+
+
+def test_search_keeps_large_vectors(spark):
+    """Scores past 53 and near 63 bits are exact; an empty table has no result."""
+    vectors = {0: [70000.0, 1.0], 1: [70000.0, 2.0], 2: [-70000.0, 3.0], 3: [2.0**20, 0.001], 4: [2.0**20 + 0.5, -0.001], 5: [float("inf"), 1.0]}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in vectors.items() if i != 5}
+    scores = {(q, i): sum(a * b for a, b in zip(whole[q], whole[i])) for q in (0, 3) for i in whole if i != q}
+    found = neighbours.nearest(rows, F.col("vec_id") % 3 == 0).collect()
+    assert {(r["query_id"], r["id"]): r["score"] for r in found} == scores
+    assert neighbours.nearest(rows.where("false"), F.col("vec_id") % 3 == 0).count() == 0
