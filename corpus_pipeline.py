@@ -14,7 +14,12 @@ from gridstrain.llm import exact, jobs, packing, pseudonyms, quality, simhash
 from gridstrain.llm.batches import saved
 from gridstrain.session import run_dir
 
-ROW = "_row"
+def row_column(docs: DataFrame) -> str:
+    """A name for row numbers that no column of ``docs`` has, in any case."""
+    taken, name = {c.lower() for c in docs.columns}, "_row"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -23,15 +28,16 @@ def numbered(docs: DataFrame) -> DataFrame:
     Ids that differ in all rows are these numbers. Otherwise rows are sorted by
     id and written with their numbers, so that later reads see the same ones.
     """
+    row = row_column(docs)
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
-    return saved(rows.repartitionByRange("doc_id", ROW).sortWithinPartitions("doc_id", ROW).withColumn(ROW, F.monotonically_increasing_id()))
+        return docs.withColumn(row, F.col("doc_id").cast("long"))
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    return saved(rows.repartitionByRange("doc_id", row).sortWithinPartitions("doc_id", row).withColumn(row, F.monotonically_increasing_id()))
 
 
-def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+def without(rows: DataFrame, gone: DataFrame, row: str) -> DataFrame:
     """Numbered rows but those whose number is the ``doc_id`` of one in ``gone``; the numbers go."""
-    return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return rows.join(gone.select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +47,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each different text: the one with the largest id, or one of those."""
-    rows = numbered(docs)
-    copies = exact.exact_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    return without(rows, copies.where("not kept")).select(docs.columns)
+    rows, row = numbered(docs), row_column(docs)
+    copies = exact.exact_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    return without(rows, copies.where("not kept"), row).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each group of near copies: the one with the smallest id, or one of those."""
-    rows = numbered(docs)
-    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, radius=2)
-    return without(rows, groups.where("doc_id != component_id")).select(docs.columns)
+    rows, row = numbered(docs), row_column(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, radius=2)
+    return without(rows, groups.where("doc_id != component_id"), row).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
