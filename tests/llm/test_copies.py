@@ -98,3 +98,11 @@ def test_one_row_of_each_text_stays(spark, stage):
     left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
     assert sorted(r["text"] for r in left) == [a, b, c, d]
     assert {r["text"]: r["doc_id"] for r in left} == {a: 9 if stage is corpus_pipeline.drop_copies else 5, b: 5, c: 7, d: None}
+
+
+def test_copies_go_beside_a_column_named_like_row_numbers(spark):
+    # Made-up rows; one id is shared by two texts.
+    docs = spark.createDataFrame([(1, "one text here", "x"), (2, "one text here", "y"), (2, "quite another text", "z")], "doc_id long, text string, _row string")
+    for stage, kept in ((corpus_pipeline.drop_copies, 2), (corpus_pipeline.drop_near_copies, 2)):
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns and {r["text"] for r in left.collect()} == {"one text here", "quite another text"} and left.count() == kept
