@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstrain.functions.time import calendar_columns, floor_to_minutes
+from gridstrain.functions.time import calendar_columns, floor_to_hour, floor_to_minutes
 from gridstrain.operators.series import day_bucket, epoch_micros, previous_in_order
 
 POLL_MINUTES = 5
@@ -59,11 +59,18 @@ def poll_revisions(clean: DataFrame, every_minutes: int = POLL_MINUTES, lookback
     step = F.expr(f"INTERVAL {every_minutes} MINUTES")
     first = F.timestamp_add("MINUTE", F.lit(every_minutes), floor_to_minutes(F.col("timestamp"), every_minutes))
     last = floor_to_minutes(F.timestamp_add("MINUTE", F.lit(lookback_minutes), F.col("timestamp")), every_minutes)
-    seen = clean.select("site", "seq", "timestamp", "received_at", F.explode(F.sequence(first, last, step)).alias("poll_time"))
-    before = F.max("timestamp").over(Window.partitionBy("site", "poll_time").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
+    # A reading is sent once to each clock hour that it has polls in and copied to the polls only there.
+    hour = F.expr("INTERVAL 1 HOUR")
+    sent = (clean.select("site", "seq", "timestamp", "received_at", first.alias("first"), last.alias("last"))
+            .withColumn("hour", F.explode(F.sequence(floor_to_hour(F.col("first")), floor_to_hour(F.col("last")), hour)))
+            .repartition("site", "hour"))
+    seen = (sent.withColumn("poll_time", F.explode(F.sequence("first", "last", step)))
+            .where((F.col("poll_time") >= F.col("hour")) & (F.col("poll_time") < F.col("hour") + hour)).drop("first", "last"))
+    polls = ["site", "hour", "poll_time"]
+    before = F.max("timestamp").over(Window.partitionBy(*polls).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
     chosen = (seen.withColumn("before", before).where("before is null or timestamp > before")
               .withColumn("late", F.col("received_at") > F.col("poll_time")))
-    return chosen.groupBy("site", "poll_time").agg(
+    return chosen.groupBy(*polls).agg(
         F.count_if(F.col("late") & F.col("before").isNotNull()).alias("revisions"),
         F.bool_or(F.col("late") & F.col("before").isNull()).alias("filled_late"),
-        F.max_by("received_at", "timestamp").alias("settled_at"))
+        F.max_by("received_at", "timestamp").alias("settled_at")).drop("hour")
