@@ -40,6 +40,18 @@ def predict_trees(trees: Trees, x: np.ndarray) -> np.ndarray:
     return total
 
 
+def best_cuts(n: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best feature and range to cut after, and whether any cut leaves rows on both sides.
+
+    ``n`` and ``s`` are counts and errors by node, feature and range, summed up to each range.
+    """
+    n_right, s_right = n[:, :, -1:] - n, s[:, :, -1:] - s
+    gain = np.where((n > 0) & (n_right > 0), s**2 / np.maximum(n, 1) + s_right**2 / np.maximum(n_right, 1), -np.inf)
+    gain = gain.reshape(len(n), -1)
+    best = gain.argmax(1)
+    return *np.divmod(best, BINS), gain[np.arange(len(n)), best] > -np.inf
+
+
 def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: float, subsample: float, seed: int) -> Trees:
     """Squared-error boosting: each tree is fitted to what is left of ``y`` on a random share of the rows."""
     count, width = x.shape
@@ -60,11 +72,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, rate: float
             at = (own + (node * width * BINS)[:, None]).ravel()
             n = np.bincount(at, minlength=nodes * width * BINS).reshape(nodes, width, BINS).cumsum(2)
             s = np.bincount(at, np.repeat(error, width), nodes * width * BINS).reshape(nodes, width, BINS).cumsum(2)
-            n_right, s_right = n[:, :, -1:] - n, s[:, :, -1:] - s
-            gain = np.where((n > 0) & (n_right > 0), s**2 / np.maximum(n, 1) + s_right**2 / np.maximum(n_right, 1), -np.inf)
-            best = gain.reshape(nodes, -1).argmax(1)
-            feature, place = np.divmod(best, BINS)
-            split = gain.reshape(nodes, -1)[np.arange(nodes), best] > -np.inf
+            feature, place, split = best_cuts(n, s)
             first = nodes - 1
             trees.feature[turn, first : first + nodes] = feature
             trees.cut[turn, first : first + nodes] = np.where(split, cuts[feature, place], np.inf)

@@ -1,4 +1,4 @@
-"""Demand models with MLlib: a least-squares line and boosted trees.
+"""Demand models as MLlib pipelines: a least-squares line and boosted trees.
 
 One pooled model is trained over all eligible series at once; the normal
 equations and the tree histograms are aggregated across executors, and only
@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstrain.operators.analysis import MIN_TRAINING_ROWS
 from gridstrain.operators.features import build_features, chronological_split
+from gridstrain.operators.pooled_trees import fit_pooled_trees
 from gridstrain.schemas import FEATURES
 
 LINEAR = "linear"
@@ -78,14 +78,9 @@ def fit_least_squares(train: DataFrame, features: list[str] = FEATURES,
     return PipelineModel(stages=[stage])
 
 
-def boosted_pipeline(params: BoostingParams = BoostingParams()) -> Pipeline:
+def fit_boosted_trees(train: DataFrame, params: BoostingParams = BoostingParams()) -> PipelineModel:
     """Gradient-boosted regression trees (squared error) on the raw features."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="demand_mw", predictionCol="prediction",
-                     lossType="squared", maxIter=params.rounds, maxDepth=params.depth,
-                     stepSize=params.rate, subsamplingRate=params.subsample, seed=params.seed),
-    ])
+    return PipelineModel(stages=[fit_pooled_trees(train, params.rounds, params.depth, params.rate, params.subsample, params.seed)])
 
 
 def split_features(hourly: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -116,7 +111,7 @@ def fit_candidate(model_type: str, split: DataFrame,
     if model_type == LINEAR:
         return fit_least_squares(train_rows(split))
     if model_type == BOOSTED:
-        return boosted_pipeline(params).fit(train_rows(split))
+        return fit_boosted_trees(train_rows(split), params)
     raise ValueError(f"unknown model type {model_type!r}")
 
 

@@ -1,8 +1,15 @@
-"""What keeps jobs over many sites cheap."""
+"""What keeps jobs over many sites cheap: bounded copies, chunks and exact sums over blocks."""
 
 import datetime as dt
 
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from gridstrain.operators import boosting, pooled_trees
+from gridstrain.operators import model as M
 from gridstrain.operators.polls import poll_revisions
+from gridstrain.schemas import FEATURES
 
 
 def test_readings_are_copied_to_polls_after_the_exchange(spark):
@@ -12,3 +19,18 @@ def test_readings_are_copied_to_polls_after_the_exchange(spark):
     plan = polls._jdf.queryExecution().optimizedPlan().toString()
     assert "poll_time" not in plan[plan.index("RepartitionByExpression"):]
     assert polls.count() == 12
+
+
+def test_pooled_trees_equal_trees_of_one_block(spark, monkeypatch, tmp_path):
+    """Sums over many blocks give the trees that all rows in one place give, and they survive saving."""
+    monkeypatch.setattr(pooled_trees, "BLOCK_ROWS", 100)
+    random = np.random.default_rng(5)
+    x = random.integers(0, 20, (2000, len(FEATURES))).astype(float)
+    y = 3 * x[:, 0] + np.where(x[:, 4] > 9, 50, 0) * (x[:, 7] > 4) + random.random(2000)
+    rows = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], ", ".join(f"{c} double" for c in FEATURES) + ", demand_mw double")
+    model = M.fit_boosted_trees(rows, M.BoostingParams(rounds=12, depth=3, rate=0.3, subsample=1.0))
+    model.write().save(str(tmp_path / "model"))
+    found = PipelineModel.load(str(tmp_path / "model")).transform(rows.select(*FEATURES)).toPandas()
+    wanted = boosting.predict_trees(boosting.fit_trees(x, y, 12, 3, 0.3, 1.0, 42), found[FEATURES].to_numpy(float))
+    assert np.allclose(found["prediction"], wanted)
+    assert model.transform(rows.limit(1).withColumn("temp_f", F.lit(None).cast("double"))).first()["prediction"] is None
