@@ -27,6 +27,9 @@ from gridstrain.functions.risk import alert_severity
 from gridstrain.functions.text import alert_chat_json, alert_log_line, alert_message, minute_text
 from gridstrain.operators.series import DAY_MICROS, epoch_micros
 
+# Chunks are handed to Python one by one, so they are long enough for that to cost little beside their rows.
+CHUNK_DAYS = 32
+
 DEFAULT_COOLDOWN_MINUTES = 60
 DEFAULT_CHANNELS = ["log"]
 # Channels an alert can be delivered to; other names are skipped.
@@ -84,7 +87,7 @@ def fold_cooldown(times_us: np.ndarray, cooldown_minutes: int, admits: bool,
     return admitted, remaining, last
 
 
-def chunk_exits(times_us: np.ndarray, cooldown_us: int) -> tuple[np.ndarray, np.ndarray]:
+def chunk_exits(times_us: np.ndarray, cooldown_us: int, length_us: int) -> tuple[np.ndarray, np.ndarray]:
     """Possible first admissions of a chunk, ascending, and the last admission that follows from each.
 
     An admission before the chunk suppresses less than a cooldown of it, so
@@ -96,17 +99,13 @@ def chunk_exits(times_us: np.ndarray, cooldown_us: int) -> tuple[np.ndarray, np.
     for i in range(len(times) - 1, -1, -1):
         if following[i] < len(times):
             last[i] = last[following[i]]
-    first = 1 + int(np.searchsorted(times, times[0] // _chunk_micros(cooldown_us) * _chunk_micros(cooldown_us) + cooldown_us))
+    first = 1 + int(np.searchsorted(times, times[0] // length_us * length_us + cooldown_us))
     return times[:first], last[:first]
 
 
-def _chunk_micros(cooldown_us: int) -> int:
-    return max(DAY_MICROS, cooldown_us)
-
-
 def _exits(pdf: pd.DataFrame) -> pd.DataFrame:
     cooldown = int(pdf["cooldown_us"].iloc[0])
-    first, last = chunk_exits(pdf["t_us"].to_numpy(), cooldown)
+    first, last = chunk_exits(pdf["t_us"].to_numpy(), cooldown, int(pdf["length"].iloc[0]))
     return pd.DataFrame({"site": pdf["site"].iloc[:1], "chunk": pdf["chunk"].iloc[:1], "cooldown_us": cooldown,
                          "first": [first], "last": [last]})
 
@@ -132,7 +131,8 @@ def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
                          "minutes_remaining": remaining})
 
 
-def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "requested_at") -> DataFrame:
+def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "requested_at",
+                   chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Admission verdict for every request (one per site and ``seq``).
 
     Only sites with a cooldown and a known channel need the fold; without a
@@ -145,8 +145,8 @@ def alert_cooldown(requests: DataFrame, sites: DataFrame, time_col: str = "reque
     folds = F.col("admits") & (F.col("cooldown_us") > 0)
     plain = rows.where(~folds).select("seq", "site", "at", F.col("admits").alias("admitted"),
                                       F.lit(None).cast("double").alias("minutes_remaining"))
-    length = F.greatest(F.lit(DAY_MICROS), F.col("cooldown_us"))
-    chunked = rows.where(folds).withColumn("chunk", F.floor((F.col("t_us") - F.pmod("t_us", length)) / length))
+    chunked = (rows.where(folds).withColumn("length", F.greatest(F.lit(chunk_days * DAY_MICROS), F.col("cooldown_us")))
+               .withColumn("chunk", F.floor((F.col("t_us") - F.pmod("t_us", "length")) / F.col("length"))))
     before = (chunked.groupBy("site", "chunk")
               .applyInPandas(_exits, "site string, chunk bigint, cooldown_us bigint, first array<bigint>, last array<bigint>")
               .groupBy("site").applyInPandas(_chain, "site string, chunk bigint, before_us bigint"))

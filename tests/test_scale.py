@@ -3,10 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from gridstrain.operators import boosting, pooled_trees
+from gridstrain.operators import alerts, boosting, pooled_trees
 from gridstrain.operators import model as M
 from gridstrain.operators.polls import poll_revisions
 from gridstrain.schemas import FEATURES
@@ -21,6 +22,24 @@ def test_readings_are_copied_to_polls_after_the_exchange(spark):
     assert polls.count() == 12
 
 
+def test_a_year_of_requests_takes_few_folds(spark):
+    """Each fold is a call into Python, so their number must not follow the number of days."""
+    start = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(i, "a", start + dt.timedelta(hours=12 * i)) for i in range(730)], "seq long, site string, requested_at timestamp_ntz")
+    sites = spark.createDataFrame([("a", 60, None)], "site string, cooldown_minutes int, channels array<string>")
+    folds = spark.sparkContext.accumulator(0)
+    fold = alerts._fold_chunk
+
+    def counted(pdf):
+        folds.add(1)
+        return fold(pdf)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alerts, "_fold_chunk", counted)
+        assert alerts.alert_cooldown(requests, sites).where("admitted").count() == 730
+    assert 1 < folds.value <= 13
+
+
 def test_pooled_trees_equal_trees_of_one_block(spark, monkeypatch, tmp_path):
     """Sums over many blocks give the trees that all rows in one place give, and they survive saving."""
     monkeypatch.setattr(pooled_trees, "BLOCK_ROWS", 100)

@@ -143,8 +143,8 @@ def test_cooldown_example(spark):
     assert [r["minutes_remaining"] for r in got] == [None, 5.0, None, 5.0, 1.0, None]
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
-def test_cooldown_of_an_endless_burst_equals_the_plain_fold(spark, zone):
+@pytest.mark.parametrize("zone, days", [("UTC", 1), ("America/New_York", 1), ("UTC", alerts.CHUNK_DAYS)])
+def test_cooldown_of_an_endless_burst_equals_the_plain_fold(spark, zone, days):
     """Sites that never pause, over many chunks, one with a cooldown longer than a day, across a clock change."""
     start, cooldowns = dt.datetime(2024, 3, 1), {"a": 60, "b": 2000, "c": 7}
     rows = [(i, site, start + dt.timedelta(minutes=7 * i + (i * i) % 5)) for site in cooldowns for i in range(3000)]
@@ -160,7 +160,7 @@ def test_cooldown_of_an_endless_burst_equals_the_plain_fold(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         req = spark.createDataFrame(rows, "seq long, site string, requested_at timestamp_ntz")
-        got = alerts.alert_cooldown(req, sites)
+        got = alerts.alert_cooldown(req, sites, chunk_days=days)
         assert got.count() == len(rows)
         assert {(r["site"], r["seq"]) for r in got.where("admitted").collect()} == expected
     finally:
