@@ -117,7 +117,7 @@ def _as_blocks(cuts: list[list[float]], base: float):
 
 def fit_pooled_trees(train: DataFrame, rounds: int, depth: int, rate: float, subsample: float, seed: int,
                      label: str = "demand_mw") -> PooledTreesModel:
-    """Squared-error boosting on all rows of ``train``."""
+    """Squared-error boosting on all rows of ``train``; the first tree counts in full, the others by ``rate``."""
     rows = train.select(*[F.col(c).cast("double").alias(c) for c in FEATURES], F.col(label).cast("double").alias(label))
     shares = [i / BINS for i in range(1, BINS)]
     base, *cuts = rows.agg(F.avg(label), *[F.percentile_approx(c, shares, 1000) for c in FEATURES]).first()
@@ -134,7 +134,7 @@ def fit_pooled_trees(train: DataFrame, rounds: int, depth: int, rate: float, sub
         if turn - written == TREES_KEPT:
             latest, written, before = trees[written:], turn, blocks
             blocks = before.map(lambda b, latest=latest: (b[0], b[1], _left_over(b[2], b[1], latest))).persist(StorageLevel.MEMORY_AND_DISK)
-        trees.append(_grow(blocks, trees[written:], turn, depth, rate, subsample, seed))
+        trees.append(_grow(blocks, trees[written:], turn, depth, rate if turn else 1.0, subsample, seed))
         if before is not None:
             before.unpersist()
             before = None

@@ -50,6 +50,8 @@ def test_pooled_trees_equal_trees_of_one_block(spark, monkeypatch, tmp_path):
     model = M.fit_boosted_trees(rows, M.BoostingParams(rounds=12, depth=3, rate=0.3, subsample=1.0))
     model.write().save(str(tmp_path / "model"))
     found = PipelineModel.load(str(tmp_path / "model")).transform(rows.select(*FEATURES)).toPandas()
-    wanted = boosting.predict_trees(boosting.fit_trees(x, y, 12, 3, 0.3, 1.0, 42), found[FEATURES].to_numpy(float))
-    assert np.allclose(found["prediction"], wanted)
+    first = boosting.fit_trees(x, y, 1, 3, 1.0, 1.0, 42)
+    others = boosting.fit_trees(x, y - boosting.predict_trees(first, x), 11, 3, 0.3, 1.0, 42)
+    scored = found[FEATURES].to_numpy(float)
+    assert np.allclose(found["prediction"], boosting.predict_trees(first, scored) + boosting.predict_trees(others, scored))
     assert model.transform(rows.limit(1).withColumn("temp_f", F.lit(None).cast("double"))).first()["prediction"] is None
