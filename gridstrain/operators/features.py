@@ -94,13 +94,11 @@ def chronological_split(features: DataFrame, keys: list[str] | None = None,
     are ``train``, the rest ``test``. Nothing is shuffled randomly.
 
     Row numbers come from per-(series, day) numbering plus the counts of
-    earlier days, and ``n`` from a per-series count, so no series has to sit
-    in one task.
+    earlier days, and ``n`` from the same counts, so no series has to sit in
+    one task.
     """
     keys = keys or ["site"]
-    numbered = series_index(features, keys, ["timestamp"], day_bucket("timestamp"), "row_number")
-    n = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    numbered = numbered.join(n, keys)
+    numbered = series_index(features, keys, ["timestamp"], day_bucket("timestamp"), "row_number", "n_rows")
     split = F.when(F.col("row_number") <= F.floor(F.col("n_rows") * train_fraction), "train").otherwise("test")
     return numbered.select(*features.columns, "row_number", split.alias("split"), "n_rows")
 

@@ -7,10 +7,12 @@ the fitted model reaches the driver. Splits and calibrations stay per series.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
@@ -38,41 +40,69 @@ class BoostingParams:
     seed: int = 42
 
 
+# Of a set of rows: their number, means, and summed products of deviations from the means.
+Moments = tuple[int, np.ndarray, np.ndarray]
+
+
+def _moments(x: np.ndarray) -> Moments:
+    """Deviations start from the first row, so those of a constant column are exactly zero."""
+    if not len(x):
+        return 0, np.zeros(x.shape[1]), np.zeros((x.shape[1],) * 2)
+    apart = x - x[0]
+    mean = apart.mean(0)
+    return len(x), x[0] + mean, (apart - mean).T @ (apart - mean)
+
+
+def _join_moments(a: Moments, b: Moments) -> Moments:
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    n, gap = a[0] + b[0], b[1] - a[1]
+    return n, a[1] + gap * (b[0] / n), a[2] + b[2] + np.outer(gap, gap) * (a[0] * b[0] / n)
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moments of a task's rows with a label (the last column), and of those without."""
+    found: dict[bool, Moments] = {}
+    for batch in batches:
+        x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], 1).astype(float)
+        has = batch.columns[-1].is_valid().to_numpy(zero_copy_only=False)
+        for labelled in (True, False):
+            part = _moments(x[has == labelled])
+            found[labelled] = _join_moments(found[labelled], part) if labelled in found else part
+    for labelled, (n, mean, products) in found.items():
+        yield pa.RecordBatch.from_pydict({"labelled": [labelled], "n": [n], "mean": [mean], "products": [products.ravel()]})
+
+
 def fit_least_squares(train: DataFrame, features: list[str] = FEATURES,
                       label: str = "demand_mw", rcond: float = 1e-10) -> PipelineModel:
     """Unregularised least squares with an intercept, as a saveable pipeline.
 
-    One distributed pass computes the means, standard deviations and
-    covariances of the features and the label (numerically stable partial
-    aggregates). The driver solves the small normal equations on centred and
-    scaled features: a feature constant over the training rows gets weight 0,
-    and when the rest are collinear the minimum-norm solution is taken. The
-    fitted line becomes a SQL expression stage, so scoring stays in
-    whole-stage generated code.
+    One distributed pass computes the means and covariances of the features and
+    the label; of each task only these reach the driver. It solves the small
+    normal equations on centred and scaled features: a feature constant over
+    the training rows gets weight 0, and when the rest are collinear the
+    minimum-norm solution is taken. The fitted line becomes a SQL expression
+    stage, so scoring stays in whole-stage generated code.
     """
-    n = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("ybar")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(features)]
-    aggs += [F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(features)]
-    aggs += [F.covar_samp(label, c).alias(f"cy{i}") for i, c in enumerate(features)]
-    aggs += [F.covar_samp(features[i], features[j]).alias(f"c{i}_{j}")
-             for i in range(n) for j in range(i, n)]
-    row = train.select(*[F.col(c).cast("double").alias(c) for c in features],
-                       F.col(label).cast("double").alias(label)).agg(*aggs).first()
-    if not row["n"]:
+    width = len(features)
+    parts = (train.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate([*features, label])])
+             .mapInArrow(_task_moments, "labelled boolean, n long, mean array<double>, products array<double>").collect())
+    nothing = _moments(np.zeros((0, width + 1)))
+    known, other = (reduce(_join_moments, [(p.n, np.array(p.mean), np.array(p.products).reshape(width + 1, -1))
+                                           for p in parts if p.labelled == kind], nothing) for kind in (True, False))
+    if not known[0]:
         raise ValueError("no training rows")
-    means = np.array([row[f"m{i}"] for i in range(n)], dtype=float)
-    sds = np.array([row[f"s{i}"] or 0.0 for i in range(n)], dtype=float)
-    keep = [i for i in range(n) if sds[i] > 0 and np.isfinite(sds[i])]
-    weights = np.zeros(n)
-    if keep:
-        corr = np.array([[(row[f"c{min(i, j)}_{max(i, j)}"] or 0.0) / (sds[i] * sds[j]) for j in keep]
-                         for i in keep])
-        rhs = np.array([(row[f"cy{i}"] or 0.0) / sds[i] for i in keep])
-        solution = np.linalg.pinv(corr, rcond=rcond, hermitian=True) @ rhs
-        for k, i in enumerate(keep):
-            weights[i] = solution[k] / sds[i]
-    intercept = float(row["ybar"]) - float(np.dot(weights, means))
+    # Rows without a label still count for how the features vary.
+    n, means, products = _join_moments(*[(m[0], m[1][:width], m[2][:width, :width]) for m in (known, other)])
+    spread = np.sqrt(np.diag(products) / max(n - 1, 1))
+    keep = np.flatnonzero((spread > 0) & np.isfinite(spread))
+    weights = np.zeros(width)
+    if len(keep):
+        scale = spread[keep]
+        corr = products[np.ix_(keep, keep)] / (n - 1) / np.outer(scale, scale)
+        rhs = known[2][width, keep] / max(known[0] - 1, 1) / scale
+        weights[keep] = np.linalg.pinv(corr, rcond=rcond, hermitian=True) @ rhs / scale
+    intercept = float(known[1][width] - weights @ means)
     terms = " + ".join(f"({float(w)!r}) * CAST({c} AS DOUBLE)" for w, c in zip(weights, features))
     stage = SQLTransformer(statement=f"SELECT *, ({intercept!r}) + {terms} AS prediction FROM __THIS__")
     return PipelineModel(stages=[stage])

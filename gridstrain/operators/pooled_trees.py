@@ -25,8 +25,8 @@ from gridstrain.operators.boosting import BINS, best_cuts
 from gridstrain.schemas import FEATURES
 
 BLOCK_ROWS = 1 << 16
-# Blocks are rewritten with what is left to explain after so many trees.
-TREES_KEPT = 5
+# Blocks are rewritten with what is left to explain after so many trees; until then every level works these out again.
+TREES_KEPT = 2
 
 # A tree: the features and ranges of its inner nodes, level by level, and its leaves' values.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -156,7 +156,11 @@ class PooledTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
         def predict(*columns: pd.Series) -> pd.Series:
             x = [c.to_numpy(float) for c in columns]
-            total = -_left_over(np.full(len(x[0]), -base), _ranges(x, cuts), trees)
+            codes = _ranges(x, cuts)
+            # Rows in the same ranges get the same answer, so the trees are asked once for them all.
+            place = (np.int64(BINS) ** np.arange(len(codes))) @ codes
+            _, first, own = np.unique(place, return_index=True, return_inverse=True)
+            total = -_left_over(np.full(len(first), -base), codes[:, first], trees)[own]
             return pd.Series(np.where(np.isnan(x).any(0), np.nan, total))
 
         predict.__annotations__ = {"columns": pd.Series, "return": pd.Series}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridstrain.operators import alerts, boosting, pooled_trees
 from gridstrain.operators import model as M
 from gridstrain.operators.polls import poll_revisions
+from gridstrain.operators.quantiles import exact_percentiles
+from gridstrain.operators.series import day_bucket, series_index
 from gridstrain.schemas import FEATURES
 
 
@@ -55,3 +57,36 @@ def test_pooled_trees_equal_trees_of_one_block(spark, monkeypatch, tmp_path):
     scored = found[FEATURES].to_numpy(float)
     assert np.allclose(found["prediction"], boosting.predict_trees(first, scored) + boosting.predict_trees(others, scored))
     assert model.transform(rows.limit(1).withColumn("temp_f", F.lit(None).cast("double"))).first()["prediction"] is None
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_small_files_are_not_broadcast(spark, tmp_path):
+    """Packed files can be far smaller than their rows, so their size must not have the rows sent to every task."""
+    start = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([("a", start + dt.timedelta(hours=i), float(i)) for i in range(50)],
+                          "site string, timestamp timestamp_ntz, v double").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    placed = series_index(rows, ["site"], ["timestamp"], day_bucket("timestamp"), "at", "n")
+    assert "BroadcastHashJoin" not in _plan(placed)
+    assert [(r["at"], r["n"]) for r in placed.orderBy("timestamp").collect()] == [(i + 1, 50) for i in range(50)]
+    found = exact_percentiles(rows, ["site"], "v", [0.0, 0.5, 1.0], parts=7)
+    assert any("SortMergeJoin" in line and "_part" in line for line in _plan(found).splitlines())
+    assert found.first()["q"] == [0.0, 24.5, 49.0]
+
+
+def test_least_squares_from_sums_of_many_tasks(spark):
+    """A column that never changes gets no weight, and rows without a label don't pull the line."""
+    random = np.random.default_rng(3)
+    x = random.random((400, 3)) * [1, 50, 0] + [0, 1000, 71.3]
+    y = 7 + x @ [3.0, -2.0, 0.0] + random.random(400)
+    rows = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, y double").repartition(7)
+    model = M.fit_least_squares(rows, ["a", "b", "c"], "y")
+    found = model.transform(rows).toPandas()
+    design = np.column_stack([np.ones(400), found[["a", "b"]]])
+    assert np.allclose(found["prediction"], design @ np.linalg.lstsq(design, found["y"], rcond=None)[0])
+    assert "(0.0) * CAST(c AS DOUBLE)" in model.stages[0].getStatement()
+    again = M.fit_least_squares(rows.unionByName(rows.withColumn("y", F.lit(None).cast("double"))), ["a", "b", "c"], "y")
+    assert np.allclose(again.transform(rows).toPandas()["prediction"].sort_values(), found["prediction"].sort_values(), rtol=1e-2)
