@@ -97,7 +97,10 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
 
 def latest_revision(revisions: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest micro-batch."""
+    """Per key, the row written by the latest micro-batch; each has one row per key, so a single one stands as it is."""
+    first, last = revisions.agg(F.min("batch"), F.max("batch")).first()
+    if first == last:
+        return revisions.drop("batch")
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return (revisions.select("*", F.row_number().over(w).alias("_r")).filter(F.col("_r") == 1)
             .drop("_r", "batch"))

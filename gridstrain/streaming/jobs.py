@@ -183,12 +183,15 @@ def _hour_no(ts: str) -> F.Column:
     return F.floor(epoch_micros(ts) / HOUR_MICROS)
 
 
-def _recompute_polls(raw: DataFrame, touched: DataFrame, polls_of: Callable[[DataFrame], DataFrame] = latest_readings) -> DataFrame:
+def _recompute_polls(raw: DataFrame, touched: DataFrame | None, polls_of: Callable[[DataFrame], DataFrame] = latest_readings) -> DataFrame:
     """Polls, as ``polls_of`` makes them of clean readings, that readings in the ``touched`` site hours can change.
 
     A reading counts for polls up to an hour later. Those lie in its own hour
     and the next, and look back on readings from the hour before it on.
+    Without ``touched``, all readings are new and so are all polls.
     """
+    if touched is None:
+        return polls_of(ingest_ops.clean_temperature(raw.where("site is not null and timestamp is not null")))
     needed = raw.withColumn("hour_no", _hour_no("timestamp")).join(_near(touched, range(-1, 2)), ["site", "hour_no"], "left_semi")
     polls = polls_of(ingest_ops.clean_temperature(needed.drop("hour_no")))
     # A poll on the hour looks back on the hour that ends there.
@@ -202,7 +205,7 @@ class Landed:
     days: set[dt.date]      # its days, and those before and after
     raw: DataFrame          # everything of these days up to this batch
     own: DataFrame          # the batch itself
-    touched: DataFrame      # its site hours
+    touched: DataFrame | None   # its site hours; none if no batch came before
 
 
 def _land(spark: SparkSession, batch: DataFrame, batch_id: int, raw_root: str) -> Landed | None:
@@ -214,7 +217,8 @@ def _land(spark: SparkSession, batch: DataFrame, batch_id: int, raw_root: str) -
     days = {d + dt.timedelta(days=n) for d in batch_days for n in (-1, 0, 1)}
     raw = read_days(spark, raw_root, batch.schema, days)
     own = raw.where(F.col("batch") == batch_id)
-    return Landed(days, raw.where(F.col("batch") <= batch_id).drop("batch"), own, own.select("site", _hour_no("timestamp").alias("hour_no")).distinct())
+    touched = own.select("site", _hour_no("timestamp").alias("hour_no")).distinct() if batch_id else None
+    return Landed(days, raw.where(F.col("batch") <= batch_id).drop("batch"), own, touched)
 
 
 def start_poll_revisions(spark: SparkSession, feed_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -338,9 +342,9 @@ def stream_decisions_of(polls: DataFrame, model: PipelineModel, calibration: Dat
 def _append_lines(spark: SparkSession, decisions: DataFrame, root: str, batch_id: int) -> None:
     """Append this batch's decision lines, dropping a line equal to the
     site's previous line (including the last line of earlier batches)."""
-    lines = decisions.select("site", "poll_time", decision_line(
-        F.col("time_text"), F.col("alert_triggered"), F.col("temp_f"), F.col("predicted_demand_mw"),
-        F.col("risk_score"), F.col("risk_level")).alias("line"))
+    line = decision_line(F.col("time_text"), F.col("alert_triggered"), F.col("temp_f"), F.col("predicted_demand_mw"),
+                         F.col("risk_score"), F.col("risk_level")).alias("line")
+    lines = decisions.select("site", "poll_time", line)
     state_root = root + "_last"
     earlier = latest_state(spark, state_root, batch_id)
     previous = None if earlier is None else earlier.withColumnRenamed("line", "_before")
@@ -351,7 +355,9 @@ def _append_lines(spark: SparkSession, decisions: DataFrame, root: str, batch_id
             "_prev", F.when(F.col("_n") == 1, F.col("_before")).otherwise(F.col("_prev")))
     kept = ordered.filter(~F.col("line").eqNullSafe(F.col("_prev"))).select("site", "poll_time", "line")
     write_batch(kept, root, batch_id)
-    last = lines.groupBy("site").agg(F.max_by("line", "poll_time").alias("line"))
+    # A site's last poll is found first, so that only its line is put into words.
+    newest = decisions.groupBy("site").agg(F.max("poll_time").alias("poll_time"))
+    last = decisions.join(newest, ["site", "poll_time"]).select("site", line)
     if earlier is not None:
         last = last.unionByName(earlier.join(last, "site", "left_anti"))
     write_batch(last, state_root, batch_id)

@@ -13,6 +13,7 @@ from gridstrain.operators.polls import poll_revisions
 from gridstrain.operators.quantiles import exact_percentiles
 from gridstrain.operators.series import day_bucket, series_index
 from gridstrain.schemas import FEATURES
+from gridstrain.streaming.core import latest_revision
 
 
 def test_readings_are_copied_to_polls_after_the_exchange(spark):
@@ -90,3 +91,10 @@ def test_least_squares_from_sums_of_many_tasks(spark):
     assert "(0.0) * CAST(c AS DOUBLE)" in model.stages[0].getStatement()
     again = M.fit_least_squares(rows.unionByName(rows.withColumn("y", F.lit(None).cast("double"))), ["a", "b", "c"], "y")
     assert np.allclose(again.transform(rows).toPandas()["prediction"].sort_values(), found["prediction"].sort_values(), rtol=1e-2)
+
+
+def test_one_batch_needs_no_search_for_later_revisions(spark):
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 0)], "site string, v int, batch int")
+    assert "Window" not in _plan(latest_revision(rows, ["site"]))
+    later = latest_revision(rows.unionByName(spark.createDataFrame([("a", 3, 1)], rows.schema)), ["site"])
+    assert sorted(map(tuple, later.collect())) == [("a", 3), ("b", 2)]
