@@ -25,8 +25,8 @@ from gridstrain.operators.boosting import BINS, best_cuts
 from gridstrain.schemas import FEATURES
 
 BLOCK_ROWS = 1 << 16
-# Blocks are rewritten with what is left to explain after so many trees; until then every level works these out again.
-TREES_KEPT = 2
+# Blocks are rewritten with what is left to explain after so many trees.
+TREES_KEPT = 5
 
 # A tree: the features and ranges of its inner nodes, level by level, and its leaves' values.
 Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
