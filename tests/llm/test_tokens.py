@@ -17,14 +17,27 @@ def library(vocabulary):
 
 
 def test_ids_and_text_equal_the_library(library, vocabulary, odd_texts):
-    own = bpe.WordBpe(open(vocabulary, encoding="utf-8").read())
+    spec = open(vocabulary, encoding="utf-8").read()
+    own, texts_of = bpe.WordBpe(spec), bpe.TokenTexts(spec)
     rng = random.Random(2)
     letters = "abcdeTHSth 'é́ßΣσ\t\n!?$1२½ \x1d漢<|>"
     texts = [t or "" for t in odd_texts] + ["".join(rng.choices(letters, k=rng.randint(1, 150))) for _ in range(1500)]
     for text, ids in zip(texts, own.encode_batch(texts)):
         wanted = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == wanted
-        assert own.decode(ids) == library.decode(wanted, skip_special_tokens=False)
+        assert texts_of.decode(ids) == library.decode(wanted, skip_special_tokens=False)
+
+
+def test_stored_chunks_are_bounded_by_bytes(library, vocabulary, monkeypatch):
+    """Few but long chunks must be dropped too, and ids stay right across the cuts."""
+    monkeypatch.setattr(bpe, "STORED_BYTES", 1 << 16)
+    monkeypatch.setattr(bpe, "PORTION", 1 << 13)
+    own, rng = bpe.WordBpe(open(vocabulary, encoding="utf-8").read()), random.Random(6)
+    texts = [" ".join(["same", "".join(rng.choices("abcde", k=3000)), "words"]) for _ in range(60)]
+    found = own.encode_batch(texts)
+    assert sum(len(c) + len(ids) for c, ids in own.chunks.items()) < 2 << 16
+    for text, ids in list(zip(texts, found))[::5]:
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_documents_round_trip(odd_docs, odd_texts, library, vocabulary):
