@@ -162,6 +162,17 @@ def test_every_place_is_trained_on_once():
     assert not list(likelihood.spans(flat[:4], 0))
 
 
+def test_small_partitions_share_a_copy_of_the_network(spark, monkeypatch):
+    """Short texts dealt over many partitions must not write a whole network for each of them."""
+    copies = []
+    whole = likelihood.averaged
+    monkeypatch.setattr(likelihood, "averaged", lambda rows, n: copies.append(rows.rdd.getNumPartitions()) or whole(rows, n))
+    ids = np.arange(40, dtype="<u4").tobytes()
+    coded = spark.createDataFrame([(ids,)] * 200, "ids binary").repartition(60)
+    likelihood.fit(coded, 40)
+    assert len(copies) == 1 + likelihood.ROUNDS and max(copies) <= spark.sparkContext.defaultParallelism
+
+
 def test_likelihood_of_an_empty_table(spark, no_docs, vocabulary):
     assert likelihood.score_documents(no_docs, vocabulary).count() == 0
 
